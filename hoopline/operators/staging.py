@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.columns import round_to_long, run_time, surrogate_key, utc_date
 from hoopline.functions.layout import PLAYER_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from hoopline.sources.storage import latest_version_path, write_version
 
 # The summary row a team's stats table ends with.
 TOTALS_LABEL = "Team Totals"
@@ -69,24 +70,26 @@ def clustered(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def write_base(base: DataFrame, path: str) -> None:
-    """Replace the base table: partitioned by transform day, clustered by team."""
-    (
-        clustered(base.withColumn("_transform_date", utc_date("_transform_timestamp")), "_transform_date", "team_initials", "year")
-        .write.mode("overwrite")
-        .partitionBy("_transform_date")
-        .parquet(path)
+def write_base(base: DataFrame, root: str) -> str:
+    """Write a new version of the base table and return its path.
+
+    Partitioned by the UTC day of ``_transform_timestamp`` and clustered by
+    team (then season); the new version replaces the previous one for readers.
+    """
+    dated = base.withColumn("_transform_date", utc_date("_transform_timestamp"))
+    return write_version(
+        clustered(dated, "_transform_date", "team_initials", "year"), root, partition_by=["_transform_date"]
     )
 
 
-def read_base(spark, path: str) -> DataFrame:
-    """Read the base table without its partition helper column."""
-    return spark.read.parquet(path).drop("_transform_date")
+def read_base(spark, root: str) -> DataFrame:
+    """Read the current base table without its partition helper column."""
+    return spark.read.parquet(latest_version_path(spark, root)).drop("_transform_date")
 
 
-def write_staged(staged: DataFrame, path: str) -> None:
-    """Replace the staged table, clustered by team and season."""
-    clustered(staged, "team_initials", "season_year").write.mode("overwrite").parquet(path)
+def write_staged(staged: DataFrame, root: str) -> str:
+    """Write a new version of the staged table, clustered by team and season."""
+    return write_version(clustered(staged, "team_initials", "season_year"), root)
 
 
 def _staged_select_sql(at_sql: str) -> str:

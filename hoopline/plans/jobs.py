@@ -17,7 +17,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import ranking, staging
+from hoopline.operators import audits, crawl, merge, quality, ranking, staging
+from hoopline.sources import ingest, landing
 from hoopline.sources.storage import read_table
 
 # Default run time of the jobs: the first instant after the tables' time range.
@@ -55,3 +56,162 @@ def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top scorer of each season across all teams, keeping ties."""
     return ranking.league_scoring_leaders(_staged(spark, data_dir))
+
+
+def _table(name: str):
+    def read(spark: SparkSession, data_dir: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
+
+    return read
+
+
+_teams = _table("teams")
+_pages = _table("team_pages")
+_landed = _table("landed_files")
+_ledger = _table("load_log")
+_current = _table("players_current")
+
+
+# -- crawl -------------------------------------------------------------------
+
+
+def request_grid(spark: SparkSession, data_dir: str, last_year: int = crawl.LAST_YEAR) -> DataFrame:
+    """Every team-season to scrape, with its page address and landing name."""
+    return crawl.request_grid(_teams(spark, data_dir), last_year)
+
+
+def triage_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page fetch classified as ok, retry (rate limited) or skip."""
+    return crawl.triage_fetch_errors(_pages(spark, data_dir))
+
+
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages never fetched successfully, with their attempt history."""
+    return crawl.refetch_queue(_pages(spark, data_dir))
+
+
+def fetch_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily crawl health: fetches and their outcomes per UTC day."""
+    return crawl.fetch_outcome_summary(_pages(spark, data_dir))
+
+
+def grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each team-season of the grid got: fetched, landed, recorded, loaded."""
+    return crawl.grid_coverage(
+        crawl.request_grid(_teams(spark, data_dir)),
+        _pages(spark, data_dir),
+        _landed(spark, data_dir),
+        _ledger(spark, data_dir),
+        _raw(spark, data_dir),
+    )
+
+
+# -- landing and ingest ----------------------------------------------------------
+
+
+def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed file checked against the raw layout before loading."""
+    return landing.landing_file_validation(_landed(spark, data_dir))
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows an ingest run appends: each valid file not yet in the ledger."""
+    return ingest.ingest_new_files(_landed(spark, data_dir), _ledger(spark, data_dir))
+
+
+def full_refresh_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of a full reload: every valid landed file once, ledger ignored."""
+    return ingest.full_refresh_rows(_landed(spark, data_dir))
+
+
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded per file by an ingest run."""
+    return ingest.load_counts(_landed(spark, data_dir), _ledger(spark, data_dir))
+
+
+def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing listing against the ledger: new, loaded and expired names."""
+    return ingest.ledger_reconciliation(_landed(spark, data_dir), _ledger(spark, data_dir))
+
+
+def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds from landing to first recorded load of listed files."""
+    return ingest.load_lag(_landed(spark, data_dir), _ledger(spark, data_dir))
+
+
+# -- current table ---------------------------------------------------------------
+
+
+def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest transform time already in the current player table."""
+    return merge.high_water_mark(_current(spark, data_dir))
+
+
+def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows loaded after everything in the current player table."""
+    raw = _raw(spark, data_dir)
+    return merge.newer_than_target(raw, _current(spark, data_dir), "_load_timestamp")
+
+
+def players_incremental_merge(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """The current player table after upserting freshly staged rows."""
+    return merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)).table
+
+
+def merge_outcome_counts(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Keys inserted, replaced and rejected, and rows kept, by one merge run."""
+    result = merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at))
+    return merge.merge_outcome_counts(result)
+
+
+def players_full_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """The current player table rebuilt from staged rows alone."""
+    return merge.players_full_refresh(_staged(spark, data_dir, at)).table
+
+
+def orphaned_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current rows whose key no raw row produces any more."""
+    return audits.orphaned_target_keys(_current(spark, data_dir), _staged(spark, data_dir))
+
+
+# -- checks and audits -------------------------------------------------------------
+
+
+def check_unique_player_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-season keys that occur more than once among staged rows."""
+    return quality.check_unique(_staged(spark, data_dir), "player_id")
+
+
+def check_null_player_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows without a player name (staging drops them)."""
+    return quality.check_not_null(_raw(spark, data_dir), "player")
+
+
+def check_only_team(spark: SparkSession, data_dir: str, value: str = staging.FOCUS_TEAM) -> DataFrame:
+    """Staged rows of any team but the focus team; NULL teams pass."""
+    return quality.check_only_value(_staged(spark, data_dir), "team_initials", value)
+
+
+def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of a team-season: do players' points add up to the totals row?"""
+    return audits.totals_reconciliation(_raw(spark, data_dir))
+
+
+def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-seasons that reached the raw table more than once."""
+    return audits.duplicate_loads(_raw(spark, data_dir))
+
+
+def points_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-seasons whose raw rows disagree on points."""
+    return audits.points_revisions(_raw(spark, data_dir))
+
+
+def approx_distinct_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct player names per season, with exact row counts."""
+    return audits.approx_distinct_players_by_season(_staged(spark, data_dir))
+
+
+def points_percentiles_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of points per season."""
+    return audits.points_percentiles_by_season(_staged(spark, data_dir))

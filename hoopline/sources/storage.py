@@ -1,11 +1,14 @@
 """Reading and writing the job's tables.
 
-Tables are Parquet directories. A table that a job both reads and replaces
-(the current player table, a stream's leader table) is kept as a series of
-version directories ``v00000001``, ``v00000002``...; a version counts once
-Spark's ``_SUCCESS`` marker is in it, and readers take the newest. This is a
-single-writer convention, not a table format: each new version is a full
-rewrite. On a catalog with row-level operations use ``DataFrame.mergeInto``.
+Tables are Parquet directories. A table that a job replaces (base, staged,
+the current player table, a stream's leader table) is kept as a series of
+version directories ``v00000001-<tag>``, ``v00000002-<tag>``...; a version
+counts once Spark's ``_SUCCESS`` marker is in it, and readers take the
+newest. Writing never deletes or rewrites an existing directory: a stopped
+write leaves an uncommitted directory that readers ignore, and a replay
+writes a new one. This is a single-writer convention, not a table format:
+each new version is a full rewrite. On a catalog with row-level operations
+use ``DataFrame.mergeInto``.
 
 Working folders for runs live under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), never on a machine-local disk.
@@ -66,17 +69,26 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/hoopline/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
+def _version_of(name: str) -> int | None:
+    head = name.split("-", 1)[0]
+    if head.startswith(_VERSION_PREFIX) and head[1:].isdigit():
+        return int(head[1:])
+    return None
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, directory) of every committed version, oldest first."""
+    found = []
     for child in list_children(spark, root):
-        if child.startswith(_VERSION_PREFIX) and child[1:].isdigit():
-            if path_exists(spark, f"{root}/{child}/_SUCCESS"):
-                versions.append(int(child[1:]))
-    return sorted(versions)
+        v = _version_of(child)
+        if v is not None and path_exists(spark, f"{root}/{child}/_SUCCESS"):
+            found.append((v, child))
+    return sorted(found)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root}/{_VERSION_PREFIX}{version:08d}"
+def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    versions = committed_versions(spark, root)
+    return f"{root}/{versions[-1][1]}" if versions else None
 
 
 def read_latest(
@@ -86,26 +98,33 @@ def read_latest(
 
     With ``schema`` given, a missing table reads as an empty typed table.
     """
-    versions = committed_versions(spark, root)
-    if not versions:
+    path = latest_version_path(spark, root)
+    if path is None:
         if schema is None:
             return None
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(root, versions[-1]))
+    return spark.read.parquet(path)
 
 
-def write_version(df: DataFrame, root: str, version: int | None = None) -> int:
-    """Write ``df`` as a new version of the table at ``root``.
+def write_version(
+    df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None
+) -> str:
+    """Write ``df`` as a new version of the table at ``root``; returns its path.
 
-    With an explicit ``version`` (a stream's batch id) the write replaces that
-    version, so replaying it leaves the same table.
+    Without ``version`` the next number is taken. A stream passes its batch
+    id, so a replayed batch writes the same version number again (in a new
+    directory) and readers see identical rows.
     """
     spark = df.sparkSession
     if version is None:
         existing = committed_versions(spark, root)
-        version = (existing[-1] + 1) if existing else 1
-    df.write.mode("overwrite").parquet(version_path(root, version))
-    return version
+        version = (existing[-1][0] + 1) if existing else 1
+    path = f"{root}/{_VERSION_PREFIX}{version:08d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
