@@ -138,3 +138,48 @@ WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(*) > 1
 CHECK_NULL_PLAYER_NAMES_SQL = "SELECT * FROM player_stats_raw WHERE player IS NULL"
 
 CHECK_ONLY_TEAM_SQL = "SELECT * FROM staged WHERE team_initials <> 'NYK'"
+
+DATA_QUALITY_SUITE_SQL = """,
+src AS (
+  SELECT * FROM staged
+  WHERE coalesce(_transform_timestamp > (SELECT max(_transform_timestamp) FROM players_current), true)
+),
+newest AS (
+  SELECT s.* FROM src s
+  JOIN (SELECT player_id, max(_load_timestamp) AS m FROM src GROUP BY player_id) k
+    ON s.player_id = k.player_id AND s._load_timestamp = k.m
+),
+dist AS (SELECT DISTINCT * FROM newest),
+acc AS (SELECT player_id FROM dist GROUP BY player_id HAVING count(*) = 1),
+merged AS (
+  SELECT * FROM players_current WHERE player_id NOT IN (SELECT player_id FROM acc)
+  UNION ALL SELECT * FROM dist WHERE player_id IN (SELECT player_id FROM acc)
+),
+f AS (
+  SELECT 'staged_players' AS model, 'unique' AS check_name, 'player_id' AS column_name, 'error' AS severity,
+         (SELECT count(*) FROM (SELECT player_id FROM staged WHERE player_id IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'staged_players', 'not_null', 'player_id', 'error',
+         (SELECT count(*) FROM staged WHERE player_id IS NULL)
+  UNION ALL SELECT 'staged_players', 'only_value', 'team_initials', 'warn',
+         (SELECT count(*) FROM staged WHERE team_initials <> 'NYK')
+  UNION ALL SELECT 'players_incremental_merge', 'unique', 'player_id', 'error',
+         (SELECT count(*) FROM (SELECT player_id FROM merged WHERE player_id IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'players_incremental_merge', 'unique', 'team_initials', 'error',
+         (SELECT count(*) FROM (SELECT team_initials FROM merged WHERE team_initials IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'players_incremental_merge', 'not_null', 'player_id', 'error',
+         (SELECT count(*) FROM merged WHERE player_id IS NULL)
+  UNION ALL SELECT 'team_players', 'only_value', 'team_initials', 'error',
+         (SELECT count(*) FROM staged WHERE team_initials = 'NYK' AND team_initials <> 'NYK')
+  UNION ALL SELECT 'player_points', 'not_null', 'player_id', 'error',
+         (SELECT count(*) FROM staged WHERE player_id IS NULL)
+  UNION ALL SELECT 'player_points', 'unique', 'player_id', 'error',
+         (SELECT count(*) FROM (SELECT player_id FROM staged WHERE player_id IS NOT NULL
+                                GROUP BY 1 HAVING count(*) > 1))
+)
+SELECT model, check_name, column_name, severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM f
+"""

@@ -17,7 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import audits, crawl, merge, quality, ranking, staging
+from hoopline.operators import audits, crawl, merge, quality, ranking, regression, staging
 from hoopline.sources import ingest, landing
 from hoopline.sources.storage import read_table
 
@@ -215,3 +215,59 @@ def approx_distinct_players_by_season(spark: SparkSession, data_dir: str) -> Dat
 def points_percentiles_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of points per season."""
     return audits.points_percentiles_by_season(_staged(spark, data_dir))
+
+
+# -- points model -------------------------------------------------------------------
+
+
+def player_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted points for every staged player-season, from a fitted linear model."""
+    return regression.player_points(_staged(spark, data_dir))
+
+
+def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted intercept and coefficients of the points model."""
+    return regression.model_coefficients(spark, regression.fit_points_model(_staged(spark, data_dir)))
+
+
+def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the points model on held-out and on training rows."""
+    staged = _staged(spark, data_dir)
+    return regression.holdout_metrics(staged, regression.fit_points_model(staged))
+
+
+def prediction_residuals_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the points model misses, per team and season."""
+    staged = _staged(spark, data_dir)
+    return regression.prediction_residuals_by_team(staged, regression.fit_points_model(staged))
+
+
+def player_performance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player-season's actual against predicted points, labelled."""
+    staged = _staged(spark, data_dir)
+    return regression.player_performance_labels(staged, regression.fit_points_model(staged))
+
+
+def team_points(spark: SparkSession, data_dir: str, team: str = staging.FOCUS_TEAM) -> DataFrame:
+    """The focus team's actual against predicted points, labelled."""
+    staged = _staged(spark, data_dir)
+    points = regression.player_points(staged)
+    return regression.team_points(staging.team_players(staged, team), points)
+
+
+def over_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season, the player-season furthest below its predicted points."""
+    staged = _staged(spark, data_dir)
+    return regression.over_performers(staged, regression.player_points(staged))
+
+
+def data_quality_suite(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """The project's nine data tests: failures and status per test."""
+    staged = _staged(spark, data_dir, at)
+    models = {
+        "staged_players": staged,
+        "players_incremental_merge": merge.merge_upsert(_current(spark, data_dir), staged).table,
+        "team_players": staging.team_players(staged),
+        "player_points": regression.player_points(staged),
+    }
+    return quality.check_suite(models)
