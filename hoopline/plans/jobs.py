@@ -17,8 +17,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import audits, crawl, merge, quality, ranking, regression, staging
-from hoopline.sources import ingest, landing
+from hoopline.operators import audits, consistency, crawl, merge, quality, ranking, regression, staging
+from hoopline.sources import ingest, landing, pages
 from hoopline.sources.storage import read_table
 
 # Default run time of the jobs: the first instant after the tables' time range.
@@ -271,3 +271,32 @@ def data_quality_suite(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataF
         "player_points": regression.player_points(staged),
     }
     return quality.check_suite(models)
+
+
+# -- pages and consistency --------------------------------------------------------
+
+
+def extract_team_pages(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Raw player rows from the last table of each url's latest fetched page."""
+    return pages.extract_team_pages(_pages(spark, data_dir), at)
+
+
+def page_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful fetch: was a usable stats table found, and how many rows."""
+    return pages.page_extraction_report(_pages(spark, data_dir))
+
+
+def page_raw_consistency(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Rows scraped from pages against raw rows loaded for the same team-season."""
+    return consistency.page_raw_consistency(
+        pages.extract_team_pages(_pages(spark, data_dir), at), _raw(spark, data_dir)
+    )
+
+
+def relanded_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded landing files whose content no longer matches any load."""
+    listed = _landed(spark, data_dir)
+    recorded = listed.join(_ledger(spark, data_dir).select("blob_name"), "blob_name", "left_semi")
+    checked = landing.validate_files(recorded).where("valid")
+    rows = landing.file_rows(checked, keep=["blob_name"])
+    return consistency.relanded_changed_files(rows, checked.select("blob_name"), _raw(spark, data_dir))
