@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.operators import audits, consistency, crawl, merge, quality, ranking, regression, staging
 from hoopline.sources import ingest, landing, pages
-from hoopline.sources.storage import read_table
+from hoopline.functions.layout import raw_schema
+from hoopline.sources.storage import new_workspace, read_table, read_table_stream
+from hoopline.streaming import ingest_stream, leaders_stream, upsert_stream
 
 # Default run time of the jobs: the first instant after the tables' time range.
 RUN_TIME = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
@@ -300,3 +302,33 @@ def relanded_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = landing.validate_files(recorded).where("valid")
     rows = landing.file_rows(checked, keep=["blob_name"])
     return consistency.relanded_changed_files(rows, checked.select("blob_name"), _raw(spark, data_dir))
+
+
+# -- streams ------------------------------------------------------------------------
+#
+# Each stream job starts its query over the input table's files, processes
+# everything available, stops, and returns the table the stream maintains.
+
+
+def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows loaded by the file-ingest stream, each new valid file once."""
+    table = ingest_stream.StreamLoadTable(new_workspace(spark, "stream_ingest_files"))
+    files = read_table_stream(spark, data_dir, "landed_files", ingest_stream.LANDED_SCHEMA)
+    ingest_stream.start_ingest_stream(files, table, _ledger(spark, data_dir)).awaitTermination()
+    return table.raw(spark)
+
+
+def stream_upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current player table kept up to date by the upsert stream."""
+    table = upsert_stream.StreamUpsertTable(new_workspace(spark, "stream_upsert_players"))
+    raw = read_table_stream(spark, data_dir, "player_stats_raw", raw_schema())
+    upsert_stream.start_upsert_stream(raw, table).awaitTermination()
+    return table.current(spark, _current(spark, data_dir))
+
+
+def stream_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-season scoring leaders kept current by the leaders stream."""
+    table = leaders_stream.StreamLeaderTable(new_workspace(spark, "stream_scoring_leaders"))
+    raw = read_table_stream(spark, data_dir, "player_stats_raw", raw_schema())
+    leaders_stream.start_leaders_stream(raw, table).awaitTermination()
+    return table.leaders(spark)

@@ -29,6 +29,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Stream the files of table ``name`` in ``data_dir`` as they appear."""
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(data_dir.rstrip("/"))
+    )
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
