@@ -70,16 +70,17 @@ def clustered(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
-def write_base(base: DataFrame, root: str) -> str:
+def write_base(base: DataFrame, root: str, observe=None) -> str:
     """Write a new version of the base table and return its path.
 
     Partitioned by the UTC day of ``_transform_timestamp`` and clustered by
     team (then season); the new version replaces the previous one for readers.
+    ``observe`` (a function of a DataFrame) is applied after clustering, so
+    metrics it gathers see each row once, not also the range sampler's pass.
     """
     dated = base.withColumn("_transform_date", utc_date("_transform_timestamp"))
-    return write_version(
-        clustered(dated, "_transform_date", "team_initials", "year"), root, partition_by=["_transform_date"]
-    )
+    rows = clustered(dated, "_transform_date", "team_initials", "year")
+    return write_version(observe(rows) if observe else rows, root, partition_by=["_transform_date"])
 
 
 def read_base(spark, root: str) -> DataFrame:
@@ -87,9 +88,10 @@ def read_base(spark, root: str) -> DataFrame:
     return spark.read.parquet(latest_version_path(spark, root)).drop("_transform_date")
 
 
-def write_staged(staged: DataFrame, root: str) -> str:
+def write_staged(staged: DataFrame, root: str, observe=None) -> str:
     """Write a new version of the staged table, clustered by team and season."""
-    return write_version(clustered(staged, "team_initials", "season_year"), root)
+    rows = clustered(staged, "team_initials", "season_year")
+    return write_version(observe(rows) if observe else rows, root)
 
 
 def _staged_select_sql(at_sql: str) -> str:

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.operators import audits, consistency, crawl, merge, quality, ranking, regression, staging
+from hoopline.plans import runs
 from hoopline.sources import ingest, landing, pages
 from hoopline.functions.layout import raw_schema
 from hoopline.sources.storage import new_workspace, read_table, read_table_stream
@@ -332,3 +333,50 @@ def stream_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table_stream(spark, data_dir, "player_stats_raw", raw_schema())
     leaders_stream.start_leaders_stream(raw, table).awaitTermination()
     return table.leaders(spark)
+
+
+# -- whole runs ------------------------------------------------------------------------
+#
+# A run writes its tables under a fresh folder and returns its outcome table:
+# one row per model built (or skipped) and per data test, in order.
+
+
+def transform_run(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Rebuild base, staging, the incremental table, team view and leaders, with tests."""
+    tables = runs.TransformTables(new_workspace(spark, "transform_run"))
+    log = runs.transform_run(spark, _raw(spark, data_dir), tables, _current(spark, data_dir), at)
+    return log.table(spark)
+
+
+def transform_run_with_ml(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """The transform run with the points model, team points and over-performers."""
+    tables = runs.TransformTables(new_workspace(spark, "transform_run_with_ml"))
+    log = runs.transform_run(spark, _raw(spark, data_dir), tables, _current(spark, data_dir), at, run_ml=True)
+    return log.table(spark)
+
+
+def _elt(spark: SparkSession, data_dir: str, root: str, at) -> runs.RunLog:
+    return runs.elt_run(
+        spark,
+        _pages(spark, data_dir),
+        _landed(spark, data_dir),
+        _ledger(spark, data_dir),
+        _raw(spark, data_dir),
+        _current(spark, data_dir),
+        runs.EltTables(root),
+        at,
+        run_ml=True,
+    )
+
+
+def elt_run(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """One run from pages to reports: extract, land, ingest, transform, model."""
+    return _elt(spark, data_dir, new_workspace(spark, "elt_run"), at).table(spark)
+
+
+def run_audit(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """The audit table after a run appended its model and test outcomes."""
+    root = new_workspace(spark, "run_audit")
+    log = _elt(spark, data_dir, f"{root}/run", at)
+    runs.append_audit(log.table(spark), f"{root}/audit")
+    return spark.read.parquet(f"{root}/audit")

@@ -185,11 +185,20 @@ def landing_texts(rows: DataFrame, order_col: str) -> DataFrame:
     return grouped.select("team_initials", "year", text.alias("content"))
 
 
+def _filesystem(root: str):
+    """A pyarrow file system and path for a local path or a storage URI."""
+    from pyarrow import fs as pafs
+
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root[len("file:") :].lstrip("/")
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
 def _write_texts(root: str):
     def write(batches):
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+        filesystem, base = _filesystem(root)
         for pdf in batches:
             names, sizes = [], []
             for team, year, content in zip(pdf["team_initials"], pdf["year"], pdf["content"]):
