@@ -45,7 +45,7 @@ def newer_than_target(
     if target is None:
         return source
     mark = target.agg(F.max(target_column or source_column)).scalar()
-    return source.where(F.coalesce(F.col(source_column) > mark, F.lit(True)))
+    return source.where(F.when(mark.isNull(), F.lit(True)).otherwise(F.col(source_column) > mark))
 
 
 def version_summary(
@@ -166,7 +166,8 @@ def players_full_refresh(source: DataFrame, key: str = KEY, version: str = VERSI
 _MERGE_CTES = """,
 src AS (
   SELECT * FROM staged
-  WHERE coalesce(_transform_timestamp > (SELECT max(_transform_timestamp) FROM players_current), true)
+  WHERE (SELECT max(_transform_timestamp) FROM players_current) IS NULL
+     OR _transform_timestamp > (SELECT max(_transform_timestamp) FROM players_current)
 ),
 newest AS (
   SELECT s.* FROM src s
@@ -207,5 +208,6 @@ HIGH_WATER_MARK_SQL = "SELECT max(_transform_timestamp) AS high_water FROM playe
 
 HIGH_WATER_FILTER_SQL = """
 SELECT * FROM player_stats_raw
-WHERE coalesce(_load_timestamp > (SELECT max(_load_timestamp) FROM players_current), true)
+WHERE (SELECT max(_load_timestamp) FROM players_current) IS NULL
+   OR _load_timestamp > (SELECT max(_load_timestamp) FROM players_current)
 """

@@ -142,7 +142,8 @@ CHECK_ONLY_TEAM_SQL = "SELECT * FROM staged WHERE team_initials <> 'NYK'"
 DATA_QUALITY_SUITE_SQL = """,
 src AS (
   SELECT * FROM staged
-  WHERE coalesce(_transform_timestamp > (SELECT max(_transform_timestamp) FROM players_current), true)
+  WHERE (SELECT max(_transform_timestamp) FROM players_current) IS NULL
+     OR _transform_timestamp > (SELECT max(_transform_timestamp) FROM players_current)
 ),
 newest AS (
   SELECT s.* FROM src s

@@ -47,3 +47,19 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     a, b = rows(got), rows(expected)
     assert len(a) == len(b)
     assert a == b
+
+
+def raw_rows(spark, records: list[dict]):
+    """A raw-table DataFrame from partial records; unnamed columns are NULL."""
+    import datetime as dt
+
+    from hoopline.functions.layout import RAW_COLUMNS, raw_schema
+
+    default_ts = dt.datetime(2025, 10, 1, 23, 30, tzinfo=dt.timezone.utc)
+    full = []
+    for r in records:
+        row = {c: None for c in RAW_COLUMNS}
+        row["_load_timestamp"] = default_ts
+        row.update(r)
+        full.append(tuple(row[c] for c in RAW_COLUMNS))
+    return spark.createDataFrame(full, raw_schema())
