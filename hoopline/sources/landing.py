@@ -169,7 +169,13 @@ def _field_text(name: str, typ: str) -> Column:
 def csv_lines(rows: DataFrame) -> DataFrame:
     """Add ``_line``: the row as one CSV record in landing-file field order."""
     fields = F.struct(*[_field_text(n, t).alias(n) for n, _, t, _ in PLAYER_COLUMNS])
-    return rows.withColumn("_line", F.to_csv(fields, {"quote": '"', "escape": '"', "quoteAll": "false"}))
+    options = {
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    return rows.withColumn("_line", F.to_csv(fields, options))
 
 
 def landing_texts(rows: DataFrame, order_col: str) -> DataFrame:
