@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from hoopline.functions.columns import parse_utc_timestamp, utc_text
 from hoopline.functions.layout import FILE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
+from hoopline.sources.storage import spread_for_python
 
 csv.field_size_limit(1 << 30)
 
@@ -40,12 +41,15 @@ def split_csv(text: str | None) -> list[list[str]] | None:
     return [record for record in reader if record]
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-def csv_records(texts: pd.Series) -> pd.Series:
-    """Records and fields of each CSV text."""
+def _csv_records(texts: pd.Series) -> pd.Series:
     return texts.map(split_csv)
 
 
+# Records and fields of each CSV text. Declared non-deterministic so the
+# optimizer never copies the call into a pushed-down filter.
+csv_records = F.pandas_udf(_csv_records, T.ArrayType(T.ArrayType(T.StringType()))).asNondeterministic()
+
+
 def _field_ok(field: Column, typ: str) -> Column:
     if typ == "double":
         return field.rlike(_DECIMAL) & field.try_cast("double").isNotNull()
@@ -87,7 +91,8 @@ def validate_files(files: DataFrame) -> DataFrame:
     is right), ``valid`` and ``_records`` (the data records).
     """
     expected = F.array(*[F.lit(h) for h in FILE_HEADER])
-    tokens = files.withColumn("_tokens", csv_records(F.col("content")))
+    source = files if files.isStreaming else spread_for_python(files)
+    tokens = source.withColumn("_tokens", csv_records(F.col("content")))
     n = F.coalesce(F.size("_tokens"), F.lit(0))
     header_ok = F.coalesce((n > 0) & (F.col("_tokens")[0] == expected), F.lit(False))
     records = F.when(n > 1, F.slice("_tokens", 2, n)).otherwise(F.array().cast("array<array<string>>"))

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from hoopline.functions.columns import run_time
 from hoopline.functions.layout import PAGE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
 from hoopline.operators.crawl import latest_successful_fetch
+from hoopline.sources.storage import spread_for_python
 
 # HTML's whitespace characters, stripped from both ends of a cell's text.
 HTML_WHITESPACE = " \t\n\f\r"
@@ -120,9 +121,7 @@ def parse_stats_table(html: str | None, header: list[str] = PAGE_HEADER) -> dict
     return {"has_table": True, "header_ok": header_ok, "rows": body}
 
 
-@F.pandas_udf(PAGE_TABLE_TYPE)
-def stats_tables(htmls: pd.Series) -> pd.DataFrame:
-    """``parse_stats_table`` over a batch of pages."""
+def _stats_tables(htmls: pd.Series) -> pd.DataFrame:
     parsed = [parse_stats_table(h) for h in htmls]
     return pd.DataFrame(
         {
@@ -133,6 +132,12 @@ def stats_tables(htmls: pd.Series) -> pd.DataFrame:
     )
 
 
+# ``parse_stats_table`` over a batch of pages. Declared non-deterministic so
+# the optimizer never copies the call into a pushed-down filter (which would
+# parse every page twice).
+stats_tables = F.pandas_udf(_stats_tables, PAGE_TABLE_TYPE).asNondeterministic()
+
+
 def typed_cell(cell: Column, typ: str) -> Column:
     """A cell's value: numbers lose ',' separators; unparseable is NULL."""
     if typ == "string":
@@ -159,7 +164,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def page_rows(pages: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
     """Raw rows of each url's latest page, with ``_row_no`` (order on the page)."""
-    parsed = latest_pages(pages).select(
+    parsed = spread_for_python(latest_pages(pages)).select(
         "team_initials", "season", stats_tables(F.col("html")).alias("_t")
     )
     exploded = parsed.select(
@@ -186,7 +191,9 @@ def extract_team_pages(pages: DataFrame, at: dt.datetime | str | None = None) ->
 def page_extraction_report(pages: DataFrame) -> DataFrame:
     """Per successful fetch: table found, header right, rows found, chosen page."""
     chosen = latest_successful_fetch(pages).withColumn("is_latest", F.lit(True))
-    parsed = successful_pages(pages).select("page_id", "url", stats_tables(F.col("html")).alias("_t"))
+    parsed = spread_for_python(successful_pages(pages)).select(
+        "page_id", "url", stats_tables(F.col("html")).alias("_t")
+    )
     return parsed.join(chosen, "page_id", "left").select(
         "page_id",
         "url",

@@ -38,6 +38,20 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.S
     )
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Give a Python-heavy step (HTML or CSV parsing) one partition per core.
+
+    Only when the input has fewer partitions than the cluster has cores (a
+    small table in one Parquet row group): then a round-robin shuffle of it
+    is cheaper than leaving cores idle. Large inputs are already split and
+    pass through without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
