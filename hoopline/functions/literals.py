@@ -1,0 +1,33 @@
+"""Literal tables and columns, for small lookup tables and examples.
+
+Constant folding turns these into local relations, so they cost nothing at
+run time; they are never the input of the jobs, which read real tables.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def literal_row(spark: SparkSession, **values) -> DataFrame:
+    """A one-row table of the given named constants (a FROM-less SELECT)."""
+    return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def literal_column(df: DataFrame, message: str = "Hello Stranger", column_name: str = "salutation") -> DataFrame:
+    """Add a constant string column."""
+    return df.withColumn(column_name, F.lit(message))
+
+
+def numbered_values(spark: SparkSession, values: list, value_name: str, id_name: str = "id") -> DataFrame:
+    """One row per value, with its 1-based position in the list."""
+    exploded = spark.range(1).select(F.posexplode(F.array(*[F.lit(v) for v in values])).alias("_pos", value_name))
+    return exploded.select((F.col("_pos") + 1).cast("long").alias(id_name), value_name)
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of frames with the same columns, matched by name."""
+    return reduce(DataFrame.unionByName, frames)

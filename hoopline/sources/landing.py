@@ -135,6 +135,34 @@ def landed_rows(files: DataFrame) -> DataFrame:
     return file_rows(validate_files(files)).select(*RAW_COLUMNS)
 
 
+def read_landing_csv(spark, paths, infer_types: bool = False) -> DataFrame:
+    """Spark's own CSV scan of landing files known to be well formed.
+
+    Reads the header row of each file, keeps text exactly (no whitespace
+    trimming), reads doubled quotes inside quoted fields, and fails on a
+    malformed record or a header that does not match. Without
+    ``infer_types`` the raw layout is applied; with it, Spark infers types.
+    Use ``validate_files`` first when files may be damaged.
+    """
+    reader = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("timeZone", "UTC")
+        .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
+    )
+    if infer_types:
+        return reader.option("inferSchema", "true").csv(paths)
+    by_header = raw_schema()
+    header_schema = T.StructType(
+        [T.StructField(h, by_header[raw].dataType, True) for raw, h in zip(RAW_COLUMNS, FILE_HEADER)]
+    )
+    return reader.schema(header_schema).csv(paths).toDF(*RAW_COLUMNS)
+
+
 def list_landing_files(spark, root: str, prefix: str = "landing") -> DataFrame:
     """The landing area as a table: blob_name, landed_at, size_bytes, content.
 

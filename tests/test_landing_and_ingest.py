@@ -195,3 +195,12 @@ def test_page_rows_land_and_load_back(spark, workdir, data_root):
     extracted = pages.extract_team_pages(team_pages, at)
     assert back.exceptAll(extracted).count() == 0 and extracted.exceptAll(back).count() == 0
     assert pd.Series([r.size_bytes for r in landing.list_landing_files(spark, root).collect()]).min() > 0
+
+
+def test_spark_csv_scan_reads_landed_files(spark, workdir):
+    raw = spark.read.parquet(_sample_raw_path(spark, workdir))
+    root = f"{workdir}/landing"
+    landing.write_landing_files(raw.withColumn("_row_no", F.lit(0)), root, "_row_no").collect()
+    scanned = landing.read_landing_csv(spark, f"{root}/*/*.csv")
+    assert scanned.columns == RAW_COLUMNS
+    assert scanned.exceptAll(raw).count() == 0 and raw.exceptAll(scanned).count() == 0

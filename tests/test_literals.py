@@ -1,0 +1,16 @@
+"""Literal rows and numbered values."""
+
+from hoopline.functions import literals
+
+
+def test_literal_row_and_column(spark):
+    row = literals.literal_row(spark, id=1, session_name="demo", current_status="on")
+    got = literals.literal_column(row).first().asDict()
+    assert got == {"id": 1, "session_name": "demo", "current_status": "on", "salutation": "Hello Stranger"}
+
+
+def test_numbered_values_and_union(spark):
+    cities = literals.numbered_values(spark, ["Milwaukee", "Atlanta", "New York"], "city")
+    assert [(r.id, r.city) for r in cities.orderBy("id").collect()] == [(1, "Milwaukee"), (2, "Atlanta"), (3, "New York")]
+    both = literals.union_all([cities, cities])
+    assert both.count() == 6
