@@ -124,7 +124,7 @@ def merge_upsert(
     accepted = accepted_rows(summary, source.columns, key)
     accepted_keys = accepted.select(key)
     rejected_keys = summary.where(~is_accepted()).select(key)
-    quarantined = counted.join(rejected_keys, key, "left_semi")
+    quarantined = counted.join(rejected_keys, key, "left_semi").select(*counted.columns)
     if target is None:
         table = accepted
     else:
@@ -211,3 +211,8 @@ SELECT * FROM player_stats_raw
 WHERE (SELECT max(_load_timestamp) FROM players_current) IS NULL
    OR _load_timestamp > (SELECT max(_load_timestamp) FROM players_current)
 """
+
+MERGE_QUARANTINE_SQL = _MERGE_CTES + """,
+rej_rows AS (SELECT * FROM src WHERE player_id IN (SELECT player_id FROM rej))
+SELECT * FROM rej_rows
+"""

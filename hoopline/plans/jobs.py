@@ -167,6 +167,11 @@ def merge_outcome_counts(spark: SparkSession, data_dir: str, at=RUN_TIME) -> Dat
     return merge.merge_outcome_counts(result)
 
 
+def merge_quarantine(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Staged rows of the keys a merge run rejects, for review."""
+    return merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)).quarantined
+
+
 def players_full_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
     """The current player table rebuilt from staged rows alone."""
     return merge.players_full_refresh(_staged(spark, data_dir, at)).table
