@@ -2,82 +2,128 @@
 
 Set equality is decided per group from a fingerprint of the group's
 distinct rows: their count and the XOR of two independent 64-bit hashes of
-each row (rendered with field names, so NULLs and positions count). XOR is
-order-free and the rows are distinct, so equal sets give equal
+each row (rendered as JSON with field names, so NULLs and positions count).
+XOR is order-free and the rows are distinct, so equal sets give equal
 fingerprints; unequal sets collide only with probability about 2^-128.
 Fingerprints are small per-group aggregates, so comparing a file or page
-with every load of its team-season is a join of one row per group, never a
-join of row sets.
+with every load of its team-season never joins row sets, and each input is
+read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.functions.columns import row_fingerprint
-from hoopline.functions.layout import RAW_TYPES, STAT_COLUMNS
+from hoopline.functions.layout import PLAYER_COLUMNS, RAW_TYPES, STAT_COLUMNS
+from hoopline.sources.landing import typed_field
 
+_FP = ["_n", "_h1", "_h2"]
 
-def _normalized(cols: list[str]) -> list:
+
+def _normal(c: Column, name: str) -> Column:
     # -0.0 and 0.0 are equal values; make them render alike.
-    return [
-        (F.col(c) + F.lit(0.0)).alias(c) if RAW_TYPES.get(c) == "double" else F.col(c) for c in cols
-    ]
+    return (c + F.lit(0.0)).alias(name) if RAW_TYPES.get(name) == "double" else c.alias(name)
+
+
+def _hashes(row: Column) -> tuple[Column, Column]:
+    text = F.to_json(row)
+    return F.xxhash64(text), F.xxhash64(F.lit("fingerprint-2"), text)
 
 
-def set_fingerprints(rows: DataFrame, group_cols: list[str], value_cols: list[str] = STAT_COLUMNS) -> DataFrame:
-    """Per group: ``_n`` distinct rows and their hash summary ``_h1``, ``_h2``."""
-    distinct = rows.select(*group_cols, *_normalized(value_cols)).distinct()
-    h1, h2 = row_fingerprint(value_cols)
+def set_summary(rows: DataFrame, group_cols: list[str], value_cols: list[str] = STAT_COLUMNS) -> DataFrame:
+    """Per group: ``_rows`` (all rows), ``_n`` distinct rows, ``_h1``/``_h2``.
+
+    Two aggregations: by group and full row (which collapses repeats
+    map-side), then by group.
+    """
+    normal = rows.select(*group_cols, *[_normal(F.col(c), c) for c in value_cols])
+    distinct = normal.groupBy(*group_cols, *value_cols).agg(F.count(F.lit(1)).alias("_m"))
+    h1, h2 = _hashes(F.struct(*[F.col(c) for c in value_cols]))
     return distinct.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.bit_xor(h1).alias("_h1"), F.bit_xor(h2).alias("_h2")
+        F.sum("_m").alias("_rows"),
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_xor(h1).alias("_h1"),
+        F.bit_xor(h2).alias("_h2"),
     )
 
 
 def page_raw_consistency(page_rows: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per team-season with page rows: counts, and whether some load matches."""
+    """Per team-season with page rows: counts, and whether some load matches.
+
+    Page and load fingerprints are unioned and grouped by (team-season,
+    fingerprint): a group holding both sides is a matching load.
+    """
     keys = ["team_initials", "year"]
-    page_counts = page_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("page_rows"))
-    raw_counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("raw_rows"))
-    page_fp = set_fingerprints(page_rows, keys)
-    load_fp = set_fingerprints(raw, keys + ["_load_timestamp"]).select(*keys, "_n", "_h1", "_h2").distinct()
-    matched = page_fp.join(load_fp, keys + ["_n", "_h1", "_h2"], "left_semi").select(*keys).withColumn(
-        "_same", F.lit(True)
+    pages = set_summary(page_rows, keys).select(
+        *keys, *_FP, F.col("_rows").alias("_page_rows"), F.lit(0).cast("long").alias("_raw_rows"),
+        F.lit(True).alias("_page"),
+    )
+    loads = set_summary(raw, keys + ["_load_timestamp"]).select(
+        *keys, *_FP, F.lit(0).cast("long").alias("_page_rows"), F.col("_rows").alias("_raw_rows"),
+        F.lit(False).alias("_page"),
+    )
+    by_print = pages.unionByName(loads).groupBy(*keys, *_FP).agg(
+        F.sum("_page_rows").alias("_page_rows"),
+        F.sum("_raw_rows").alias("_raw_rows"),
+        (F.max(F.col("_page").cast("int")) + F.max((~F.col("_page")).cast("int")) == 2).alias("_both"),
+    )
+    per_pair = by_print.groupBy(*keys).agg(
+        F.sum("_page_rows").alias("page_rows"),
+        F.sum("_raw_rows").alias("raw_rows"),
+        F.max("_both").alias("_same"),
     )
-    joined = page_counts.join(raw_counts, keys, "left").join(matched, keys, "left")
-    raw_rows = F.coalesce("raw_rows", F.lit(0)).cast("long")
-    return joined.select(
+    return per_pair.where(F.col("page_rows") > 0).select(
         *keys,
         F.col("page_rows").cast("long"),
-        raw_rows.alias("raw_rows"),
-        ((raw_rows > 0) & F.coalesce("_same", F.lit(False))).alias("same"),
+        F.col("raw_rows").cast("long"),
+        ((F.col("raw_rows") > 0) & F.col("_same")).alias("same"),
     )
 
 
-def relanded_changed_files(file_rows: DataFrame, loaded_files: DataFrame, raw: DataFrame) -> DataFrame:
+def file_fingerprints(checked: DataFrame) -> DataFrame:
+    """Per checked file, straight from its records (no explode, no shuffle):
+    ``blob_name``, first record's ``team_initials`` and ``year``, ``file_rows``
+    and the fingerprint of its distinct records over the 30 stat columns."""
+    stats = PLAYER_COLUMNS[:30]
+
+    def typed_row(r: Column) -> Column:
+        return F.struct(*[_normal(typed_field(r[i], t).cast(t), n) for i, (n, _, t, _) in enumerate(stats)])
+
+    rows = F.array_distinct(F.transform("_records", typed_row))
+    first = F.col("_records")[0]
+    team_at, year_at = 31, 30
+
+    def xor_of(hash_index: int) -> Column:
+        hashed = F.transform(rows, lambda x: _hashes(x)[hash_index])
+        return F.aggregate(hashed, F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(h))
+
+    n = F.size("_records")
+    return checked.select(
+        "blob_name",
+        F.when(n > 0, typed_field(first[team_at], "string")).alias("team_initials"),
+        F.when(n > 0, typed_field(first[year_at], "bigint")).alias("year"),
+        n.cast("long").alias("file_rows"),
+        F.size(rows).cast("long").alias("_n"),
+        xor_of(0).alias("_h1"),
+        xor_of(1).alias("_h2"),
+    )
+
+
+def relanded_changed_files(checked: DataFrame, raw: DataFrame) -> DataFrame:
     """Loaded files whose records no longer equal any load of their team-season.
 
-    ``file_rows``: typed records with ``blob_name`` and ``_record_no`` of the
-    files to check; ``loaded_files``: those files' ``blob_name`` (header-only
-    files included).
+    ``checked``: the valid, already-loaded files as ``validate_files`` returns
+    them. Header-only files are never changed.
     """
-    firsts = file_rows.where(F.col("_record_no") == 0).select("blob_name", "team_initials", "year")
-    counts = file_rows.groupBy("blob_name").agg(F.count(F.lit(1)).alias("file_rows"))
-    file_fp = set_fingerprints(file_rows, ["blob_name"])
-    per_file = (
-        loaded_files.select("blob_name")
-        .join(firsts, "blob_name", "left")
-        .join(counts, "blob_name", "left")
-        .join(file_fp, "blob_name", "left")
-    )
-    load_fp = (
-        set_fingerprints(raw, ["team_initials", "year", "_load_timestamp"])
-        .select("team_initials", "year", "_n", "_h1", "_h2")
+    keys = ["team_initials", "year"]
+    files = file_fingerprints(checked)
+    loads = (
+        set_summary(raw, keys + ["_load_timestamp"])
+        .select(*keys, *_FP)
         .distinct()
         .withColumn("_match", F.lit(True))
     )
-    joined = per_file.join(load_fp, ["team_initials", "year", "_n", "_h1", "_h2"], "left")
-    file_count = F.coalesce("file_rows", F.lit(0)).cast("long")
-    changed = (file_count > 0) & F.col("_match").isNull()
-    return joined.select("blob_name", "team_initials", "year", file_count.alias("file_rows"), changed.alias("changed"))
+    joined = files.join(loads, keys + _FP, "left")
+    changed = (F.col("file_rows") > 0) & F.col("_match").isNull()
+    return joined.select("blob_name", *keys, "file_rows", changed.alias("changed"))

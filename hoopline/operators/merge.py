@@ -20,6 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Earlier than any real time (0001-01-01 UTC, in microseconds): the mark of an empty target.
+EARLIEST_MICROS = -62135596800000000
+
 KEY = "player_id"
 VERSION = "_load_timestamp"
 STAMP = "_transform_timestamp"
@@ -44,8 +47,9 @@ def newer_than_target(
     """
     if target is None:
         return source
-    mark = target.agg(F.max(target_column or source_column)).scalar()
-    return source.where(F.when(mark.isNull(), F.lit(True)).otherwise(F.col(source_column) > mark))
+    earliest = F.timestamp_micros(F.lit(EARLIEST_MICROS))
+    mark = target.agg(F.coalesce(F.max(target_column or source_column), earliest)).scalar()
+    return source.where(F.col(source_column) > mark)
 
 
 def version_summary(
@@ -117,10 +121,14 @@ def merge_upsert(
     """Upsert ``source`` into ``target`` on ``key``.
 
     Only source rows newer than the target's ``high_water_column`` count
-    (``None`` disables the filter). ``target=None`` is a first run.
+    (``None`` disables the filter). ``target=None`` is a first run. Runs one
+    job at call time (the per-key summary); the returned frames are lazy.
     """
     counted = newer_than_target(source, target, high_water_column) if high_water_column else source
-    summary = version_summary(counted, key, version)
+    # The summary feeds both the accepted rows and the anti-join that keeps
+    # the other target rows; checkpointing it (to the shared checkpoint
+    # folder) computes it once and cuts the lineage back to the source scan.
+    summary = version_summary(counted, key, version).checkpoint()
     accepted = accepted_rows(summary, source.columns, key)
     accepted_keys = accepted.select(key)
     rejected_keys = summary.where(~is_accepted()).select(key)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -79,11 +80,21 @@ def model_inputs(staged: DataFrame) -> DataFrame:
 
 def fit_points_model(staged: DataFrame) -> PointsModel:
     """Least-squares fit of points on the features over the training rows."""
-    train = model_inputs(staged).where(in_training())
-    if train.isEmpty():
-        raise ValueError("cannot fit the points model: no row falls in the training split")
+    # The solver passes over the training rows more than once; keep them
+    # (spilling to disk if needed) for the duration of the fit.
+    train = model_inputs(staged).where(in_training()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if train.isEmpty():
+            raise ValueError("cannot fit the points model: no row falls in the training split")
+        fitted = _solve(train)
+    finally:
+        train.unpersist()
+    return PointsModel(float(fitted.intercept), tuple(float(c) for c in fitted.coefficients))
+
+
+def _solve(train: DataFrame):
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(train)
-    fitted = LinearRegression(
+    return LinearRegression(
         featuresCol="_features",
         labelCol=LABEL,
         solver="normal",
@@ -92,7 +103,6 @@ def fit_points_model(staged: DataFrame) -> PointsModel:
         fitIntercept=True,
         standardization=False,
     ).fit(assembled)
-    return PointsModel(float(fitted.intercept), tuple(float(c) for c in fitted.coefficients))
 
 
 def player_points(staged: DataFrame, model: PointsModel | None = None) -> DataFrame:

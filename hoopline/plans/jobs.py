@@ -271,7 +271,8 @@ def over_performers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_suite(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
     """The project's nine data tests: failures and status per test."""
-    staged = _staged(spark, data_dir, at)
+    # Four models and their tests read the staged rows: build them once.
+    staged = _staged(spark, data_dir, at).checkpoint()
     models = {
         "staged_players": staged,
         "players_incremental_merge": merge.merge_upsert(_current(spark, data_dir), staged).table,
@@ -306,8 +307,7 @@ def relanded_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = _landed(spark, data_dir)
     recorded = listed.join(_ledger(spark, data_dir).select("blob_name"), "blob_name", "left_semi")
     checked = landing.validate_files(recorded).where("valid")
-    rows = landing.file_rows(checked, keep=["blob_name"])
-    return consistency.relanded_changed_files(rows, checked.select("blob_name"), _raw(spark, data_dir))
+    return consistency.relanded_changed_files(checked, _raw(spark, data_dir))
 
 
 # -- streams ------------------------------------------------------------------------
