@@ -88,10 +88,10 @@ def file_fingerprints(checked: DataFrame) -> DataFrame:
     stats = PLAYER_COLUMNS[:30]
 
     def typed_row(r: Column) -> Column:
-        return F.struct(*[_normal(typed_field(r[i], t).cast(t), n) for i, (n, _, t, _) in enumerate(stats)])
+        return F.struct(*[_normal(typed_field(F.get(r, i), t).cast(t), n) for i, (n, _, t, _) in enumerate(stats)])
 
     rows = F.array_distinct(F.transform("_records", typed_row))
-    first = F.col("_records")[0]
+    first = F.get(F.col("_records"), 0)
     team_at, year_at = 31, 30
 
     def xor_of(hash_index: int) -> Column:
@@ -101,8 +101,8 @@ def file_fingerprints(checked: DataFrame) -> DataFrame:
     n = F.size("_records")
     return checked.select(
         "blob_name",
-        F.when(n > 0, typed_field(first[team_at], "string")).alias("team_initials"),
-        F.when(n > 0, typed_field(first[year_at], "bigint")).alias("year"),
+        F.when(n > 0, typed_field(F.get(first, team_at), "string")).alias("team_initials"),
+        F.when(n > 0, typed_field(F.get(first, year_at), "bigint")).alias("year"),
         n.cast("long").alias("file_rows"),
         F.size(rows).cast("long").alias("_n"),
         xor_of(0).alias("_h1"),

@@ -66,7 +66,7 @@ def record_ok(record: Column) -> Column:
     for i, (_, _, typ, _) in enumerate(PLAYER_COLUMNS):
         if typ == "string":
             continue
-        field = record[i]
+        field = F.get(record, i)
         ok = ok & ((field == F.lit("")) | _field_ok(field, typ))
     return ok
 
@@ -94,7 +94,7 @@ def validate_files(files: DataFrame) -> DataFrame:
     source = files if files.isStreaming else spread_for_python(files)
     tokens = source.withColumn("_tokens", csv_records(F.col("content")))
     n = F.coalesce(F.size("_tokens"), F.lit(0))
-    header_ok = F.coalesce((n > 0) & (F.col("_tokens")[0] == expected), F.lit(False))
+    header_ok = F.coalesce((n > 0) & (F.get(F.col("_tokens"), 0) == expected), F.lit(False))
     records = F.when(n > 1, F.slice("_tokens", 2, n)).otherwise(F.array().cast("array<array<string>>"))
     checked = (
         tokens.withColumn("header_ok", header_ok)
@@ -124,7 +124,7 @@ def file_rows(checked: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *keep, F.posexplode("_records").alias("_record_no", "_r")
     )
     typed = [
-        typed_field(F.col("_r")[i], typ).cast(raw_schema()[name].dataType).alias(name)
+        typed_field(F.get(F.col("_r"), i), typ).cast(raw_schema()[name].dataType).alias(name)
         for i, (name, _, typ, _) in enumerate(PLAYER_COLUMNS)
     ]
     return exploded.select(*keep, "_record_no", *typed)

@@ -171,7 +171,7 @@ def page_rows(pages: DataFrame, at: dt.datetime | str | None = None) -> DataFram
         "team_initials", "season", F.posexplode(F.col("_t.rows")).alias("_row_no", "_cells")
     )
     stats = [
-        typed_cell(F.col("_cells")[i], typ).cast(raw_schema()[name].dataType).alias(name)
+        typed_cell(F.get(F.col("_cells"), i), typ).cast(raw_schema()[name].dataType).alias(name)
         for i, (name, _, typ, _) in enumerate(PLAYER_COLUMNS[:30])
     ]
     return exploded.select(
