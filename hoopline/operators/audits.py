@@ -117,6 +117,46 @@ def points_percentiles_by_season(staged: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
+def team_season_summary(staged: DataFrame) -> DataFrame:
+    """Per team and season: roster size, points, best scorer's points, ages.
+
+    ``players`` counts distinct names (exact text); ``top_points`` is the
+    largest non-NULL points; averages skip NULLs.
+    """
+    return staged.groupBy("team_initials", "season_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("player_name").alias("players"),
+        F.sum("points").alias("total_points"),
+        F.max("points").alias("top_points"),
+        F.avg("age").alias("avg_age"),
+        F.sum("minutes_played").alias("total_minutes"),
+    ).select(
+        "team_initials",
+        "season_year",
+        F.col("rows").cast("long"),
+        F.col("players").cast("long"),
+        "total_points",
+        "top_points",
+        "avg_age",
+        "total_minutes",
+    )
+
+
+def reload_candidates(pages: DataFrame, raw: DataFrame) -> DataFrame:
+    """Team-seasons whose newest successful page fetch is later than their
+    newest raw load (or that were never loaded): their landing file should be
+    extracted and loaded again."""
+    fetched = (
+        pages.where(F.col("error").isNull())
+        .groupBy("team_initials", F.col("season").alias("year"))
+        .agg(F.max("fetched_at").alias("last_fetched_at"))
+    )
+    loaded = raw.groupBy("team_initials", "year").agg(F.max("_load_timestamp").alias("last_loaded_at"))
+    joined = fetched.join(loaded, ["team_initials", "year"], "left")
+    stale = F.col("last_loaded_at").isNull() | (F.col("last_fetched_at") > F.col("last_loaded_at"))
+    return joined.where(stale).select("team_initials", "year", "last_fetched_at", "last_loaded_at")
+
+
 # Reference statements in DuckDB SQL (the staged CTE is prepended where used).
 TOTALS_RECONCILIATION_SQL = """
 SELECT team_initials, year, _load_timestamp,
@@ -159,3 +199,25 @@ SELECT player_id, player_name, season_year, team_initials, _transform_timestamp
 FROM players_current c
 WHERE NOT EXISTS (SELECT 1 FROM staged s WHERE s.player_id = c.player_id)
 """
+
+
+TEAM_SEASON_SUMMARY_SQL = """
+SELECT team_initials, season_year, count(*) AS rows, count(DISTINCT player_name) AS players,
+       sum(points) AS total_points, max(points) AS top_points, avg(age) AS avg_age,
+       sum(minutes_played) AS total_minutes
+FROM staged
+GROUP BY team_initials, season_year
+"""
+
+RELOAD_CANDIDATES_SQL = """
+WITH f AS (
+  SELECT team_initials, season AS year, max(fetched_at) AS last_fetched_at
+  FROM team_pages WHERE error IS NULL GROUP BY 1, 2
+), l AS (
+  SELECT team_initials, year, max(_load_timestamp) AS last_loaded_at
+  FROM player_stats_raw GROUP BY 1, 2
+)
+SELECT f.team_initials, f.year, f.last_fetched_at, l.last_loaded_at
+FROM f LEFT JOIN l ON f.team_initials = l.team_initials AND f.year = l.year
+WHERE l.last_loaded_at IS NULL OR f.last_fetched_at > l.last_loaded_at
+"""

@@ -215,6 +215,16 @@ def points_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.points_revisions(_raw(spark, data_dir))
 
 
+def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and season: roster size, points, best scorer's points, ages."""
+    return audits.team_season_summary(_staged(spark, data_dir))
+
+
+def reload_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team-seasons whose newest page is newer than their newest raw load."""
+    return audits.reload_candidates(_pages(spark, data_dir), _raw(spark, data_dir))
+
+
 def approx_distinct_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct player names per season, with exact row counts."""
     return audits.approx_distinct_players_by_season(_staged(spark, data_dir))
