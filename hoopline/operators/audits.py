@@ -157,7 +157,7 @@ def reload_candidates(pages: DataFrame, raw: DataFrame) -> DataFrame:
     return joined.where(stale).select("team_initials", "year", "last_fetched_at", "last_loaded_at")
 
 
-# Reference statements in DuckDB SQL (the staged CTE is prepended where used).
+# The same results stated in DuckDB SQL, for tests (the staged CTE is prepended where used).
 TOTALS_RECONCILIATION_SQL = """
 SELECT team_initials, year, _load_timestamp,
        count(*) FILTER (WHERE player IS NULL OR player <> 'Team Totals') AS player_rows,

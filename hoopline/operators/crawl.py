@@ -123,7 +123,7 @@ def grid_coverage(
     )
 
 
-# Reference statements in DuckDB SQL.
+# The same results stated in DuckDB SQL, for tests.
 _OUTCOME_SQL = """CASE WHEN {e} IS NULL THEN 'ok'
        WHEN upper({e}) LIKE '%TOO MANY REQUESTS%' OR upper({e}) LIKE '%429%'
             OR upper({e}) LIKE '%RATE LIMIT%' THEN 'retry'

@@ -170,7 +170,7 @@ def players_full_refresh(source: DataFrame, key: str = KEY, version: str = VERSI
     return merge_upsert(None, source, key, version, high_water_column=None)
 
 
-# Reference statements in DuckDB SQL; the staged CTE is prepended where used.
+# The same results stated in DuckDB SQL, for tests; the staged CTE is prepended where used.
 _MERGE_CTES = """,
 src AS (
   SELECT * FROM staged

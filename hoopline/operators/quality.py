@@ -129,7 +129,7 @@ def blocked_models(status_rows: list, dependents: dict[str, list[str]]) -> set[s
     return blocked
 
 
-# Reference statements in DuckDB SQL; the staged CTE is prepended where used.
+# The same results stated in DuckDB SQL, for tests; the staged CTE is prepended where used.
 CHECK_UNIQUE_PLAYER_ID_SQL = """
 SELECT player_id, count(*) AS occurrences FROM staged
 WHERE player_id IS NOT NULL GROUP BY player_id HAVING count(*) > 1

@@ -67,7 +67,7 @@ def league_scoring_leaders(staged: DataFrame) -> DataFrame:
     ).orderBy("year", "team_initials", "player_id")
 
 
-# Reference statements in DuckDB SQL over the staged CTE.
+# The same results stated in DuckDB SQL, for tests over the staged CTE.
 SCORING_LEADERS_SQL = """
 SELECT player_id, player_name, season_year AS year, team_initials, points
 FROM (

@@ -108,7 +108,7 @@ def _staged_select_sql(at_sql: str) -> str:
 
 
 # Staged rows in DuckDB SQL at the default run time, as a CTE named ``staged``;
-# the reference statements of the reports start from it.
+# the SQL statements of the reports start from it.
 STAGED_PLAYERS_CTE = (
     "WITH staged AS (\n  SELECT\n    "
     + _staged_select_sql("TIMESTAMPTZ '2026-10-01 00:00:00+00'")

@@ -215,7 +215,7 @@ def run_full_refresh(spark: SparkSession, files: DataFrame, store: LoadStore, at
     return _load(spark, report, generation, at, stop_before_ledger=False)
 
 
-# Reference statements in DuckDB SQL.
+# The same results stated in DuckDB SQL, for tests.
 LEDGER_RECONCILIATION_SQL = """
 WITH r AS (
   SELECT blob_name, count(*) AS n, min(uploaded_at) AS f, max(uploaded_at) AS l
