@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.sources.storage import checkpointed
+
 # Earlier than any real time (0001-01-01 UTC, in microseconds): the mark of an empty target.
 EARLIEST_MICROS = -62135596800000000
 
@@ -128,7 +130,7 @@ def merge_upsert(
     # The summary feeds both the accepted rows and the anti-join that keeps
     # the other target rows; checkpointing it (to the shared checkpoint
     # folder) computes it once and cuts the lineage back to the source scan.
-    summary = version_summary(counted, key, version).checkpoint()
+    summary = checkpointed(version_summary(counted, key, version))
     accepted = accepted_rows(summary, source.columns, key)
     accepted_keys = accepted.select(key)
     rejected_keys = summary.where(~is_accepted()).select(key)

@@ -21,7 +21,7 @@ from hoopline.operators import audits, consistency, crawl, merge, quality, ranki
 from hoopline.plans import runs
 from hoopline.sources import ingest, landing, pages
 from hoopline.functions.layout import raw_schema
-from hoopline.sources.storage import new_workspace, read_table, read_table_stream
+from hoopline.sources.storage import checkpointed, new_workspace, read_table, read_table_stream
 from hoopline.streaming import ingest_stream, leaders_stream, upsert_stream
 
 # Default run time of the jobs: the first instant after the tables' time range.
@@ -282,7 +282,7 @@ def over_performers(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_suite(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
     """The project's nine data tests: failures and status per test."""
     # Four models and their tests read the staged rows: build them once.
-    staged = _staged(spark, data_dir, at).checkpoint()
+    staged = checkpointed(_staged(spark, data_dir, at))
     models = {
         "staged_players": staged,
         "players_incremental_merge": merge.merge_upsert(_current(spark, data_dir), staged).table,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from hoopline.functions.columns import run_time
 from hoopline.functions.layout import LEDGER_SCHEMA, RAW_COLUMNS, raw_schema
 from hoopline.sources.landing import file_rows, validate_files
-from hoopline.sources.storage import list_children, path_exists, shared_root
+from hoopline.sources.storage import checkpointed, list_children, path_exists
 
 
 def unloaded_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -196,8 +196,7 @@ def run_ingest(
     neither loaded nor recorded. ``stop_before_ledger`` ends the run right
     after the data write, as a crash there would.
     """
-    shared_root(spark)
-    report = new_file_report(files, store.ledger(spark)).checkpoint()
+    report = checkpointed(new_file_report(files, store.ledger(spark)))
     return _load(spark, report, store.live(spark), at, stop_before_ledger)
 
 
@@ -210,8 +209,7 @@ def run_full_refresh(spark: SparkSession, files: DataFrame, store: LoadStore, at
     """
     numbers = [int(g.rsplit("/", 1)[1][1:9]) for g in store.generations(spark)]
     generation = f"{store.root}/g{max(numbers + [0]) + 1:08d}-{uuid.uuid4().hex[:8]}"
-    shared_root(spark)
-    report = validate_files(files).checkpoint()
+    report = checkpointed(validate_files(files))
     return _load(spark, report, generation, at, stop_before_ledger=False)
 
 

@@ -87,6 +87,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the shared checkpoint folder,
+    with its lineage cut (so a lost executor recomputes from the saved
+    files, not from the sources)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, on shared storage."""
     return f"{shared_root(spark)}/hoopline/{name}-{uuid.uuid4().hex[:12]}"
