@@ -165,6 +165,11 @@ class IngestOutcome:
     invalid_files: int
 
 
+def _report_columns(report: DataFrame) -> DataFrame:
+    # What a load needs of a validation report: the parsed records, not the text.
+    return report.select("blob_name", "header_ok", "data_rows", "bad_rows", "valid", "_records")
+
+
 def _load(spark, report: DataFrame, generation: str, at: dt.datetime, stop_before_ledger: bool) -> IngestOutcome:
     name = f"b{batch_id(at)}-{uuid.uuid4().hex[:8]}"
     rows = file_rows(report).select(*RAW_COLUMNS)
@@ -196,7 +201,7 @@ def run_ingest(
     neither loaded nor recorded. ``stop_before_ledger`` ends the run right
     after the data write, as a crash there would.
     """
-    report = checkpointed(new_file_report(files, store.ledger(spark)))
+    report = checkpointed(_report_columns(new_file_report(files, store.ledger(spark))))
     return _load(spark, report, store.live(spark), at, stop_before_ledger)
 
 
@@ -209,7 +214,7 @@ def run_full_refresh(spark: SparkSession, files: DataFrame, store: LoadStore, at
     """
     numbers = [int(g.rsplit("/", 1)[1][1:9]) for g in store.generations(spark)]
     generation = f"{store.root}/g{max(numbers + [0]) + 1:08d}-{uuid.uuid4().hex[:8]}"
-    report = checkpointed(validate_files(files))
+    report = checkpointed(_report_columns(validate_files(files)))
     return _load(spark, report, generation, at, stop_before_ledger=False)
 
 
