@@ -117,4 +117,6 @@ STAGED_PLAYERS_CTE = (
 
 STAGED_PLAYERS_SQL = STAGED_PLAYERS_CTE + "SELECT * FROM staged"
 
+BASE_PLAYERS_SQL = "SELECT *, TIMESTAMPTZ '2026-10-01 00:00:00+00' AS _transform_timestamp FROM player_stats_raw"
+
 TEAM_PLAYERS_SQL = STAGED_PLAYERS_CTE + "SELECT * FROM staged WHERE team_initials = 'NYK'"
