@@ -228,3 +228,104 @@ def over_performers(staged: DataFrame, points: DataFrame) -> DataFrame:
     return best.select("season_year", "team_initials", "player_name", "position", "points_delta", "awards").orderBy(
         "season_year"
     )
+
+
+# The same results stated in DuckDB SQL, for tests. POINTS_FIT_CTES follows
+# the staged CTE: it imputes the inputs, marks the training rows, builds the
+# normal equations [X'X | X'y] and solves them with eight Gauss-Jordan steps;
+# ``coef`` holds b = [intercept, then one weight per feature].
+_F = FEATURES
+POINTS_FIT_CTES = f""",
+inputs AS (
+  SELECT {", ".join(f"CASE WHEN isnan({c}::DOUBLE) THEN 0 ELSE coalesce({c}, 0) END AS {c}" if c in ("age", "field_goal_percentage", "three_point_field_goal_percentage") else f"coalesce({c}, 0) AS {c}" for c in _F)},
+         coalesce(points, 0) AS points, player_id,
+         ('0x' || substr(md5('101:' || player_id), 1, 8))::BIGINT % 100 < 30 AS train
+  FROM staged
+),
+x AS (
+  SELECT [1.0, {", ".join(f"{c}::DOUBLE" for c in _F)}] AS v, points::DOUBLE AS y FROM inputs WHERE train
+),
+cells AS (
+  SELECT i.i AS i, j.j AS j,
+         sum(CASE WHEN j.j < 8 THEN v[i.i + 1] * v[j.j + 1] ELSE v[i.i + 1] * y END) AS s
+  FROM x, range(8) i(i), range(9) j(j)
+  GROUP BY 1, 2
+),
+aug AS (
+  SELECT list(r ORDER BY i) AS a FROM (SELECT i, list(s ORDER BY j) AS r FROM cells GROUP BY i)
+),
+solve AS (
+  SELECT 0 AS k, a FROM aug
+  UNION ALL
+  SELECT k + 1, list_transform(a, lambda r, i: CASE WHEN i = k + 1
+           THEN list_transform(r, lambda v: v / a[k + 1][k + 1])
+           ELSE list_transform(range(1, 10), lambda j: r[j] - r[k + 1] * a[k + 1][j] / a[k + 1][k + 1]) END)
+  FROM solve WHERE k < 8
+),
+coef AS (SELECT list_transform(a, lambda r: r[9]) AS b FROM solve WHERE k = 8),
+scored AS (
+  SELECT s.*, b[1] + {" + ".join(f"b[{n + 2}] * coalesce({c}, 0)" for n, c in enumerate(_F))} AS predicted_points
+  FROM staged s, coef
+)
+"""
+
+_PREDICT_INPUTS = "b[1] + " + " + ".join(f"b[{n + 2}] * {c}" for n, c in enumerate(_F))
+
+PLAYER_POINTS_SQL = POINTS_FIT_CTES + f"""
+SELECT {", ".join(_F)}, points, player_id, {_PREDICT_INPUTS} AS predicted_points
+FROM inputs, coef
+"""
+
+MODEL_COEFFICIENTS_SQL = POINTS_FIT_CTES + f"""
+SELECT t.term, b[t.n] AS coefficient
+FROM coef, (VALUES {", ".join(f"('{t}', {n + 1})" for n, t in enumerate(["intercept"] + _F))}) t(term, n)
+"""
+
+PLAYER_PERFORMANCE_LABELS_SQL = POINTS_FIT_CTES + """
+SELECT player_id, player_name, team_initials, season_year, points, predicted_points,
+       CASE WHEN points > predicted_points THEN 'PLUS' WHEN points < predicted_points THEN 'MINUS'
+            ELSE 'MEETS' END AS label
+FROM scored
+"""
+
+TEAM_POINTS_SQL = POINTS_FIT_CTES + f"""
+SELECT t.player_id, t.player_name, t.season_year AS year, t.points, p.predicted_points,
+       CASE WHEN t.points > p.predicted_points THEN 'PLUS' WHEN t.points < p.predicted_points THEN 'MINUS'
+            ELSE 'MEETS' END AS performance_vs_prediction
+FROM staged t
+LEFT JOIN (SELECT player_id, {_PREDICT_INPUTS} AS predicted_points FROM inputs, coef) p
+  ON t.player_id = p.player_id
+WHERE t.team_initials = 'NYK'
+"""
+
+PREDICTION_RESIDUALS_BY_TEAM_SQL = POINTS_FIT_CTES + """
+SELECT team_initials, season_year, count(*) AS row_count, avg(res) AS mean_residual,
+       sqrt(avg(res * res)) AS rmse,
+       arg_min(player_name, {'k': -abs(res), 'id': player_id}) AS worst_player
+FROM (SELECT *, coalesce(points, 0) - predicted_points AS res FROM scored)
+GROUP BY team_initials, season_year
+"""
+
+
+OVER_PERFORMERS_SQL = POINTS_FIT_CTES + f"""
+SELECT season_year, team_initials, player_name, position, points_delta, awards
+FROM (
+  SELECT s.season_year, s.team_initials, s.player_name, s.position, s.awards, s.player_id,
+         p.predicted_points - p.points AS points_delta,
+         row_number() OVER (PARTITION BY s.season_year ORDER BY p.predicted_points - p.points DESC, s.player_id) AS rn
+  FROM staged s
+  JOIN (SELECT player_id, points, {_PREDICT_INPUTS} AS predicted_points FROM inputs, coef) p USING (player_id)
+)
+WHERE rn = 1
+ORDER BY season_year
+"""
+
+MODEL_HOLDOUT_METRICS_SQL = POINTS_FIT_CTES + f"""
+SELECT count(*) FILTER (WHERE train) AS train_rows,
+       count(*) FILTER (WHERE NOT train) AS test_rows,
+       sqrt(avg(e * e) FILTER (WHERE train)) AS rmse_train,
+       sqrt(avg(e * e) FILTER (WHERE NOT train)) AS rmse_test,
+       1 - sum(e * e) FILTER (WHERE NOT train)
+           / nullif(var_pop(y) FILTER (WHERE NOT train) * count(*) FILTER (WHERE NOT train), 0) AS r2_test
+FROM (SELECT train, points::DOUBLE AS y, points - ({_PREDICT_INPUTS}) AS e FROM inputs, coef)
+"""

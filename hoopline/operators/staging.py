@@ -108,9 +108,10 @@ def _staged_select_sql(at_sql: str) -> str:
 
 
 # Staged rows in DuckDB SQL at the default run time, as a CTE named ``staged``;
-# the SQL statements of the reports start from it.
+# the SQL statements of the reports start from it (RECURSIVE lets a later CTE
+# of a statement refer to itself).
 STAGED_PLAYERS_CTE = (
-    "WITH staged AS (\n  SELECT\n    "
+    "WITH RECURSIVE staged AS (\n  SELECT\n    "
     + _staged_select_sql("TIMESTAMPTZ '2026-10-01 00:00:00+00'")
     + "\n  FROM player_stats_raw\n  WHERE player <> 'Team Totals'\n)\n"
 )
