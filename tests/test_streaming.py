@@ -76,3 +76,30 @@ def test_leaders_stream_equals_batch_with_late_rows(spark, data_root, workdir):
     expected = ranking.scoring_leaders(jobs.staged_players(spark, data_dir))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_upsert_and_leader_streams_resume_after_a_stop(spark, data_root, workdir):
+    data_dir = f"{data_root}/sf0.01"
+    raw = spark.read.parquet(f"{data_dir}/player_stats_raw.parquet")
+    current = spark.read.parquet(f"{data_dir}/players_current.parquet")
+    parts = _split(raw, "_load_timestamp", 3, f"{workdir}/staging")
+    source = f"{workdir}/source"
+    upserts = upsert_stream.StreamUpsertTable(f"{workdir}/upserts")
+    leaders = leaders_stream.StreamLeaderTable(f"{workdir}/leaders")
+
+    def run_both():
+        upsert_stream.start_upsert_stream(_stream(spark, raw_schema(), source), upserts).awaitTermination()
+        leaders_stream.start_leaders_stream(_stream(spark, raw_schema(), source), leaders).awaitTermination()
+
+    for p in parts[:2]:
+        spark.read.parquet(p).write.mode("append").parquet(source)
+    run_both()
+    spark.read.parquet(parts[2]).write.mode("append").parquet(source)
+    run_both()
+    run_both()  # nothing new: no change
+    got = upserts.current(spark, current).drop("_transform_timestamp")
+    expected = jobs.players_incremental_merge(spark, data_dir).drop("_transform_timestamp")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    got_leaders = leaders.leaders(spark)
+    expected_leaders = ranking.scoring_leaders(jobs.staged_players(spark, data_dir))
+    assert got_leaders.exceptAll(expected_leaders).count() == 0 and expected_leaders.exceptAll(got_leaders).count() == 0
