@@ -158,6 +158,26 @@ def write_version(
     return path
 
 
+def batch_name(batch_id: int) -> str:
+    """A new folder name for micro-batch ``batch_id`` of a stream's output."""
+    return f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/{batch_name(batch_id)}"
+
+
+def committed_batch_folders(spark: SparkSession, root: str, batch_id: int | None = None) -> list[str]:
+    """Committed (``_SUCCESS``) batch folders under ``root``, oldest first;
+    only those of ``batch_id`` when given."""
+    prefix = "b" if batch_id is None else f"b{batch_id:012d}-"
+    return [
+        f"{root}/{c}"
+        for c in sorted(list_children(spark, root))
+        if c.startswith(prefix) and path_exists(spark, f"{root}/{c}/_SUCCESS")
+    ]
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table, or an empty typed one when it does not exist."""
     if path_exists(spark, path):

@@ -13,8 +13,6 @@ The stream's checkpoint lives with the table it feeds.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +20,7 @@ from pyspark.sql import types as T
 from hoopline.functions.layout import LEDGER_SCHEMA, RAW_COLUMNS, raw_schema
 from hoopline.sources.ingest import unloaded_files
 from hoopline.sources.landing import file_rows, validate_files
-from hoopline.sources.storage import list_children, path_exists
+from hoopline.sources.storage import batch_name, committed_batch_folders, path_exists
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -62,19 +60,6 @@ def landing_stream_from_files(spark: SparkSession, root: str, prefix: str = "lan
     )
 
 
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    prefix = f"b{batch_id:012d}-"
-    return any(
-        c.startswith(prefix) and path_exists(spark, f"{root}/{c}/_SUCCESS") for c in list_children(spark, root)
-    )
-
-
-def _committed_dirs(spark: SparkSession, root: str) -> list[str]:
-    return [
-        f"{root}/{c}" for c in sorted(list_children(spark, root)) if c.startswith("b") and path_exists(spark, f"{root}/{c}/_SUCCESS")
-    ]
-
-
 class StreamLoadTable:
     """Raw rows and ledger written by the ingest stream under ``root``."""
 
@@ -86,13 +71,13 @@ class StreamLoadTable:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        dirs = _committed_dirs(spark, self.ledger_root)
+        dirs = committed_batch_folders(spark, self.ledger_root)
         if not dirs:
             return spark.createDataFrame([], LEDGER_SCHEMA)
         return spark.read.schema(LEDGER_SCHEMA).parquet(*dirs)
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        names = [d.rsplit("/", 1)[1] for d in _committed_dirs(spark, self.ledger_root)]
+        names = [d.rsplit("/", 1)[1] for d in committed_batch_folders(spark, self.ledger_root)]
         dirs = [f"{self.raw_root}/{n}" for n in names if path_exists(spark, f"{self.raw_root}/{n}")]
         if not dirs:
             return spark.createDataFrame([], raw_schema())
@@ -110,11 +95,11 @@ def first_landed(files: DataFrame) -> DataFrame:
 def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, table.ledger_root, batch_id):
+        if committed_batch_folders(spark, table.ledger_root, batch_id):
             return
         seen = prior_ledger.select("blob_name").unionByName(table.ledger(spark).select("blob_name"))
         report = validate_files(unloaded_files(first_landed(batch), seen)).cache()
-        name = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        name = batch_name(batch_id)
         file_rows(report).select(*RAW_COLUMNS).write.mode("errorifexists").parquet(f"{table.raw_root}/{name}")
         report.where(~F.col("valid")).select("blob_name", "header_ok", "data_rows", "bad_rows").write.mode(
             "errorifexists"

@@ -17,16 +17,13 @@ differing rows form the quarantine. State and checkpoint live with the table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hoopline.functions.layout import STAGED_COLUMNS, raw_schema
+from hoopline.functions.layout import STAGED_COLUMNS, raw_schema, staged_schema
 from hoopline.operators.merge import KEY, accepted_rows, is_accepted, version_summary
 from hoopline.operators.staging import staged_players
-from hoopline.sources.storage import list_children, path_exists
+from hoopline.sources.storage import batch_folder, committed_batch_folders
 
 
 def raw_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -34,15 +31,6 @@ def raw_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(raw_schema()).parquet(path)
 
 
-def _committed(spark: SparkSession, root: str, batch_id: int | None = None) -> list[str]:
-    prefix = "b" if batch_id is None else f"b{batch_id:012d}-"
-    return [
-        f"{root}/{c}"
-        for c in sorted(list_children(spark, root))
-        if c.startswith(prefix) and path_exists(spark, f"{root}/{c}/_SUCCESS")
-    ]
-
-
 class StreamUpsertTable:
     """The upsert stream's folders under ``root``: changes and checkpoint."""
 
@@ -53,7 +41,7 @@ class StreamUpsertTable:
 
     def latest_states(self, spark: SparkSession) -> DataFrame | None:
         """Per key, its summary as of the latest batch that changed it."""
-        dirs = _committed(spark, self.changes_root)
+        dirs = committed_batch_folders(spark, self.changes_root)
         if not dirs:
             return None
         changes = spark.read.parquet(*dirs)
@@ -64,7 +52,7 @@ class StreamUpsertTable:
         """The current table: ``start`` without accepted keys, plus accepted rows."""
         states = self.latest_states(spark)
         if states is None:
-            return start if start is not None else spark.createDataFrame([], _staged_type())
+            return start if start is not None else spark.createDataFrame([], staged_schema())
         accepted = accepted_rows(states, STAGED_COLUMNS)
         if start is None:
             return accepted
@@ -79,20 +67,13 @@ class StreamUpsertTable:
         return states.where(~is_accepted()).select(KEY, F.col("_hi.r").alias("newest_max"), F.col("_lo.r").alias("newest_min"))
 
 
-def _staged_type() -> T.StructType:
-    from hoopline.functions.layout import staged_schema
-
-    return staged_schema()
-
-
 def _record_changes(table: StreamUpsertTable):
     def apply(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        if _committed(spark, table.changes_root, batch_id):
+        if committed_batch_folders(spark, table.changes_root, batch_id):
             return
-        name = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(
-            f"{table.changes_root}/{name}"
+            batch_folder(table.changes_root, batch_id)
         )
 
     return apply
