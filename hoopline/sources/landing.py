@@ -7,9 +7,9 @@ field are built-in Spark expressions over the resulting
 ``array<array<string>>``. Validation works per file, without a shuffle, and
 is the same in batch and streaming jobs.
 
-Writing. Each team-season's rows become one CSV text (built with
-``to_csv``), written under its stable name ``{root}/{team}/{year}.csv`` by
-the task that holds it; a rerun replaces the file.
+Writing. Rows become CSV lines with ``to_csv``; each team-season's lines,
+sorted, are streamed by one task into its stable name
+``{root}/{team}/{year}.csv``; a rerun replaces the file.
 """
 
 from __future__ import annotations
@@ -211,19 +211,6 @@ def csv_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_line", F.to_csv(fields, options))
 
 
-def landing_texts(rows: DataFrame, order_col: str) -> DataFrame:
-    """One CSV text per (team_initials, year): header, then rows by ``order_col``."""
-    header = ",".join(FILE_HEADER)
-    lined = csv_lines(rows)
-    grouped = lined.groupBy("team_initials", "year").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(order_col).alias("o"), F.col("_line").alias("l")))).alias("_lines")
-    )
-    text = F.concat(
-        F.lit(header + "\n"), F.array_join(F.transform("_lines", lambda x: x["l"]), "\n"), F.lit("\n")
-    )
-    return grouped.select("team_initials", "year", text.alias("content"))
-
-
 def _filesystem(root: str):
     """A pyarrow file system and path for a local path or a storage URI."""
     from pyarrow import fs as pafs
@@ -235,21 +222,43 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
-def _write_texts(root: str):
+def _stream_files(root: str, header: str):
+    """Write each (team, year) group's lines, which arrive contiguous and in
+    order, into ``{root}/{team}/{year}.csv``; yield one row per file."""
+
     def write(batches):
         filesystem, base = _filesystem(root)
+        current, out, size = None, None, 0
+        done_files, done_sizes = [], []
+
+        def close():
+            if out is not None:
+                out.close()
+                done_files.append(f"{current[0]}/{current[1]}.csv")
+                done_sizes.append(size)
+
         for pdf in batches:
-            names, sizes = [], []
-            for team, year, content in zip(pdf["team_initials"], pdf["year"], pdf["content"]):
-                rel = f"{team}/{int(year)}.csv"
-                path = f"{base.rstrip('/')}/{rel}"
-                filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                data = content.encode("utf-8")
-                with filesystem.open_output_stream(path) as out:
-                    out.write(data)
-                names.append(rel)
-                sizes.append(len(data))
-            yield pd.DataFrame({"file": names, "size_bytes": sizes})
+            for team, year, line in zip(pdf["team_initials"], pdf["year"], pdf["_line"]):
+                key = (team, int(year))
+                if key != current:
+                    close()
+                    current = key
+                    folder = f"{base.rstrip('/')}/{team}"
+                    filesystem.create_dir(folder, recursive=True)
+                    out = filesystem.open_output_stream(f"{folder}/{key[1]}.csv")
+                    head = (header + "\n").encode("utf-8")
+                    out.write(head)
+                    size = len(head)
+                data = (line + "\n").encode("utf-8")
+                out.write(data)
+                size += len(data)
+            if done_files:
+                yield pd.DataFrame({"file": done_files, "size_bytes": done_sizes})
+                done_files, done_sizes = [], []
+        close()
+        out = None
+        if done_files:
+            yield pd.DataFrame({"file": done_files, "size_bytes": done_sizes})
 
     return write
 
@@ -258,9 +267,11 @@ def write_landing_files(rows: DataFrame, root: str, order_col: str) -> DataFrame
     """Write one CSV per team-season under ``root`` and return what was written.
 
     Lazy: the returned DataFrame (``file``, ``size_bytes``) performs the
-    writes when evaluated. Team-seasons without rows get no file; a rerun
-    with the same rows rewrites identical files.
+    writes when evaluated. Rows are shuffled by team-season and sorted by
+    ``order_col`` within it, then each group's lines are streamed into its
+    file, so no group is ever held in memory whole. Team-seasons without rows
+    get no file; a rerun with the same rows rewrites identical files.
     """
-    texts = landing_texts(rows, order_col)
-    return texts.mapInPandas(_write_texts(root), "file string, size_bytes long")
-
+    lined = csv_lines(rows).select("team_initials", "year", order_col, "_line")
+    ordered = lined.repartition("team_initials", "year").sortWithinPartitions("team_initials", "year", order_col)
+    return ordered.mapInPandas(_stream_files(root, ",".join(FILE_HEADER)), "file string, size_bytes long")
