@@ -3,9 +3,9 @@
 Both are written as aggregations rather than windows. A window sends a whole
 group to one task, so one team holding a third of the rows would stall a
 stage; a grouped ``max`` combines map-side first, and joining the per-group
-maxima back is a join against one row per group, which adaptive execution
-broadcasts once the measured size of that side is under the broadcast
-threshold and otherwise splits skewed partitions of the large side.
+maxima back is a join against one row per group: broadcast when that table
+is measured small (then the rows are never shuffled), otherwise a shuffle
+join in which adaptive execution splits skewed partitions of the rows.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.operators.joins import broadcast_if_small
+
 _MAX = "_group_max"
 
 
@@ -28,7 +30,7 @@ def top_with_ties(df: DataFrame, group_cols: list[str], value_col: str) -> DataF
     In a group whose values are all NULL every row qualifies; otherwise NULL
     rows never do. Ties and repeated rows are all kept.
     """
-    maxima = df.groupBy(*group_cols).agg(F.max(value_col).alias(_MAX))
+    maxima = broadcast_if_small(df.groupBy(*group_cols).agg(F.max(value_col).alias(_MAX)))
     left = df.alias("rows")
     right = maxima.alias("maxima")
     joined = left.join(right, _null_safe_on(left, right, group_cols), "inner")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from hoopline.functions.columns import run_time
 from hoopline.functions.layout import PAGE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
 from hoopline.operators.crawl import latest_successful_fetch
+from hoopline.operators.joins import broadcast_if_small
 from hoopline.sources.storage import spread_for_python
 
 # HTML's whitespace characters, stripped from both ends of a cell's text.
@@ -153,13 +154,23 @@ def successful_pages(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("error").isNull() & F.col("html").isNotNull())
 
 
+# The newest-fetch table is one id per url (8 bytes a row): broadcast it up
+# to this many urls, so pages are filtered where they are read and their
+# html is never shuffled.
+LATEST_BROADCAST_MAX_ROWS = 2_000_000
+
+
+def _chosen_ids(pages: DataFrame) -> DataFrame:
+    return broadcast_if_small(latest_successful_fetch(pages), LATEST_BROADCAST_MAX_ROWS)
+
+
 def latest_pages(pages: DataFrame) -> DataFrame:
     """Per url, the newest successful fetch (largest fetched_at, then page_id).
 
     The choice is made on small columns, then the pages are semi-joined to
     it, so the large ``html`` column is not sorted or grouped.
     """
-    return successful_pages(pages).join(latest_successful_fetch(pages), "page_id", "left_semi")
+    return successful_pages(pages).join(_chosen_ids(pages), "page_id", "left_semi")
 
 
 def page_rows(pages: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
@@ -190,7 +201,7 @@ def extract_team_pages(pages: DataFrame, at: dt.datetime | str | None = None) ->
 
 def page_extraction_report(pages: DataFrame) -> DataFrame:
     """Per successful fetch: table found, header right, rows found, chosen page."""
-    chosen = latest_successful_fetch(pages).withColumn("is_latest", F.lit(True))
+    chosen = _chosen_ids(pages).withColumn("is_latest", F.lit(True))
     parsed = spread_for_python(successful_pages(pages)).select(
         "page_id", "url", stats_tables(F.col("html")).alias("_t")
     )
