@@ -103,3 +103,27 @@ def test_upsert_and_leader_streams_resume_after_a_stop(spark, data_root, workdir
     got_leaders = leaders.leaders(spark)
     expected_leaders = ranking.scoring_leaders(jobs.staged_players(spark, data_dir))
     assert got_leaders.exceptAll(expected_leaders).count() == 0 and expected_leaders.exceptAll(got_leaders).count() == 0
+
+
+def test_ingest_stream_reads_landing_files_on_storage(spark, data_root, workdir):
+    from hoopline.sources import landing, pages
+
+    data_dir = f"{data_root}/sf0.01"
+    team_pages = spark.read.parquet(f"{data_dir}/team_pages.parquet")
+    rows = pages.page_rows(team_pages, "2026-10-01 00:00:00")
+    root = f"{workdir}/landing"
+    landing.write_landing_files(rows, root, "_row_no").collect()
+    empty_ledger = spark.createDataFrame([], "blob_name string, uploaded_at timestamp")
+    table = ingest_stream.StreamLoadTable(f"{workdir}/table")
+    ingest_stream.start_ingest_stream(ingest_stream.landing_stream_from_files(spark, root), table, empty_ledger).awaitTermination()
+    expected = landing.landed_rows(landing.list_landing_files(spark, root))
+    got = table.raw(spark)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+    names = {r.blob_name for r in table.ledger(spark).collect()}
+    assert names == {r.blob_name for r in landing.list_landing_files(spark, root).collect()}
+    assert all(n.startswith("landing/") for n in names)
+    # Land the same team-seasons again: names already seen are not loaded twice.
+    landing.write_landing_files(rows, root, "_row_no").collect()
+    ingest_stream.start_ingest_stream(ingest_stream.landing_stream_from_files(spark, root), table, empty_ledger).awaitTermination()
+    assert table.raw(spark).count() == expected.count()
