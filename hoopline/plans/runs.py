@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hoopline.operators import merge, quality, ranking, regression, staging
 from hoopline.operators.crawl import triage_fetch_errors
 from hoopline.sources import ingest, landing, pages
-from hoopline.sources.storage import read_latest, write_version
+from hoopline.sources.storage import checkpointed, read_latest, write_version
 
 # Which models read which: a failed error-level test on a model skips
 # everything downstream of it.
@@ -276,15 +276,16 @@ def elt_run(
     log.model("triage_fetch_errors", "success", sum(r["count"] for r in triage), started)
 
     started = _now()
-    written = landing.write_landing_files(pages.page_rows(team_pages, at), tables.landing, "_row_no")
+    # The writer's plan has side effects: run it exactly once and keep its
+    # result (one row per file written).
+    written = checkpointed(landing.write_landing_files(pages.page_rows(team_pages, at), tables.landing, "_row_no"))
     files = written.count()
     log.model("extract_team_pages", "success" if retry == 0 else "success_with_retries", files, started)
 
     started = _now()
     landed_now = landing.list_landing_files(spark, tables.landing)
-    current_listing = listing.join(landed_now.select("blob_name"), "blob_name", "left_anti").unionByName(
-        landed_now.select(*listing.columns)
-    )
+    rewritten = written.select(F.concat(F.lit("landing/"), F.col("file")).alias("blob_name"))
+    current_listing = listing.join(rewritten, "blob_name", "left_anti").unionByName(landed_now.select(*listing.columns))
     store = ingest.LoadStore(tables.load_store, prior_raw=raw, prior_ledger=ledger)
     if full_refresh:
         outcome = ingest.run_full_refresh(spark, current_listing, store, at)
