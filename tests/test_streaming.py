@@ -127,3 +127,20 @@ def test_ingest_stream_reads_landing_files_on_storage(spark, data_root, workdir)
     landing.write_landing_files(rows, root, "_row_no").collect()
     ingest_stream.start_ingest_stream(ingest_stream.landing_stream_from_files(spark, root), table, empty_ledger).awaitTermination()
     assert table.raw(spark).count() == expected.count()
+
+
+def test_upsert_stream_compaction_keeps_the_result(spark, data_root, workdir):
+    data_dir = f"{data_root}/odd"
+    raw = spark.read.parquet(f"{data_dir}/player_stats_raw.parquet")
+    current = spark.read.parquet(f"{data_dir}/players_current.parquet")
+    source = f"{workdir}/source"
+    for p in _split(raw, "_load_timestamp", 5, f"{workdir}/staging"):
+        spark.read.parquet(p).write.mode("append").parquet(source)
+    table = upsert_stream.StreamUpsertTable(f"{workdir}/table")
+    upsert_stream.start_upsert_stream(_stream(spark, raw_schema(), source), table, compact_every=2).awaitTermination()
+    from hoopline.sources.storage import committed_versions
+
+    assert [v for v, _ in committed_versions(spark, table.snapshots_root)] == [2, 4]
+    got = table.current(spark, current).drop("_transform_timestamp")
+    expected = jobs.players_incremental_merge(spark, data_dir).drop("_transform_timestamp")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
