@@ -46,10 +46,13 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     is cheaper than leaving cores idle. Large inputs are already split and
     pass through without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): leave the input as is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def _jvm_path(spark: SparkSession, path: str):
