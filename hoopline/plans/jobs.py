@@ -300,6 +300,14 @@ def extract_team_pages(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataF
     return pages.extract_team_pages(_pages(spark, data_dir), at)
 
 
+def landing_write_report(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Extract every url's latest page and land it; one row per file written
+    (landing name, team-season, data rows, bytes)."""
+    root = f"{new_workspace(spark, 'landing_write_report')}/landing"
+    rows = pages.page_rows(_pages(spark, data_dir), at)
+    return checkpointed(landing.write_landing_files(rows, root, "_row_no"))
+
+
 def page_extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful fetch: was a usable stats table found, and how many rows."""
     return pages.page_extraction_report(_pages(spark, data_dir))

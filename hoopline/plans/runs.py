@@ -284,7 +284,7 @@ def elt_run(
 
     started = _now()
     landed_now = landing.list_landing_files(spark, tables.landing)
-    rewritten = written.select(F.concat(F.lit("landing/"), F.col("file")).alias("blob_name"))
+    rewritten = written.select("blob_name")
     current_listing = listing.join(rewritten, "blob_name", "left_anti").unionByName(landed_now.select(*listing.columns))
     store = ingest.LoadStore(tables.load_store, prior_raw=raw, prior_ledger=ledger)
     if full_refresh:

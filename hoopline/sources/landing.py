@@ -222,56 +222,70 @@ def _filesystem(root: str):
     return pafs.LocalFileSystem(), root
 
 
-def _stream_files(root: str, header: str):
+def _stream_files(root: str, header: str, prefix: str):
     """Write each (team, year) group's lines, which arrive contiguous and in
     order, into ``{root}/{team}/{year}.csv``; yield one row per file."""
 
     def write(batches):
         filesystem, base = _filesystem(root)
-        current, out, size = None, None, 0
-        done_files, done_sizes = [], []
+        state = {"key": None, "out": None, "size": 0, "rows": 0}
+        done = {"blob_name": [], "team_initials": [], "year": [], "rows": [], "size_bytes": []}
 
         def close():
-            if out is not None:
-                out.close()
-                done_files.append(f"{current[0]}/{current[1]}.csv")
-                done_sizes.append(size)
+            if state["out"] is not None:
+                state["out"].close()
+                team, year = state["key"]
+                done["blob_name"].append(f"{prefix}/{team}/{year}.csv")
+                done["team_initials"].append(team)
+                done["year"].append(year)
+                done["rows"].append(state["rows"])
+                done["size_bytes"].append(state["size"])
+                state["out"] = None
+
+        def flush():
+            frame = pd.DataFrame(done)
+            for column in done:
+                done[column] = []
+            return frame
 
         for pdf in batches:
             for team, year, line in zip(pdf["team_initials"], pdf["year"], pdf["_line"]):
                 key = (team, int(year))
-                if key != current:
+                if key != state["key"]:
                     close()
-                    current = key
+                    state["key"] = key
                     folder = f"{base.rstrip('/')}/{team}"
                     filesystem.create_dir(folder, recursive=True)
-                    out = filesystem.open_output_stream(f"{folder}/{key[1]}.csv")
+                    state["out"] = filesystem.open_output_stream(f"{folder}/{key[1]}.csv")
                     head = (header + "\n").encode("utf-8")
-                    out.write(head)
-                    size = len(head)
+                    state["out"].write(head)
+                    state["size"], state["rows"] = len(head), 0
                 data = (line + "\n").encode("utf-8")
-                out.write(data)
-                size += len(data)
-            if done_files:
-                yield pd.DataFrame({"file": done_files, "size_bytes": done_sizes})
-                done_files, done_sizes = [], []
+                state["out"].write(data)
+                state["size"] += len(data)
+                state["rows"] += 1
+            if done["blob_name"]:
+                yield flush()
         close()
-        out = None
-        if done_files:
-            yield pd.DataFrame({"file": done_files, "size_bytes": done_sizes})
+        if done["blob_name"]:
+            yield flush()
 
     return write
 
 
-def write_landing_files(rows: DataFrame, root: str, order_col: str) -> DataFrame:
+WRITTEN_SCHEMA = "blob_name string, team_initials string, year long, rows long, size_bytes long"
+
+
+def write_landing_files(rows: DataFrame, root: str, order_col: str, prefix: str = "landing") -> DataFrame:
     """Write one CSV per team-season under ``root`` and return what was written.
 
-    Lazy: the returned DataFrame (``file``, ``size_bytes``) performs the
-    writes when evaluated. Rows are shuffled by team-season and sorted by
+    Lazy: the returned DataFrame (``blob_name`` as ``{prefix}/{team}/{year}.csv``,
+    ``team_initials``, ``year``, data ``rows``, ``size_bytes``) performs the
+    writes when evaluated; evaluate it once (e.g. checkpoint it). Rows are shuffled by team-season and sorted by
     ``order_col`` within it, then each group's lines are streamed into its
     file, so no group is ever held in memory whole. Team-seasons without rows
     get no file; a rerun with the same rows rewrites identical files.
     """
     lined = csv_lines(rows).select("team_initials", "year", order_col, "_line")
     ordered = lined.repartition("team_initials", "year").sortWithinPartitions("team_initials", "year", order_col)
-    return ordered.mapInPandas(_stream_files(root, ",".join(FILE_HEADER)), "file string, size_bytes long")
+    return ordered.mapInPandas(_stream_files(root, ",".join(FILE_HEADER), prefix), WRITTEN_SCHEMA)

@@ -70,7 +70,9 @@ def test_landing_round_trip_is_exact(spark, workdir):
     written = landing.write_landing_files(ordered, root, "_row_no").collect()
     assert len(written) == raw.select("team_initials", "year").distinct().count()
     listing = landing.list_landing_files(spark, root)
-    assert {r.blob_name for r in listing.collect()} == {f"landing/{r.file}" for r in written}
+    assert {r.blob_name for r in listing.collect()} == {r.blob_name for r in written}
+    sizes = {r.blob_name: r.size_bytes for r in listing.collect()}
+    assert all(sizes[r.blob_name] == r.size_bytes for r in written)
     back = landing.landed_rows(listing)
     assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
     # A rerun with the same rows rewrites identical files.
@@ -204,3 +206,13 @@ def test_spark_csv_scan_reads_landed_files(spark, workdir):
     scanned = landing.read_landing_csv(spark, f"{root}/*/*.csv")
     assert scanned.columns == RAW_COLUMNS
     assert scanned.exceptAll(raw).count() == 0 and raw.exceptAll(scanned).count() == 0
+
+
+def test_landing_write_report_counts_rows_and_bytes(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    report = jobs.landing_write_report(spark, data_dir).toPandas()
+    extracted = jobs.extract_team_pages(spark, data_dir).groupBy("team_initials", "year").count().toPandas()
+    got = {(r.team_initials, r.year): r.rows for r in report.itertuples()}
+    assert got == {(r.team_initials, r.year): r["count"] for _, r in extracted.iterrows()}
+    assert all(name == f"landing/{t}/{y}.csv" for name, t, y in zip(report.blob_name, report.team_initials, report.year))
+    assert (report.size_bytes > 0).all()
