@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import col_of, performance_label
+from hoopline.operators.joins import broadcast_if_small
 from hoopline.operators.ranking import top_one
 
 # Model inputs, in the order of the fitted coefficients, and the label.
@@ -191,7 +192,11 @@ def team_points(team_rows: DataFrame, points: DataFrame) -> DataFrame:
     from the team's own staged rows' keys, so pairs multiply only for
     namesakes on one roster or a team-season loaded more than once.
     """
-    predictions = points.select("player_id", "predicted_points")
+    # Keep only predictions of the team's keys first: a semi-join against the
+    # team's (small, size-checked, broadcast) key set, so predictions of all
+    # other players are filtered where they are read instead of shuffled.
+    team_keys = broadcast_if_small(team_rows.select("player_id").where(F.col("player_id").isNotNull()).distinct())
+    predictions = points.select("player_id", "predicted_points").join(team_keys, "player_id", "left_semi")
     joined = team_rows.select(
         "player_id", "player_name", F.col("season_year").alias("year"), LABEL
     ).join(predictions, "player_id", "left")
