@@ -48,7 +48,9 @@ def test_transform_run_skips_dependents_of_a_failed_test(spark, workdir):
 
 def test_elt_run_and_audit(spark, workdir, data_root):
     data_dir = f"{data_root}/sf0.001"
-    read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")
+    def read(name):
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
     log = runs.elt_run(spark, read("team_pages"), read("landed_files"), read("load_log"), read("player_stats_raw"),
                        read("players_current"), runs.EltTables(f"{workdir}/run"), AT, run_ml=True)
     names = [r[3] for r in log.rows if r[2] == "model"]
@@ -57,3 +59,24 @@ def test_elt_run_and_audit(spark, workdir, data_root):
     runs.append_audit(log.table(spark).withColumn("run_id", F.lit("second")), f"{workdir}/audit")
     audit = spark.read.parquet(f"{workdir}/audit")
     assert audit.count() == 2 * len(log.rows)
+
+
+def test_elt_full_refresh_reloads_every_valid_file(spark, workdir, data_root):
+    from hoopline.sources import ingest, landing
+
+    data_dir = f"{data_root}/sf0.001"
+    def read(name):
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+    tables = runs.EltTables(f"{workdir}/run")
+    log = runs.elt_run(spark, read("team_pages"), read("landed_files"), read("load_log"), read("player_stats_raw"),
+                       read("players_current"), tables, AT, full_refresh=True)
+    store = ingest.LoadStore(tables.load_store)
+    listing = read("landed_files").join(
+        landing.list_landing_files(spark, tables.landing).select("blob_name"), "blob_name", "left_anti"
+    ).unionByName(landing.list_landing_files(spark, tables.landing).select(*read("landed_files").columns))
+    expected = ingest.full_refresh_rows(listing)
+    raw = store.raw(spark)
+    assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0
+    loaded = {r[3]: r[8] for r in log.rows if r[2] == "model"}["ingest_new_files"]
+    assert loaded == expected.count()
