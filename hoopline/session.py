@@ -31,3 +31,19 @@ def build_session(master: str | None = None, app_name: str = "hoopline", **conf:
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of input on ``cores``.
+
+    Scan splits and shuffle partitions aim at ``partition_bytes`` each so a
+    task's data fits in executor memory; adaptive execution starts from that
+    many shuffle partitions (at least two per core) and coalesces small ones.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
