@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         c.add_argument("--out", required=True, help="folder for the run's tables and audit")
         c.add_argument("--ml", action="store_true", help="also fit the points model and write its reports")
         c.add_argument("--at", help="run time, yyyy-MM-dd HH:mm:ss (UTC); default now")
+        c.add_argument("--full-refresh", action="store_true", help="rebuild instead of loading and merging incrementally")
     r = sub.add_parser("report")
     r.add_argument("name", help="job name, e.g. scoring_leaders")
     r.add_argument("--data", required=True)
@@ -55,11 +56,12 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "elt":
         log = runs.elt_run(
             spark, table("team_pages"), table("landed_files"), table("load_log"), table("player_stats_raw"),
-            table("players_current"), runs.EltTables(out), at, run_ml=args.ml,
+            table("players_current"), runs.EltTables(out), at, run_ml=args.ml, full_refresh=args.full_refresh,
         )
     else:
         log = runs.transform_run(
-            spark, table("player_stats_raw"), runs.TransformTables(out), table("players_current"), at, run_ml=args.ml
+            spark, table("player_stats_raw"), runs.TransformTables(out), table("players_current"), at,
+            run_ml=args.ml, full_refresh=args.full_refresh,
         )
     outcomes = log.table(spark)
     runs.append_audit(outcomes, f"{out}/audit")

@@ -152,10 +152,12 @@ def transform_run(
     run_ml: bool = False,
     team: str = staging.FOCUS_TEAM,
     log: RunLog | None = None,
+    full_refresh: bool = False,
 ) -> RunLog:
     """Build base, staging, the incremental table, the team view and leaders
     (and with ``run_ml`` the points model, team points and over-performers),
-    testing each model after it is built."""
+    testing each model after it is built. ``full_refresh`` rebuilds the
+    current table from the staged rows alone instead of merging into it."""
     log = log or RunLog()
     at = at or _now()
 
@@ -175,10 +177,13 @@ def transform_run(
         log.model("players_incremental_merge", "skipped", None, _now())
     else:
         started = _now()
-        target = read_latest(spark, tables.current)
-        if target is None:
-            target = current_start
-        result = merge.merge_upsert(target, staged)
+        if full_refresh:
+            result = merge.players_full_refresh(staged)
+        else:
+            target = read_latest(spark, tables.current)
+            if target is None:
+                target = current_start
+            result = merge.merge_upsert(target, staged)
         write_version(result.quarantined, tables.quarantine)
         current_path, n = _write_observed(lambda o: write_version(o(result.table), tables.current))
         log.model("players_incremental_merge", "success", n, started)
@@ -266,7 +271,8 @@ def elt_run(
     full_refresh: bool = False,
 ) -> RunLog:
     """Pages to reports: triage fetches, extract and land one CSV per
-    team-season, load new files once, then the transform run."""
+    team-season, load new files once, then the transform run. With
+    ``full_refresh`` both the raw table and the current table are rebuilt."""
     at = at or _now()
     log = RunLog()
 
@@ -293,7 +299,7 @@ def elt_run(
         outcome = ingest.run_ingest(spark, current_listing, store, at)
     log.model("ingest_new_files", "success", outcome.rows_loaded, started)
 
-    transform_run(spark, store.raw(spark), tables.transform, current, at, run_ml, log=log)
+    transform_run(spark, store.raw(spark), tables.transform, current, at, run_ml, log=log, full_refresh=full_refresh)
     return log
 
 

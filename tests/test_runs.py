@@ -80,3 +80,12 @@ def test_elt_full_refresh_reloads_every_valid_file(spark, workdir, data_root):
     assert raw.exceptAll(expected).count() == 0 and expected.exceptAll(raw).count() == 0
     loaded = {r[3]: r[8] for r in log.rows if r[2] == "model"}["ingest_new_files"]
     assert loaded == expected.count()
+
+
+def test_transform_full_refresh_rebuilds_current_table(spark, workdir):
+    raw = _roster(spark, False)
+    current = runs.transform_run(spark, raw, runs.TransformTables(workdir), None, AT)
+    assert current is not None
+    later = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    runs.transform_run(spark, raw.limit(10), runs.TransformTables(workdir), None, later, full_refresh=True)
+    assert read_latest(spark, f"{workdir}/players_current").count() == 10
