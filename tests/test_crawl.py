@@ -6,6 +6,7 @@ from hoopline.operators import crawl
 
 
 def test_triage_examples(spark):
+    # Made-up fetch errors.
     errors = [
         (1, "HTTP Error 429"),
         (2, "rate limit hit"),
@@ -39,6 +40,7 @@ def test_request_grid_edges(spark):
 
 
 def test_refetch_queue_and_daily_summary(spark):
+    # Made-up fetch history: url "a" never succeeds, url "b" succeeds on retry.
     t = dt.datetime(2026, 1, 1, 23, 0, tzinfo=dt.timezone.utc)
     pages = spark.createDataFrame(
         [
