@@ -44,8 +44,9 @@ def newer_than_target(
     """Source rows strictly newer than the target's high-water mark.
 
     The mark is an uncorrelated scalar subquery, so the whole filter stays
-    one plan. An empty or missing target lets every row through (a first
-    run), where a plain comparison with the NULL maximum would pass none.
+    one plan. An empty or missing target lets every stamped row through (a
+    first run), where a plain comparison with the NULL maximum would pass
+    none; rows without a stamp never pass.
     """
     if target is None:
         return source
