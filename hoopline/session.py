@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Pages reach ~150 KB each: 1,000 rows per Arrow batch keeps a Python
+    # worker's batch near 150 MB instead of 1.5 GB at the default 10,000.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.showConsoleProgress": "false",
 }
 
