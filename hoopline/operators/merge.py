@@ -76,13 +76,6 @@ def version_summary(
     return rows.groupBy(key).agg(*aggs)
 
 
-def combine_summaries(summaries: DataFrame, key: str = KEY) -> DataFrame:
-    """Summary of a union of row sets, from the union of their summaries."""
-    return summaries.groupBy(key).agg(
-        F.max("_hi").alias("_hi"), F.min("_lo").alias("_lo"), F.max("_stamp").alias("_stamp")
-    )
-
-
 def is_accepted() -> Column:
     """A key is accepted when its newest version holds a single distinct row."""
     return F.col("_hi.r").eqNullSafe(F.col("_lo.r"))

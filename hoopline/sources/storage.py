@@ -178,11 +178,4 @@ def committed_batch_folders(spark: SparkSession, root: str, batch_id: int | None
         f"{root}/{c}"
         for c in sorted(list_children(spark, root))
         if c.startswith(prefix) and path_exists(spark, f"{root}/{c}/_SUCCESS")
-    ]
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table, or an empty typed one when it does not exist."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    ]
\ No newline at end of file

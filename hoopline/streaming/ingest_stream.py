@@ -32,12 +32,6 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
-def landing_stream_from_listing(spark: SparkSession, path: str) -> DataFrame:
-    """A stream of listing rows (``blob_name, landed_at, size_bytes, content``)
-    from Parquet files appearing at ``path``."""
-    return spark.readStream.schema(LANDED_SCHEMA).parquet(path)
-
-
 def landing_stream_from_files(spark: SparkSession, root: str, prefix: str = "landing") -> DataFrame:
     """A stream of landing files read whole as they appear under ``root``.
 

@@ -24,17 +24,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopline.functions.layout import STAGED_COLUMNS, raw_schema, staged_schema
+from hoopline.functions.layout import STAGED_COLUMNS, staged_schema
 from hoopline.operators.merge import KEY, accepted_rows, is_accepted, version_summary
 from hoopline.operators.staging import staged_players
 from hoopline.sources.storage import batch_folder, committed_batch_folders, committed_versions, write_version
 
 
-def raw_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Raw rows appended as Parquet files at ``path``, as a stream."""
-    return spark.readStream.schema(raw_schema()).parquet(path)
-
-
 class StreamUpsertTable:
     """The upsert stream's folders under ``root``: changes and checkpoint."""
 
