@@ -161,6 +161,31 @@ def merge_outcome_counts(result: MergeResult, key: str = KEY) -> DataFrame:
     )
 
 
+def merge_key_outcomes(result: MergeResult, key: str = KEY) -> DataFrame:
+    """One row per key in the counted source or the target: what the merge
+    did with it ('inserted', 'replaced', 'rejected' or 'kept') and how many
+    source and target rows the key had."""
+    source = result.counted_source.groupBy(key).agg(F.count(F.lit(1)).alias("source_rows"))
+    flags = result.accepted_keys.withColumn("_accepted", F.lit(True))
+    if result.target is None:
+        target = result.accepted_keys.sparkSession.createDataFrame([], f"{key} string, target_rows long")
+    else:
+        target = result.target.groupBy(key).agg(F.count(F.lit(1)).alias("target_rows"))
+    keyed = source.join(target, key, "full").join(flags, key, "left")
+    outcome = (
+        F.when(F.col("_accepted") & F.col("target_rows").isNull(), F.lit("inserted"))
+        .when(F.col("_accepted"), F.lit("replaced"))
+        .when(F.col("source_rows").isNotNull(), F.lit("rejected"))
+        .otherwise(F.lit("kept"))
+    )
+    return keyed.select(
+        key,
+        outcome.alias("outcome"),
+        F.coalesce("source_rows", F.lit(0)).cast("long").alias("source_rows"),
+        F.coalesce("target_rows", F.lit(0)).cast("long").alias("target_rows"),
+    )
+
+
 def players_full_refresh(source: DataFrame, key: str = KEY, version: str = VERSION) -> MergeResult:
     """Rebuild the current table from the source alone (merge into nothing)."""
     return merge_upsert(None, source, key, version, high_water_column=None)
@@ -220,3 +245,16 @@ MERGE_QUARANTINE_SQL = _MERGE_CTES + """,
 rej_rows AS (SELECT * FROM src WHERE player_id IN (SELECT player_id FROM rej))
 SELECT * FROM rej_rows
 """
+
+MERGE_KEY_OUTCOMES_SQL = _MERGE_CTES + """,
+s AS (SELECT player_id, count(*) AS n FROM src GROUP BY player_id),
+t AS (SELECT player_id, count(*) AS n FROM players_current GROUP BY player_id)
+SELECT coalesce(s.player_id, t.player_id) AS player_id,
+       CASE WHEN a.player_id IS NOT NULL AND t.player_id IS NULL THEN 'inserted'
+            WHEN a.player_id IS NOT NULL THEN 'replaced'
+            WHEN s.player_id IS NOT NULL THEN 'rejected'
+            ELSE 'kept' END AS outcome,
+       coalesce(s.n, 0) AS source_rows, coalesce(t.n, 0) AS target_rows
+FROM s FULL JOIN t ON s.player_id = t.player_id
+LEFT JOIN acc a ON a.player_id = coalesce(s.player_id, t.player_id)
+"""

@@ -167,6 +167,11 @@ def merge_outcome_counts(spark: SparkSession, data_dir: str, at=RUN_TIME) -> Dat
     return merge.merge_outcome_counts(result)
 
 
+def merge_key_outcomes(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+    """Per key, what a merge run does with it, with source and target row counts."""
+    return merge.merge_key_outcomes(merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)))
+
+
 def merge_quarantine(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
     """Staged rows of the keys a merge run rejects, for review."""
     return merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)).quarantined

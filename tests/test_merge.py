@@ -100,3 +100,17 @@ def test_batches_equal_one_full_refresh(spark):
     full = merge.players_full_refresh(staging.staged_players(first.unionByName(second), at2)).table
     cols = [c for c in full.columns if c != "_transform_timestamp"]
     assert sorted(map(tuple, step2.select(cols).collect())) == sorted(map(tuple, full.select(cols).collect()))
+
+
+def test_key_outcomes_agree_with_counts(spark, data_root):
+    from hoopline.plans import jobs
+
+    data_dir = f"{data_root}/sf0.01"
+    outcomes = jobs.merge_key_outcomes(spark, data_dir)
+    by = {r.outcome: r["count"] for r in outcomes.groupBy("outcome").count().collect()}
+    counts = jobs.merge_outcome_counts(spark, data_dir).first()
+    assert by.get("inserted", 0) == counts.inserted
+    assert by.get("replaced", 0) == counts.replaced
+    assert by.get("rejected", 0) == counts.rejected
+    kept_rows = outcomes.where("outcome IN ('kept', 'rejected')").agg({"target_rows": "sum"}).first()[0]
+    assert kept_rows == counts.kept
