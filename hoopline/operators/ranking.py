@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoopline.operators.joins import broadcast_if_small
+from hoopline.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 
 _MAX = "_group_max"
 
@@ -24,13 +24,16 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def top_with_ties(df: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
+def top_with_ties(
+    df: DataFrame, group_cols: list[str], value_col: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Rows whose ``value_col`` equals their group's largest non-NULL value.
 
     In a group whose values are all NULL every row qualifies; otherwise NULL
-    rows never do. Ties and repeated rows are all kept.
+    rows never do. Ties and repeated rows are all kept. The per-group maxima
+    are broadcast only when there are at most ``broadcast_max_rows`` groups.
     """
-    maxima = broadcast_if_small(df.groupBy(*group_cols).agg(F.max(value_col).alias(_MAX)))
+    maxima = broadcast_if_small(df.groupBy(*group_cols).agg(F.max(value_col).alias(_MAX)), broadcast_max_rows)
     left = df.alias("rows")
     right = maxima.alias("maxima")
     joined = left.join(right, _null_safe_on(left, right, group_cols), "inner")

@@ -73,3 +73,30 @@ def test_no_python_in_sql_only_jobs(spark, data_root, name):
     plan = buf.getvalue()
     for node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_leaders_without_broadcast_use_a_shuffle_join_and_agree(spark, data_root):
+    from hoopline.operators import ranking
+
+    staged = jobs.staged_players(spark, f"{data_root}/sf0.01").select(
+        "player_id", "player_name", "season_year", "team_initials", "points"
+    )
+    keys = ["team_initials", "season_year"]
+    broadcast = ranking.top_with_ties(staged, keys, "points")
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    settings = {k: spark.conf.get(k, None) for k in names}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        shuffled = ranking.top_with_ties(staged, keys, "points", broadcast_max_rows=0)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            shuffled.explain("formatted")
+        assert "SortMergeJoin" in buf.getvalue() and "BroadcastHashJoin" not in buf.getvalue()
+        assert shuffled.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        for k, v in settings.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
