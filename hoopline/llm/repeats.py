@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
         "document",
         F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"),
         F.xxhash64(text).alias("text_key"),
+        text.alias("text"),
     )
 
 
@@ -57,11 +59,13 @@ def with_repeated_spans(
     """:func:`keyed_documents` with the lists ``starts`` and ``ends`` of the
     spans that ``compare`` found to stand earlier too (null if none).
 
+    Both joins take the same columns of the documents, so texts are shuffled
+    once as long as the caller reads ``doc_id`` and not ``document``.
+
     ``between_documents``: only matches with another document count.
     """
     docs = keyed_documents(documents)
-    text = F.coalesce(F.col("document.text"), F.lit("")).alias("text")
-    anchors = docs.select("doc_id", text).mapInArrow(find_anchors, "anchor long, doc_id long, pos int")
+    anchors = docs.select("doc_id", "text").mapInArrow(find_anchors, "anchor long, doc_id long, pos int")
     counted = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("places")
     )
@@ -70,7 +74,7 @@ def with_repeated_spans(
     contexts = (
         docs.join(seeds, "doc_id", "left")
         .where("positions is not null")
-        .select("doc_id", "text_key", text, "positions", "anchors")
+        .select("doc_id", "text_key", "text", "positions", "anchors")
         .mapInArrow(cut_contexts, _CONTEXTS)
     )
     spans = (
@@ -82,9 +86,24 @@ def with_repeated_spans(
         .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("span_key", F.struct("starts", "ends")))).alias("spans"))
     )
-    return docs.join(spans, "doc_id", "left").select(
-        "document", "doc_id", text, F.col("spans")[F.col("text_key")].alias("found")
-    ).select("document", "doc_id", "text", "found.starts", "found.ends")
+    found = docs.join(spans, "doc_id", "left").withColumn("found", F.col("spans")[F.col("text_key")])
+    return found.select("document", F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id"), "text", "found.starts", "found.ends")
+
+
+def context_rows(anchors, doc_ids, text_keys, starts, ends, contexts: list[bytes] | None) -> pa.RecordBatch:
+    """Contexts to compare, or (without ``contexts``) spans already settled."""
+    numbers = [pa.array(x).cast(t.type) for x, t in zip((anchors, doc_ids, text_keys, starts, ends), CONTEXTS)]
+    return pa.RecordBatch.from_arrays([*numbers, pa.nulls(len(starts), pa.binary()) if contexts is None else pa.array(contexts, pa.binary())], schema=CONTEXTS)
+
+
+def joined_spans(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of each group that overlap or touch, joined; they come sorted by
+    group and start, and those of a group have about the same length."""
+    if not len(group):
+        return group, start, end
+    opens = np.append(True, (group[1:] != group[:-1]) | (start[1:] > end[:-1]))
+    closes = np.append(opens[1:], True)
+    return group[opens], start[opens], end[closes]
 
 
 class Remembered:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.repeats import CONTEXTS, SPANS, Remembered, with_repeated_spans
+from hoopline.llm.repeats import SPANS, Remembered, context_rows, joined_spans, with_repeated_spans
 
 _GRAM = 24
 _PIECE = 1 << 16
@@ -31,8 +32,8 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller ``doc_id``, or further left in
     the same one. Strings are compared on the input texts, overlaps count, and
-    the first copy stays whole. Returns ``document`` (the input row), ``kept``
-    (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal
+    the first copy stays whole. Returns ``document`` (the input row), its
+    ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal
     removed runs). A null or empty text gives empty bytes and zeros; rows that
     share a ``doc_id`` are not earlier than one another.
     """
@@ -42,13 +43,13 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
         documents, _anchor_finder(length), _context_cutter(length), _comparer(length), between_documents=False
     )
     cut = F.pandas_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return found.select("document", cut("text", "starts", "ends").alias("cut")).select("document", "cut.*")
+    return found.select("document", "doc_id", cut("text", "starts", "ends").alias("cut")).select("document", "doc_id", "cut.*")
 
 
 def repeated_bytes_report(documents: DataFrame, length: int = 100) -> DataFrame:
     """Per document what :func:`remove_repeated_bytes` removes and a SHA-256 of what it keeps."""
     return remove_repeated_bytes(documents, length).select(
-        "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
@@ -93,30 +94,27 @@ def _context_cutter(length: int):
             rows, positions = arrays.flatten(batch.column("positions"))
             positions = positions.to_numpy(zero_copy_only=False).astype(np.int64)
             anchors = batch.column("anchors").flatten().to_numpy(zero_copy_only=False)
-            ids, keys = (batch.column(c).to_numpy(zero_copy_only=False)[rows] for c in ("doc_id", "text_key"))
-            ends = np.minimum(positions + length, offsets[rows + 1] - offsets[rows])
-            inside = positions < ends
+            order = np.lexsort((positions, rows))
+            order = order[positions[order] < np.diff(offsets)[rows[order]]]
+            rows, positions, anchors = rows[order], positions[order], anchors[order]
+            ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
+            starts, ends = positions - before, np.minimum(positions + length, np.diff(offsets)[rows])
+            settled = np.zeros(len(rows), bool)
             for k in range(0, len(rows), 20_000):
-                part = np.flatnonzero(inside[k : k + 20_000]) + k
-                start = positions[part] - before
-                blocks = views[(offsets[rows[part]] + positions[part])].tobytes()
-                settled, contexts = np.zeros(len(part), bool), []
-                for i, (doc, s, e) in enumerate(zip(ids[part].tolist(), start.tolist(), ends[part].tolist())):
+                part = slice(k, k + 20_000)
+                blocks = views[offsets[rows[part]] + positions[part]].tobytes()
+                contexts = []
+                for i, (doc, s, e) in enumerate(zip(ids[rows[part]].tolist(), starts[part].tolist(), ends[part].tolist())):
                     context = blocks[i * size + max(0, -s) : i * size + e - s]
                     digest = hashlib.blake2b(context, digest_size=16, salt=max(0, -s).to_bytes(4, "little")).digest()
-                    settled[i] = seen.earlier(digest, (doc, s), other_document=False)
-                    contexts.append(None if settled[i] else context)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.where(settled, ids[part] * 31 + start, anchors[part])),
-                        pa.array(ids[part]),
-                        pa.array(keys[part]),
-                        pa.array(np.where(settled, np.maximum(start, 0), start).astype(np.int32)),
-                        pa.array(ends[part].astype(np.int32)),
-                        pa.array(contexts, pa.binary()),
-                    ],
-                    schema=CONTEXTS,
+                    settled[k + i] = seen.earlier(digest, (doc, s), other_document=False)
+                    contexts.append(context)
+                open_ = ~settled[part]
+                yield context_rows(
+                    anchors[part][open_], ids[rows[part]][open_], keys[rows[part]][open_], starts[part][open_], ends[part][open_], list(compress(contexts, open_))
                 )
+            row, start, end = joined_spans(rows[settled], np.maximum(starts[settled], 0), ends[settled])
+            yield context_rows(arrays.mix(ids[row].view(np.uint64)).view(np.int64), ids[row], keys[row], start, end, None)
 
     return cut
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.repeats import CONTEXTS, SPANS, Remembered, with_repeated_spans
+from hoopline.llm.repeats import SPANS, Remembered, context_rows, joined_spans, with_repeated_spans
 from hoopline.llm.suffix_dedup import merged_spans
 
 #: Windows compared at once in a task.
@@ -32,7 +32,7 @@ def remove_repeated_windows(documents: DataFrame, words: int = 50) -> DataFrame:
 
     Words are runs of characters other than ASCII white space, compared as
     they are. Windows are judged on the input texts; repeats within one
-    document stay. Returns ``document`` (the input row), ``kept`` (the
+    document stay. Returns ``document`` (the input row), its ``doc_id``, ``kept`` (the
     remaining words joined by one space), ``n_words`` and ``n_removed``. A
     null or empty text has no words; rows that share a ``doc_id`` are not
     earlier than one another.
@@ -41,13 +41,13 @@ def remove_repeated_windows(documents: DataFrame, words: int = 50) -> DataFrame:
         raise ValueError("words must be at least 2")
     found = with_repeated_spans(documents, _anchor_finder(words), _context_cutter(words), _compare, between_documents=True)
     cut = F.pandas_udf(_cut, "kept string, n_words long, n_removed long")
-    return found.select("document", cut("text", "starts", "ends").alias("cut")).select("document", "cut.*")
+    return found.select("document", "doc_id", cut("text", "starts", "ends").alias("cut")).select("document", "doc_id", "cut.*")
 
 
 def repeated_windows_report(documents: DataFrame, words: int = 50) -> DataFrame:
     """Per document what :func:`remove_repeated_windows` removes and a SHA-256 of what it keeps."""
     return remove_repeated_windows(documents, words).select(
-        "document.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
@@ -101,31 +101,27 @@ def _context_cutter(words: int):
                 rows, positions = arrays.flatten(batch.column("positions"))
                 positions = positions.to_numpy(zero_copy_only=False).astype(np.int64)
                 anchors = batch.column("anchors").flatten().to_numpy(zero_copy_only=False)
-                ids, keys = (batch.column(c).to_numpy(zero_copy_only=False)[rows] for c in ("doc_id", "text_key"))
                 first = np.maximum(positions - around, 0)
-                last = np.minimum(positions, offsets[rows + 1] - offsets[rows] - words)
-                blocks, base = windows.tobytes(), offsets[rows]
-                out = [[], [], [], [], [], []]
-                for anchor, doc, key, s, e, o in zip(*(x.tolist() for x in (anchors, ids, keys, first, last, base))):
-                    if e < s:
-                        continue
+                last = np.minimum(positions, np.diff(offsets)[rows] - words)
+                order = np.lexsort((positions, rows))
+                order = order[first[order] <= last[order]]
+                rows, first, last, anchors = rows[order], first[order], last[order], anchors[order]
+                ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
+                blocks = windows.tobytes()
+                settled, contexts = np.zeros(len(rows), bool), []
+                for i, (doc, s, e, o) in enumerate(zip(ids[rows].tolist(), first.tolist(), last.tolist(), offsets[rows].tolist())):
                     context = blocks[8 * (o + s) : 8 * (o + e + 1)]
-                    settled = seen.earlier(context, (doc, s), other_document=True)
-                    row = (doc * 31 + s if settled else anchor, doc, key, s, e + words, None if settled else context)
-                    for column, value in zip(out, row):
-                        column.append(value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_wrapped(x) for x in out[0]], pa.int64()), *(pa.array(x, t.type) for x, t in zip(out[1:], list(CONTEXTS)[1:]))],
-                    schema=CONTEXTS,
-                )
+                    settled[i] = seen.earlier(context, (doc, s), other_document=True)
+                    if not settled[i]:
+                        contexts.append(context)
+                row = rows[~settled]
+                yield context_rows(anchors[~settled], ids[row], keys[row], first[~settled], last[~settled] + words, contexts)
+                row, start, end = joined_spans(rows[settled], first[settled], last[settled] + words)
+                yield context_rows(arrays.mix(ids[row].view(np.uint64)).view(np.int64), ids[row], keys[row], start, end, None)
 
     return cut
 
 
-def _wrapped(value: int) -> int:
-    return (value + 2**63) % 2**64 - 2**63
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in arrays.whole_groups(batches, "anchor", 50_000):
         waiting = table["context"].is_valid().to_numpy()
