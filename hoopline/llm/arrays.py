@@ -129,33 +129,34 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_val
     return mix(out)
 
 
-def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     block, size = values, 1
     while size * 2 <= width:
-        block = pick(block[:-size], block[size:])
+        block = np.minimum(block[:-size], block[size:])
         size *= 2
-    return pick(block[: len(values) - width + 1], block[width - size :]) if width > size else block
+    return np.minimum(block[: len(values) - width + 1], block[width - size :]) if width > size else block
 
 
-def window_anchors(grams: np.ndarray, starts_window: np.ndarray, width: int) -> np.ndarray:
-    """Which grams are the smallest of some window of ``width`` grams.
+def window_runs(grams: np.ndarray, allowed: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows of ``width`` grams around the same smallest gram.
 
-    ``starts_window`` tells at which grams a window may start. Equal windows
-    pick the same grams wherever they stand, so two texts that share a window
-    share an anchor; about two grams in ``width`` are picked.
+    ``allowed`` tells at which grams a window may start. Returns where the
+    first window of each run starts, where the run stops, and the smallest
+    gram. Equal windows have equal smallest grams wherever they stand. A run
+    has ``width`` windows at most, in ordinary text about half as many.
     """
     if len(grams) < width:
-        return np.zeros(len(grams), bool)
-    lowest = _sliding(grams, width, np.minimum)
-    lowest = np.where(starts_window[: len(lowest)], lowest, np.uint64(0))
-    pad = np.zeros(width - 1, np.uint64)
-    return (_sliding(np.concatenate([pad, lowest, pad]), width, np.maximum) == grams) & (grams > 0)
-
-
-def flatten(column: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Row number of every list element, and the elements."""
-    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(column)), sizes), column.flatten()
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    lowest = _sliding_minimum(grams, width)
+    allowed = allowed[: len(lowest)]
+    # A run also ends where its gram drops out, though the same gram may follow:
+    # two equal windows of periodic text are in different runs.
+    left = grams[: len(lowest) - 1] == lowest[:-1]
+    breaks = np.append(True, left | (lowest[1:] != lowest[:-1]) | (allowed[1:] != allowed[:-1]))
+    starts = np.flatnonzero(breaks)
+    stops = np.append(starts[1:], len(lowest))
+    starts, stops = starts[allowed[starts]], stops[allowed[starts]]
+    return starts, stops, lowest[starts]
 
 
 def binary_values(column: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:

@@ -3,13 +3,15 @@
 Both exact passage removers share this flow, which never gathers a document
 group or the corpus in one place:
 
-1. Every window of the wanted length holds an *anchor*, the short gram with
-   the smallest hash in it (:func:`hoopline.llm.arrays.window_anchors`). Equal
-   windows hold equal anchors, so only anchors that occur again can lie in a
-   repeated window. They are counted with partial sums.
-2. Around each repeated anchor the text is cut out as a *context*. Contexts
-   that an earlier place in the same task already showed are settled there,
-   so a group of copies sends one context a task through the shuffle.
+1. Every window of the wanted length has an *anchor*, the short gram with the
+   smallest hash in it. Equal windows have equal anchors, so only windows
+   whose anchor occurs again can be repeated. Neighbouring windows mostly
+   share their anchor, so one row stands for a whole run of them
+   (:func:`hoopline.llm.arrays.window_runs`); anchors are counted with partial
+   sums.
+2. Each run of windows with a repeated anchor is cut out as a *context*.
+   Contexts that an earlier place in the same task already showed are settled
+   there, so a group of copies sends one context a task through the shuffle.
 3. The other contexts meet the contexts of the same anchor and are compared
    exactly as the calling operator does it.
 4. The spans found are gathered by document and cut out of its text.
@@ -24,6 +26,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +37,11 @@ NULL_ID = -(2**63)
 REMEMBERED = 200_000
 
 CONTEXTS = pa.schema(
-    [("anchor", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.binary())]
+    [("anchor", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("context", pa.binary())]
 )
-SPANS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-_CONTEXTS = "anchor long, doc_id long, text_key long, start int, end int, context binary"
-_SPANS = "doc_id long, text_key long, start int, end int"
+SPANS = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
+_CONTEXTS = "anchor long, doc_id long, text_key int, start int, end int, context binary"
+_SPANS = "doc_id long, text_key int, start int, end int"
 
 
 def keyed_documents(documents: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
     return documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document")).select(
         "document",
         F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"),
-        F.xxhash64(text).alias("text_key"),
+        F.hash(text).alias("text_key"),
         text.alias("text"),
     )
 
@@ -65,16 +68,16 @@ def with_repeated_spans(
     ``between_documents``: only matches with another document count.
     """
     docs = keyed_documents(documents)
-    anchors = docs.select("doc_id", "text").mapInArrow(find_anchors, "anchor long, doc_id long, pos int")
+    anchors = docs.select("doc_id", "text").mapInArrow(find_anchors, "anchor long, doc_id long, start int, windows int")
     counted = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("places")
     )
     repeated = counted.where("first < last" if between_documents else "places > 1").select("anchor")
-    seeds = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("pos").alias("positions"), F.collect_list("anchor").alias("anchors"))
+    seeds = anchors.join(repeated, "anchor").groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("anchor", "start", "windows")])
     contexts = (
         docs.join(seeds, "doc_id", "left")
-        .where("positions is not null")
-        .select("doc_id", "text_key", "text", "positions", "anchors")
+        .where("anchor is not null")
+        .select("doc_id", "text_key", "text", "anchor", "start", "windows")
         .mapInArrow(cut_contexts, _CONTEXTS)
     )
     spans = (
@@ -96,6 +99,11 @@ def context_rows(anchors, doc_ids, text_keys, starts, ends, contexts: list[bytes
     return pa.RecordBatch.from_arrays([*numbers, pa.nulls(len(starts), pa.binary()) if contexts is None else pa.array(contexts, pa.binary())], schema=CONTEXTS)
 
 
+def span_rows(doc_ids, text_keys, starts, ends) -> pa.RecordBatch:
+    """Spans to remove from documents."""
+    return pa.RecordBatch.from_arrays([pa.array(x).cast(t.type) for x, t in zip((doc_ids, text_keys, starts, ends), SPANS)], schema=SPANS)
+
+
 def joined_spans(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans of each group that overlap or touch, joined; they come sorted by
     group and start, and those of a group have about the same length."""
@@ -106,6 +114,26 @@ def joined_spans(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
     return group[opens], start[opens], end[closes]
 
 
+def anchor_rows(anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+    """Runs of windows: their anchor, document, first start and number."""
+    columns = [anchors.view(np.int64), doc_ids, starts.astype(np.int32), windows.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "doc_id", "start", "windows"])
+
+
+def listed_runs(batch: pa.RecordBatch, windows_of_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, anchor, start and stop of each run listed in ``batch``, in order.
+
+    ``windows_of_rows`` is the number of windows in each text; runs that do
+    not lie in it belong to another text of the same id and are left out.
+    """
+    sizes = pc.fill_null(pc.list_value_length(batch.column("anchor")), 0).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(batch.num_rows), sizes)
+    anchor, start, count = (batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("anchor", "start", "windows"))
+    order = np.lexsort((start, rows))
+    order = order[start[order] + count[order] <= windows_of_rows[rows[order]]]
+    return rows[order], anchor[order], start[order], (start + count)[order]
+
+
 class Remembered:
     """Contexts seen in this task, with the earliest place of each."""
 

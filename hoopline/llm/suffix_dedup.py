@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -19,9 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.repeats import SPANS, Remembered, context_rows, joined_spans, with_repeated_spans
-
-_GRAM = 24
+from hoopline.llm.repeats import (
+    Remembered,
+    anchor_rows,
+    context_rows,
+    joined_spans,
+    listed_runs,
+    span_rows,
+    with_repeated_spans,
+)
+
+_GRAM = 20
 _PIECE = 1 << 16
 #: Suffixes sorted at once: a position and two ranks fit in 64 bits.
 _BITS = 20
@@ -66,89 +73,72 @@ def _anchor_finder(length: int):
             data, offsets = arrays.text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for at in range(0, len(data), _PIECE):
-                low = max(0, at - width + 1)
-                grams = arrays.gram_hashes(arrays.BYTE_VALUES[data[low : at + _PIECE + length]], _GRAM)
-                starts = np.arange(low, low + len(grams))
-                doc = np.searchsorted(offsets, starts, side="right") - 1
-                picked = arrays.window_anchors(grams, starts + length <= offsets[np.minimum(doc + 1, len(offsets) - 1)], width)
-                picked &= (starts >= at) & (starts < at + _PIECE)
-                doc = doc[picked]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[picked].view(np.int64)), pa.array(ids[doc]), pa.array((starts[picked] - offsets[doc]).astype(np.int32))],
-                    names=["anchor", "doc_id", "pos"],
-                )
+                grams = arrays.gram_hashes(arrays.BYTE_VALUES[data[at : at + _PIECE + length - 1]], _GRAM)
+                places = np.arange(at, at + len(grams))
+                doc = np.searchsorted(offsets, places, side="right") - 1
+                starts, stops, anchors = arrays.window_runs(grams, places + length <= offsets[doc + 1], width)
+                doc = doc[starts]
+                yield anchor_rows(anchors, ids[doc], starts + at - offsets[doc], stops - starts)
 
     return find
 
 
 def _context_cutter(length: int):
-    """Cuts ``length - _GRAM`` bytes before each anchor and ``length`` from it on."""
-    before, size = length - _GRAM, 2 * length - _GRAM
+    """A context is the text that its run of windows covers."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Remembered()
         for batch in batches:
             data, offsets = arrays.text_bytes(batch.column("text"))
-            padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
-            views = np.lib.stride_tricks.sliding_window_view(padded, size)
-            rows, positions = arrays.flatten(batch.column("positions"))
-            positions = positions.to_numpy(zero_copy_only=False).astype(np.int64)
-            anchors = batch.column("anchors").flatten().to_numpy(zero_copy_only=False)
-            order = np.lexsort((positions, rows))
-            order = order[positions[order] < np.diff(offsets)[rows[order]]]
-            rows, positions, anchors = rows[order], positions[order], anchors[order]
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
-            starts, ends = positions - before, np.minimum(positions + length, np.diff(offsets)[rows])
-            settled = np.zeros(len(rows), bool)
-            for k in range(0, len(rows), 20_000):
-                part = slice(k, k + 20_000)
-                blocks = views[offsets[rows[part]] + positions[part]].tobytes()
-                contexts = []
-                for i, (doc, s, e) in enumerate(zip(ids[rows[part]].tolist(), starts[part].tolist(), ends[part].tolist())):
-                    context = blocks[i * size + max(0, -s) : i * size + e - s]
-                    digest = hashlib.blake2b(context, digest_size=16, salt=max(0, -s).to_bytes(4, "little")).digest()
-                    settled[k + i] = seen.earlier(digest, (doc, s), other_document=False)
+            row, anchor, start, stop = listed_runs(batch, np.diff(offsets) - length + 1)
+            end, base, text = stop + length - 1, offsets[row], data.tobytes()
+            settled, contexts = np.zeros(len(row), bool), []
+            for i, (doc, s, e, o) in enumerate(zip(ids[row].tolist(), start.tolist(), end.tolist(), base.tolist())):
+                context = text[o + s : o + e]
+                settled[i] = seen.earlier(hashlib.blake2b(context, digest_size=16).digest(), (doc, s), other_document=False)
+                if not settled[i]:
                     contexts.append(context)
-                open_ = ~settled[part]
-                yield context_rows(
-                    anchors[part][open_], ids[rows[part]][open_], keys[rows[part]][open_], starts[part][open_], ends[part][open_], list(compress(contexts, open_))
-                )
-            row, start, end = joined_spans(rows[settled], np.maximum(starts[settled], 0), ends[settled])
+            open_ = ~settled
+            yield context_rows(anchor[open_], ids[row[open_]], keys[row[open_]], start[open_], end[open_], contexts)
+            row, start, end = joined_spans(row[settled], start[settled], end[settled])
             yield context_rows(arrays.mix(ids[row].view(np.uint64)).view(np.int64), ids[row], keys[row], start, end, None)
 
     return cut
 
 
-def previous_factors(text: np.ndarray, suffixes: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
-    """For each of ``suffixes`` (starts in ``text``) whether its longest
-    previous factor reaches ``depth`` bytes.
+def previous_factors(text: np.ndarray, room: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """Which suffixes of ``text`` have a longest previous factor of ``depth``
+    bytes or more.
 
-    Suffixes are ranked by their first ``depth`` bytes: ranks of the first
-    five bytes are doubled until they span the depth. In suffix order, with
-    equal ranks ordered by ``places``, the previous smaller place of a suffix
-    that repeats is the first one of its run; no next smaller place shares as
-    many bytes, so comparing with the run's first place is enough.
+    ``room`` tells how many bytes each suffix has, and ``places`` orders them.
+    Suffixes are sorted by their first five bytes, and the sorted ranks are
+    doubled until they span the depth. In that suffix array, with equal ranks
+    ordered by place, the previous smaller place of a suffix that repeats lies
+    in its own run of equal ranks, and no next smaller place shares as many
+    bytes; so a suffix has an earlier match unless it is the first of its run.
     """
     words = np.zeros(len(text) + 8, np.uint64)
     words[: len(text)] = text
-    count, span = len(text), 5
-    rank = words[:count].copy()
+    span, rank = 5, words[: len(text)].copy()
     for i in range(1, span):
-        rank = (rank << np.uint64(8)) | words[i : i + count]
-    index, mask, bits = np.arange(count, dtype=np.uint64), np.uint64((1 << _BITS) - 1), np.uint64(_BITS)
+        rank = (rank << np.uint64(8)) | words[i : i + len(text)]
+    mask, bits = np.uint64((1 << _BITS) - 1), np.uint64(_BITS)
+    index = np.flatnonzero(room >= span)
     while True:
-        order = np.sort((rank << bits) | index)
-        new = np.zeros(count, np.uint64)
+        order = np.sort((rank[index] << bits) | index.astype(np.uint64))
+        new = np.zeros(len(order), np.uint64)
         new[1:] = np.cumsum((order[1:] >> bits) != (order[:-1] >> bits))
-        rank = np.zeros(count, np.uint64)
         rank[(order & mask).astype(np.int64)] = new
         if span == depth:
             break
         step = min(span, depth - span)
-        later = np.zeros(count, np.uint64)
-        later[: max(0, count - step)] = rank[step:]
-        rank, span = (rank << bits) | later, span + step
-    return _after_first(rank[suffixes].astype(np.int64), places)
+        span += step
+        index = np.flatnonzero(room >= span)
+        rank[index] = (rank[index] << bits) | rank[index + step]
+    out = np.zeros(len(text), bool)
+    out[index] = _after_first(rank[index].astype(np.int64), places[index])
+    return out
 
 
 def _after_first(rank: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -158,70 +148,47 @@ def _after_first(rank: np.ndarray, places: np.ndarray) -> np.ndarray:
     return places > first[rank]
 
 
-def _comparer(length: int):
-    before, size = length - _GRAM, 2 * length - _GRAM
-    rows = (1 << _BITS) // size
-
-    def repeated(contexts: np.ndarray, start: np.ndarray, end: np.ndarray, docs: np.ndarray) -> np.ndarray:
-        """For each context, which of its windows stand earlier too."""
-        offsets = np.arange(before + 1)
-        whole = (start[:, None] + offsets >= 0) & (start[:, None] + offsets + length <= end[:, None])
-        _, doc = np.unique(docs, return_inverse=True)
-        places = (doc[:, None].astype(np.int64) << 32) + start[:, None] + offsets
-        out = np.zeros(whole.shape, bool)
-        if len(contexts) <= rows:
-            out[whole] = previous_factors(
-                contexts.ravel(), np.flatnonzero(np.pad(whole, ((0, 0), (0, size - before - 1)))), places[whole], length
-            )
-            return out
-        # One anchor with very many different contexts: equal windows hold it
-        # at the same offset, so suffixes are sorted one offset at a time.
-        for k in offsets:
-            here = np.flatnonzero(whole[:, k])
-            strings = np.ascontiguousarray(contexts[here, k : k + length]).view(f"V{length}").ravel()
-            order = np.argsort(strings, kind="stable")
-            new = np.zeros(len(here), np.int64)
-            new[1:] = np.cumsum(strings[order][1:] != strings[order][:-1])
-            rank = np.empty(len(here), np.int64)
-            rank[order] = new
-            out[here, k] = _after_first(rank, places[here, k])
-        return out
+def _previous_factors_of_many(text: np.ndarray, room: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """:func:`previous_factors` for text too large to rank at once: suffixes
+    are sorted class by class, equal ones being in the same class."""
+    out, classes = np.zeros(len(text), bool), -(-len(text) // (1 << _BITS))
+    views = np.lib.stride_tricks.sliding_window_view(text, depth)
+    first = np.lib.stride_tricks.sliding_window_view(text, 8)[: len(views)] @ np.array([1, 3, 7, 31, 127, 8191, 131, 523])
+    for k in range(classes):
+        index = np.flatnonzero((room[: len(views)] >= depth) & (first % classes == k))
+        strings = np.ascontiguousarray(views[index]).view(f"V{depth}").ravel()
+        order = np.argsort(strings, kind="stable")
+        new, rank = np.zeros(len(index), np.int64), np.empty(len(index), np.int64)
+        new[1:] = np.cumsum(strings[order][1:] != strings[order][:-1])
+        rank[order] = new
+        out[index] = _after_first(rank, places[index])
+    return out
 
+
+def _comparer(length: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in arrays.whole_groups(batches, "anchor", rows // 2):
+        for table in arrays.whole_groups(batches, "anchor", 5000):
             waiting = table["context"].is_valid().to_numpy()
-            docs, keys, start, end = (table[c].to_numpy() for c in ("doc_id", "text_key", "start", "end"))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[~waiting]) for x in (docs, keys, start, end)], schema=SPANS
-            )
-            at = np.flatnonzero(waiting)
-            bounds = [0]
-            anchors = table["anchor"].to_numpy()[at]
-            last = np.append(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, len(at)) if len(at) else []
-            for a, b in zip([0, *last], last):  # whole groups, as many as are sorted at once
-                if b - bounds[-1] > rows and a > bounds[-1]:
-                    bounds.append(a)
-            bounds.append(len(at))
-            for a, b in zip(bounds, bounds[1:]):
-                part = at[a:b]
-                if not len(part):
-                    continue
-                contexts = np.zeros((len(part), size), np.uint8)
-                texts = table["context"].take(pa.array(part)).to_pylist()
-                for i, (text, s) in enumerate(zip(texts, start[part].tolist())):
-                    contexts[i, max(0, -s) : max(0, -s) + len(text)] = np.frombuffer(text, np.uint8)
-                found = np.pad(repeated(contexts, start[part].astype(np.int64), end[part], docs[part]), ((0, 0), (1, 1)))
-                row, first = np.nonzero(found[:, 1:] & ~found[:, :-1])
-                _, stop = np.nonzero(found[:, :-1] & ~found[:, 1:])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(docs[part][row]),
-                        pa.array(keys[part][row]),
-                        pa.array((start[part][row] + first).astype(np.int32)),
-                        pa.array((start[part][row] + stop - 1 + length).astype(np.int32)),
-                    ],
-                    schema=SPANS,
-                )
+            docs, keys, start, end, anchor = (table[c].to_numpy() for c in ("doc_id", "text_key", "start", "end", "anchor"))
+            yield span_rows(docs[~waiting], keys[~waiting], start[~waiting], end[~waiting])
+            docs, keys, start, end, anchor = (x[waiting] for x in (docs, keys, start, end, anchor))
+            text, offsets = arrays.binary_values(table["context"].filter(pa.array(waiting)), np.uint8)
+            groups = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(docs)) if len(docs) else [0]
+            low = 0
+            while low < len(docs):  # whole groups, as many as can be ranked at once
+                high = groups[max(np.searchsorted(offsets[groups], offsets[low] + (1 << _BITS), side="right") - 1, np.searchsorted(groups, low) + 1)]
+                part, sizes = slice(low, high), np.diff(offsets[low : high + 1])
+                inside = np.arange(sizes.sum()) - np.repeat(offsets[low:high] - offsets[low], sizes)
+                _, rank = np.unique(docs[part], return_inverse=True)
+                places = np.repeat((rank.astype(np.int64) << 32) + start[part], sizes) + inside
+                room = np.repeat(sizes, sizes) - inside
+                search = previous_factors if len(inside) <= 1 << _BITS else _previous_factors_of_many
+                found = np.pad(search(text[offsets[low] : offsets[high]], room, places, length), 1)
+                first, stop = np.flatnonzero(found[1:] & ~found[:-1]), np.flatnonzero(found[:-1] & ~found[1:])
+                row = np.searchsorted(offsets, first + offsets[low], side="right") - 1
+                at = start[row] + first + offsets[low] - offsets[row]
+                yield span_rows(docs[row], keys[row], at, at + stop - first + length - 1)
+                low = high
 
     return compare
 

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.llm.repeats import SPANS, Remembered, context_rows, joined_spans, with_repeated_spans
+from hoopline.llm.repeats import (
+    Remembered,
+    anchor_rows,
+    context_rows,
+    joined_spans,
+    listed_runs,
+    span_rows,
+    with_repeated_spans,
+)
 from hoopline.llm.suffix_dedup import merged_spans
 
 #: Windows compared at once in a task.
@@ -72,24 +80,16 @@ def _anchor_finder(words: int):
                 grams = arrays.gram_hashes(arrays.span_hashes(data, starts, ends), half)
                 at = np.arange(len(grams))
                 doc = np.searchsorted(offsets, at, side="right") - 1
-                picked = arrays.window_anchors(grams, at + words <= offsets[doc + 1], words - half + 1)
-                doc = doc[picked]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(grams[picked].view(np.int64)),
-                        pa.array(batch.column("doc_id").to_numpy(zero_copy_only=False)[doc]),
-                        pa.array((at[picked] - offsets[doc]).astype(np.int32)),
-                    ],
-                    names=["anchor", "doc_id", "pos"],
-                )
+                first, stop, anchors = arrays.window_runs(grams, at + words <= offsets[doc + 1], words - half + 1)
+                doc = doc[first]
+                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+                yield anchor_rows(anchors, ids[doc], first - offsets[doc], stop - first)
 
     return find
 
 
 def _context_cutter(words: int):
-    """A context holds the hashes of the full windows around an anchor."""
-    around = words - _half(words)
-
+    """A context holds the hashes of the full windows of its run."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Remembered()
         for whole in batches:
@@ -98,25 +98,17 @@ def _context_cutter(words: int):
                 data, offsets = arrays.text_bytes(batch.column("text"))
                 starts, ends, offsets = arrays.word_spans(data, offsets)
                 windows = arrays.gram_hashes(arrays.span_hashes(data, starts, ends), words)
-                rows, positions = arrays.flatten(batch.column("positions"))
-                positions = positions.to_numpy(zero_copy_only=False).astype(np.int64)
-                anchors = batch.column("anchors").flatten().to_numpy(zero_copy_only=False)
-                first = np.maximum(positions - around, 0)
-                last = np.minimum(positions, np.diff(offsets)[rows] - words)
-                order = np.lexsort((positions, rows))
-                order = order[first[order] <= last[order]]
-                rows, first, last, anchors = rows[order], first[order], last[order], anchors[order]
+                row, anchor, start, stop = listed_runs(batch, np.diff(offsets) - words + 1)
                 ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
-                blocks = windows.tobytes()
-                settled, contexts = np.zeros(len(rows), bool), []
-                for i, (doc, s, e, o) in enumerate(zip(ids[rows].tolist(), first.tolist(), last.tolist(), offsets[rows].tolist())):
-                    context = blocks[8 * (o + s) : 8 * (o + e + 1)]
+                blocks, settled, contexts = windows.tobytes(), np.zeros(len(row), bool), []
+                for i, (doc, s, e, o) in enumerate(zip(ids[row].tolist(), start.tolist(), stop.tolist(), offsets[row].tolist())):
+                    context = blocks[8 * (o + s) : 8 * (o + e)]
                     settled[i] = seen.earlier(context, (doc, s), other_document=True)
                     if not settled[i]:
                         contexts.append(context)
-                row = rows[~settled]
-                yield context_rows(anchors[~settled], ids[row], keys[row], first[~settled], last[~settled] + words, contexts)
-                row, start, end = joined_spans(rows[settled], first[settled], last[settled] + words)
+                open_, end = ~settled, stop + words - 1
+                yield context_rows(anchor[open_], ids[row[open_]], keys[row[open_]], start[open_], end[open_], contexts)
+                row, start, end = joined_spans(row[settled], start[settled], end[settled])
                 yield context_rows(arrays.mix(ids[row].view(np.uint64)).view(np.int64), ids[row], keys[row], start, end, None)
 
     return cut
@@ -126,7 +118,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in arrays.whole_groups(batches, "anchor", 50_000):
         waiting = table["context"].is_valid().to_numpy()
         docs, keys, start, end = (table[c].to_numpy() for c in ("doc_id", "text_key", "start", "end"))
-        yield pa.RecordBatch.from_arrays([pa.array(x[~waiting]) for x in (docs, keys, start, end)], schema=SPANS)
+        yield span_rows(docs[~waiting], keys[~waiting], start[~waiting], end[~waiting])
         if not waiting.any():
             continue
         contexts = table["context"].filter(pa.array(waiting)).combine_chunks()
@@ -147,10 +139,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closes = later & ~np.append(later[1:] & (row[1:] == row[:-1]), False)
         span = row[opens]
         length = end - start - np.diff(borders) + 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(docs[span]), pa.array(keys[span]), pa.array(at[opens].astype(np.int32)), pa.array((at[closes] + length[span]).astype(np.int32))],
-            schema=SPANS,
-        )
+        yield span_rows(docs[span], keys[span], at[opens], at[closes] + length[span])
 
 
 def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
