@@ -178,4 +178,30 @@ def committed_batch_folders(spark: SparkSession, root: str, batch_id: int | None
         f"{root}/{c}"
         for c in sorted(list_children(spark, root))
         if c.startswith(prefix) and path_exists(spark, f"{root}/{c}/_SUCCESS")
-    ]
\ No newline at end of file
+    ]
+
+
+#: Hadoop's names of file systems, by what PyArrow calls them.
+_WORKER_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "viewfs": "viewfs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark resolves it to."""
+    fs, p = _jvm_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def worker_file_system(address: str):
+    """PyArrow's file system for a full address, and the path in it.
+
+    For tasks that write files under names of their own, which Spark's writers
+    cannot. Raises ``ValueError`` for an address without a known scheme, so
+    that nothing lands on a worker's own disk by mistake.
+    """
+    from pyarrow import fs
+
+    scheme, colon, rest = address.partition(":")
+    if not colon or scheme not in _WORKER_SCHEMES:
+        raise ValueError(f"not an address that workers can write to: {address}")
+    rest = "/" + rest.lstrip("/") if scheme == "file" else rest.removeprefix("//")
+    return fs.FileSystem.from_uri(f"{_WORKER_SCHEMES[scheme]}://{rest}")
