@@ -43,13 +43,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts of ``column``, and the offsets at which
     they start and end. A null text is an empty one."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = pc.fill_null(column, "")
-    return text_bytes_of(column.cast(pa.large_string()))
-
-
-def text_bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`text_bytes` of a large string or binary column without nulls."""
+        column = pc.fill_null(column, b"")
     _, offsets, data = column.buffers()
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
@@ -164,7 +160,7 @@ def binary_values(column: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
     of each value's numbers."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    data, offsets = text_bytes_of(column.cast(pa.large_binary()))
+    data, offsets = text_bytes(column)
     return np.frombuffer(data.tobytes(), dtype), offsets // np.dtype(dtype).itemsize
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
+from hoopline.llm.blocks import block_count, meetings
 from hoopline.llm.components import connected_components
 from hoopline.llm.repeats import NULL_ID
 from hoopline.operators.joins import broadcast_if_small
@@ -75,20 +76,12 @@ def _verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> Da
     A group of candidates is cut into blocks of about ``BLOCK`` texts, and
     every two blocks meet in a task.
     """
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = broadcast_if_small(
-        groups.join(blocks, "component").select(
-            F.col("node").alias("doc_id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block")
-        )
-    )
-    pairs_of_blocks = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.xxhash64("component", F.least("block", other), F.greatest("block", other)),
-    )
+    sizes = groups.groupBy("component").agg(block_count(F.count(F.lit(1)), BLOCK).alias("blocks"))
+    members = broadcast_if_small(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"))
     return (
         docs.join(members, "doc_id")
-        .mapInArrow(_shingle_sets, "doc_id long, component long, blocks int, block int, shingles binary")
-        .select("doc_id", "block", "shingles", F.explode(pairs_of_blocks).alias("meeting"))
+        .mapInArrow(_shingle_sets, "doc_id long, component long, blocks int, shingles binary")
+        .select("doc_id", "shingles", F.explode(meetings(F.col("component"), F.col("doc_id"), F.col("blocks"))).alias("meeting"))
         .repartition("meeting")
         .sortWithinPartitions("meeting", "doc_id")
         .mapInArrow(_linker(similarity), "a long, b long")
@@ -162,9 +155,9 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         keys = np.unique((rows.astype(np.uint64) << _HASH_BITS) | (hashes >> np.uint64(12)))
         borders = np.searchsorted(keys >> _HASH_BITS, np.arange(batch.num_rows + 1))
         sets = (keys >> np.uint64(20)).astype(np.uint32)
-        others = [batch.column(c) for c in ("doc_id", "component", "blocks", "block")]
+        others = [batch.column(c) for c in ("doc_id", "component", "blocks")]
         packed = pa.array([sets[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary())
-        yield pa.RecordBatch.from_arrays([*others, packed], names=["doc_id", "component", "blocks", "block", "shingles"])
+        yield pa.RecordBatch.from_arrays([*others, packed], names=["doc_id", "component", "blocks", "shingles"])
 
 
 def _linker(similarity: float):

@@ -44,15 +44,26 @@ _CONTEXTS = "anchor long, doc_id long, text_key int, start int, end int, context
 _SPANS = "doc_id long, text_key int, start int, end int"
 
 
+def _packed(texts: pa.Array) -> pa.Array:
+    return pa.array([pa.compress(x.as_buffer(), codec="zstd", asbytes=True) if x.is_valid and len(x.as_buffer()) else None for x in texts.cast(pa.binary())], pa.binary())
+
+
+def unpacked(column: pa.Array, sizes: pa.Array) -> pa.Array:
+    """The texts of a ``packed`` column as bytes; the rows of empty ones are empty."""
+    return pa.array([pa.decompress(x.as_buffer(), n, codec="zstd", asbytes=True) if x.is_valid else b"" for x, n in zip(column, sizes.to_pylist())], pa.large_binary())
+
+
 def keyed_documents(documents: DataFrame) -> DataFrame:
-    """``document`` (the row as it came), its id without nulls, its text
-    without nulls, and a hash that tells apart texts that share an id."""
+    """``document`` (the row as it came), its id without nulls, a hash that
+    tells apart texts that share an id, and the text as bytes in ``packed``
+    form of ``n_bytes``, which halves what is shuffled."""
     text = F.coalesce(F.col("document.text"), F.lit(""))
     return documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("document")).select(
         "document",
         F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"),
         F.hash(text).alias("text_key"),
-        text.alias("text"),
+        F.arrow_udf(_packed, "binary")(F.col("document.text")).alias("packed"),
+        F.coalesce(F.octet_length("document.text"), F.lit(0)).alias("n_bytes"),
     )
 
 
@@ -68,7 +79,8 @@ def with_repeated_spans(
     ``between_documents``: only matches with another document count.
     """
     docs = keyed_documents(documents)
-    anchors = docs.select("doc_id", "text").mapInArrow(find_anchors, "anchor long, doc_id long, start int, windows int")
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), "text")
+    anchors = texts.mapInArrow(find_anchors, "anchor long, doc_id long, start int, windows int")
     counted = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("places")
     )
@@ -77,7 +89,7 @@ def with_repeated_spans(
     contexts = (
         docs.join(seeds, "doc_id", "left")
         .where("anchor is not null")
-        .select("doc_id", "text_key", "text", "anchor", "start", "windows")
+        .select("doc_id", "text_key", "packed", "n_bytes", "anchor", "start", "windows")
         .mapInArrow(cut_contexts, _CONTEXTS)
     )
     spans = (
@@ -90,7 +102,7 @@ def with_repeated_spans(
         .agg(F.map_from_entries(F.collect_list(F.struct("span_key", F.struct("starts", "ends")))).alias("spans"))
     )
     found = docs.join(spans, "doc_id", "left").withColumn("found", F.col("spans")[F.col("text_key")])
-    return found.select("document", F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id"), "text", "found.starts", "found.ends")
+    return found.select("document", F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id"), "packed", "n_bytes", "found.starts", "found.ends")
 
 
 def context_rows(anchors, doc_ids, text_keys, starts, ends, contexts: list[bytes] | None) -> pa.RecordBatch:

@@ -12,7 +12,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from hoopline.llm.repeats import (
     joined_spans,
     listed_runs,
     span_rows,
+    unpacked,
     with_repeated_spans,
 )
 
@@ -49,8 +49,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     found = with_repeated_spans(
         documents, _anchor_finder(length), _context_cutter(length), _comparer(length), between_documents=False
     )
-    cut = F.pandas_udf(_cut, "kept binary, n_bytes long, n_removed long, n_spans long")
-    return found.select("document", "doc_id", cut("text", "starts", "ends").alias("cut")).select("document", "doc_id", "cut.*")
+    cut = F.arrow_udf(_cut, "kept binary, n_removed long, n_spans long")
+    found = found.withColumn("cut", cut("packed", "n_bytes", "starts", "ends"))
+    return found.select("document", "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), "cut.*")
 
 
 def repeated_bytes_report(documents: DataFrame, length: int = 100) -> DataFrame:
@@ -89,7 +90,7 @@ def _context_cutter(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Remembered()
         for batch in batches:
-            data, offsets = arrays.text_bytes(batch.column("text"))
+            data, offsets = arrays.text_bytes(unpacked(batch.column("packed"), batch.column("n_bytes")))
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
             row, anchor, start, stop = listed_runs(batch, np.diff(offsets) - length + 1)
             end, base, text = stop + length - 1, offsets[row], data.tobytes()
@@ -204,12 +205,12 @@ def merged_spans(starts, ends) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _cut(packed: pa.Array, sizes: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     rows = []
-    for text, first, last in zip(texts, starts, ends):
-        data = text.encode()
-        spans = merged_spans(first, last) if first is not None else []
+    for data, first, last in zip(unpacked(packed, sizes).to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        spans = merged_spans(first or (), last or ())
         borders = [0, *(x for span in spans for x in span), len(data)]
         kept = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
-        rows.append((kept, len(data), len(data) - len(kept), len(spans)))
-    return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+        rows.append((kept, len(data) - len(kept), len(spans)))
+    kept, removed, spans = zip(*rows) if rows else ((), (), ())
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])

@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from hoopline.llm.repeats import (
     joined_spans,
     listed_runs,
     span_rows,
+    unpacked,
     with_repeated_spans,
 )
 from hoopline.llm.suffix_dedup import merged_spans
@@ -48,8 +48,8 @@ def remove_repeated_windows(documents: DataFrame, words: int = 50) -> DataFrame:
     if words < 2:
         raise ValueError("words must be at least 2")
     found = with_repeated_spans(documents, _anchor_finder(words), _context_cutter(words), _compare, between_documents=True)
-    cut = F.pandas_udf(_cut, "kept string, n_words long, n_removed long")
-    return found.select("document", "doc_id", cut("text", "starts", "ends").alias("cut")).select("document", "doc_id", "cut.*")
+    cut = F.arrow_udf(_cut, "kept string, n_words long, n_removed long")
+    return found.select("document", "doc_id", cut("packed", "n_bytes", "starts", "ends").alias("cut")).select("document", "doc_id", "cut.*")
 
 
 def repeated_windows_report(documents: DataFrame, words: int = 50) -> DataFrame:
@@ -93,9 +93,10 @@ def _context_cutter(words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Remembered()
         for whole in batches:
-            for a, b in arrays.row_slices(whole.column("text")):
+            texts = unpacked(whole.column("packed"), whole.column("n_bytes"))
+            for a, b in arrays.row_slices(texts):
                 batch = whole.slice(a, b - a)
-                data, offsets = arrays.text_bytes(batch.column("text"))
+                data, offsets = arrays.text_bytes(texts.slice(a, b - a))
                 starts, ends, offsets = arrays.word_spans(data, offsets)
                 windows = arrays.gram_hashes(arrays.span_hashes(data, starts, ends), words)
                 row, anchor, start, stop = listed_runs(batch, np.diff(offsets) - words + 1)
@@ -142,12 +143,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield span_rows(docs[span], keys[span], at[opens], at[closes] + length[span])
 
 
-def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _cut(packed: pa.Array, sizes: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     rows = []
-    for text, first, last in zip(texts, starts, ends):
-        words = text.encode().split()  # splits at ASCII white space alone
-        spans = merged_spans(first, last) if first is not None else []
+    for data, first, last in zip(unpacked(packed, sizes).to_pylist(), starts.to_pylist(), ends.to_pylist()):
+        words = data.split()  # splits at ASCII white space alone
+        spans = merged_spans(first or (), last or ())
         borders = [0, *(x for span in spans for x in span), len(words)]
         kept = [w for a, b in zip(borders[::2], borders[1::2]) for w in words[a:b]]
         rows.append((b" ".join(kept).decode(), len(words), len(words) - len(kept)))
-    return pd.DataFrame(rows, columns=["kept", "n_words", "n_removed"])
+    kept, words, removed = zip(*rows) if rows else ((), (), ())
+    return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(words, pa.int64()), pa.array(removed, pa.int64())], ["kept", "n_words", "n_removed"])
