@@ -23,6 +23,7 @@ that share an id are separate texts, none of them earlier than the other.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.llm import arrays
+
 #: Stands for a null id while documents are compared.
 NULL_ID = -(2**63)
 
@@ -80,16 +83,16 @@ def with_repeated_spans(
     """
     docs = keyed_documents(documents)
     texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), "text")
-    anchors = texts.mapInArrow(find_anchors, "anchor long, doc_id long, start int, windows int")
+    anchors = texts.mapInArrow(find_anchors, "anchor long, doc_id long")
     counted = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("places")
     )
     repeated = counted.where("first < last" if between_documents else "places > 1").select("anchor")
-    seeds = anchors.join(repeated, "anchor").groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("anchor", "start", "windows")])
+    seeds = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
     contexts = (
         docs.join(seeds, "doc_id", "left")
-        .where("anchor is not null")
-        .select("doc_id", "text_key", "packed", "n_bytes", "anchor", "start", "windows")
+        .where("anchors is not null")
+        .select("doc_id", "text_key", "packed", "n_bytes", "anchors")
         .mapInArrow(cut_contexts, _CONTEXTS)
     )
     spans = (
@@ -126,24 +129,26 @@ def joined_spans(group: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple
     return group[opens], start[opens], end[closes]
 
 
-def anchor_rows(anchors: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
-    """Runs of windows: their anchor, document, first start and number."""
-    columns = [anchors.view(np.int64), doc_ids, starts.astype(np.int32), windows.astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "doc_id", "start", "windows"])
+class Runs(NamedTuple):
+    """Runs of windows in a batch of texts: the row of each, its anchor, where
+    its first window starts in the text, and where the run stops."""
 
+    row: np.ndarray
+    anchor: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
 
-def listed_runs(batch: pa.RecordBatch, windows_of_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, anchor, start and stop of each run listed in ``batch``, in order.
+    def anchors_of(self, doc_ids: pa.Array) -> pa.RecordBatch:
+        ids = doc_ids.to_numpy(zero_copy_only=False)[self.row]
+        return pa.RecordBatch.from_arrays([pa.array(self.anchor.view(np.int64)), pa.array(ids)], names=["anchor", "doc_id"])
 
-    ``windows_of_rows`` is the number of windows in each text; runs that do
-    not lie in it belong to another text of the same id and are left out.
-    """
-    sizes = pc.fill_null(pc.list_value_length(batch.column("anchor")), 0).to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(batch.num_rows), sizes)
-    anchor, start, count = (batch.column(c).flatten().to_numpy(zero_copy_only=False).astype(np.int64) for c in ("anchor", "start", "windows"))
-    order = np.lexsort((start, rows))
-    order = order[start[order] + count[order] <= windows_of_rows[rows[order]]]
-    return rows[order], anchor[order], start[order], (start + count)[order]
+    def with_anchors(self, anchors: pa.Array) -> Runs:
+        """The runs whose anchor is in their row's list."""
+        sizes = pc.list_value_length(anchors).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(anchors)), sizes).astype(np.uint64)
+        listed = arrays.mix(row) ^ anchors.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+        wanted = np.isin(arrays.mix(self.row.astype(np.uint64)) ^ self.anchor, listed)
+        return Runs(*(x[wanted] for x in self))
 
 
 class Remembered:

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.repeats import (
     Remembered,
-    anchor_rows,
+    Runs,
     context_rows,
     joined_spans,
-    listed_runs,
     span_rows,
     unpacked,
     with_repeated_spans,
@@ -66,20 +65,22 @@ def repeated_bytes_of_documents(spark, data_dir: str) -> DataFrame:
     return repeated_bytes_report(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def _anchor_finder(length: int):
-    width = length - _GRAM + 1
+def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
+    found = []
+    for at in range(0, len(data), _PIECE):
+        grams = arrays.gram_hashes(arrays.BYTE_VALUES[data[at : at + _PIECE + length - 1]], _GRAM)
+        places = np.arange(at, at + len(grams))
+        row = np.searchsorted(offsets, places, side="right") - 1
+        start, stop, anchor = arrays.window_runs(grams, places + length <= offsets[row + 1], length - _GRAM + 1)
+        row = row[start]
+        found.append((row, anchor, start + at - offsets[row], stop + at - offsets[row]))
+    return Runs(*map(np.concatenate, zip(*found))) if found else Runs(*(np.zeros(0, t) for t in (int, np.uint64, int, int)))
+
 
+def _anchor_finder(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = arrays.text_bytes(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for at in range(0, len(data), _PIECE):
-                grams = arrays.gram_hashes(arrays.BYTE_VALUES[data[at : at + _PIECE + length - 1]], _GRAM)
-                places = np.arange(at, at + len(grams))
-                doc = np.searchsorted(offsets, places, side="right") - 1
-                starts, stops, anchors = arrays.window_runs(grams, places + length <= offsets[doc + 1], width)
-                doc = doc[starts]
-                yield anchor_rows(anchors, ids[doc], starts + at - offsets[doc], stops - starts)
+            yield _runs(*arrays.text_bytes(batch.column("text")), length).anchors_of(batch.column("doc_id"))
 
     return find
 
@@ -92,7 +93,8 @@ def _context_cutter(length: int):
         for batch in batches:
             data, offsets = arrays.text_bytes(unpacked(batch.column("packed"), batch.column("n_bytes")))
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
-            row, anchor, start, stop = listed_runs(batch, np.diff(offsets) - length + 1)
+            row, anchor, start, stop = _runs(data, offsets, length).with_anchors(batch.column("anchors"))
+            anchor = anchor.view(np.int64)
             end, base, text = stop + length - 1, offsets[row], data.tobytes()
             settled, contexts = np.zeros(len(row), bool), []
             for i, (doc, s, e, o) in enumerate(zip(ids[row].tolist(), start.tolist(), end.tolist(), base.tolist())):

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.repeats import (
     Remembered,
-    anchor_rows,
+    Runs,
     context_rows,
     joined_spans,
-    listed_runs,
     span_rows,
     unpacked,
     with_repeated_spans,
@@ -64,42 +63,46 @@ def repeated_windows_of_documents(spark, data_dir: str) -> DataFrame:
     return repeated_windows_report(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-def _half(words: int) -> int:
-    return (words + 1) // 2
+def _runs(hashes: np.ndarray, offsets: np.ndarray, words: int) -> Runs:
+    half = (words + 1) // 2
+    grams = arrays.gram_hashes(hashes, half)
+    at = np.arange(len(grams))
+    row = np.searchsorted(offsets, at, side="right") - 1
+    start, stop, anchor = arrays.window_runs(grams, at + words <= offsets[row + 1], words - half + 1)
+    row = row[start]
+    return Runs(row, anchor, start - offsets[row], stop - offsets[row])
 
 
-def _anchor_finder(words: int):
-    half = _half(words)
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the offsets of each text's words."""
+    data, offsets = arrays.text_bytes(texts)
+    starts, ends, offsets = arrays.word_spans(data, offsets)
+    return arrays.span_hashes(data, starts, ends), offsets
+
 
+def _anchor_finder(words: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for a, b in arrays.row_slices(whole.column("text")):
                 batch = whole.slice(a, b - a)
-                data, offsets = arrays.text_bytes(batch.column("text"))
-                starts, ends, offsets = arrays.word_spans(data, offsets)
-                grams = arrays.gram_hashes(arrays.span_hashes(data, starts, ends), half)
-                at = np.arange(len(grams))
-                doc = np.searchsorted(offsets, at, side="right") - 1
-                first, stop, anchors = arrays.window_runs(grams, at + words <= offsets[doc + 1], words - half + 1)
-                doc = doc[first]
-                ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-                yield anchor_rows(anchors, ids[doc], first - offsets[doc], stop - first)
+                yield _runs(*_word_hashes(batch.column("text")), words).anchors_of(batch.column("doc_id"))
 
     return find
 
 
 def _context_cutter(words: int):
     """A context holds the hashes of the full windows of its run."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Remembered()
         for whole in batches:
             texts = unpacked(whole.column("packed"), whole.column("n_bytes"))
             for a, b in arrays.row_slices(texts):
                 batch = whole.slice(a, b - a)
-                data, offsets = arrays.text_bytes(texts.slice(a, b - a))
-                starts, ends, offsets = arrays.word_spans(data, offsets)
-                windows = arrays.gram_hashes(arrays.span_hashes(data, starts, ends), words)
-                row, anchor, start, stop = listed_runs(batch, np.diff(offsets) - words + 1)
+                hashes, offsets = _word_hashes(texts.slice(a, b - a))
+                windows = arrays.gram_hashes(hashes, words)
+                row, anchor, start, stop = _runs(hashes, offsets, words).with_anchors(batch.column("anchors"))
+                anchor = anchor.view(np.int64)
                 ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
                 blocks, settled, contexts = windows.tobytes(), np.zeros(len(row), bool), []
                 for i, (doc, s, e, o) in enumerate(zip(ids[row].tolist(), start.tolist(), stop.tolist(), offsets[row].tolist())):
