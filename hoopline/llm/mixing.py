@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.operators.joins import broadcast_if_small
+from hoopline.sources.storage import checkpointed
 
 #: Ranges that the keys of a source are summed by.
 KEY_RANGES = 1 << 12
@@ -86,14 +87,16 @@ def mix_sources(
         word_count(F.col("text")).alias("size"),
         (-F.log(uniform) / quality).alias("draw"),
     ).withColumn("range", F.floor((1 - F.exp(-F.col("draw"))) * KEY_RANGES))
-    by_range = drawn.groupBy("source", "range").agg(F.sum("size").alias("words"))
+    # Texts are read once for all sums and once for the result.
+    draws = checkpointed(drawn.select("source", "range", "draw", "size"))
+    by_range = draws.groupBy("source", "range").agg(F.sum("size").alias("words"))
     by_range = broadcast_if_small(by_range)
     plan = source_targets(by_range.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs)
     plan = broadcast_if_small(
         plan.withColumn("epochs", F.coalesce(F.least(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(max_epochs)), F.lit(0)))
         .withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("epochs") * F.col("source_size")))
     )
-    limits = plan.join(_last_draw(drawn, by_range, plan), _same("source", "limit_source"), "left")
+    limits = plan.join(_last_draw(draws, by_range, plan), _same("source", "limit_source"), "left")
     limits = broadcast_if_small(
         limits.select(F.col("source").alias("limit_source"), "source_size", "target", "epochs", F.coalesce("last_draw", F.lit(-1.0)).alias("last_draw"))
     )
@@ -107,7 +110,7 @@ def _same(left: str, right: str) -> Column:
     return F.col(left).eqNullSafe(F.col(right))
 
 
-def _last_draw(drawn: DataFrame, by_range: DataFrame, plan: DataFrame) -> DataFrame:
+def _last_draw(draws: DataFrame, by_range: DataFrame, plan: DataFrame) -> DataFrame:
     """The largest key that each source's sample takes: the sum of sizes up
     to it comes nearest to the words left after whole epochs."""
     upward = Window.partitionBy("source").orderBy("range")
@@ -121,22 +124,17 @@ def _last_draw(drawn: DataFrame, by_range: DataFrame, plan: DataFrame) -> DataFr
     within = Window.partitionBy("rest_source").orderBy("draw").rangeBetween(Window.unboundedPreceding, 0)
     missed = F.abs(F.col("before") + F.sum("size").over(within) - F.col("rest"))
     inside = (
-        drawn.select("source", "range", "draw", "size")
-        .join(crossed, _same("source", "rest_source") & (F.col("range") == F.col("rest_range")))
+        draws.join(crossed, _same("source", "rest_source") & (F.col("range") == F.col("rest_range")))
         .withColumn("missed", missed)
     )
-    # Stopping before the range's first key is possible too.
     nearest = F.min(F.struct("missed", "draw"))
-    return inside.groupBy(F.col("rest_source").alias("limit_source")).agg(
-        F.when(nearest["missed"] < F.first(F.col("rest") - F.col("before")), nearest["draw"])
-        .otherwise(F.first(F.col("rest_range")) / KEY_RANGES)
-        .alias("last_draw"),
-        F.first("rest_range").alias("rest_range"),
-        (nearest["missed"] < F.first(F.col("rest") - F.col("before"))).alias("inside"),
-    ).select(
-        "limit_source",
-        # A range's lower edge as a key: all keys of earlier ranges lie below it.
-        F.when(F.col("inside"), F.col("last_draw")).otherwise(-F.log1p(-F.col("rest_range") / KEY_RANGES) * (1 - 1e-12)).alias("last_draw"),
+    found = inside.groupBy("rest_source").agg(nearest.alias("nearest"), F.first("rest_range").alias("edge"), F.first(F.col("rest") - F.col("before")).alias("left_out"))
+    # Taking nothing of the range can come nearest too: its lower edge then
+    # stands for the last key, a little lower so that no key of it is taken.
+    edge = -F.log1p(-F.col("edge") / KEY_RANGES) * (1 - 1e-12)
+    return found.select(
+        F.col("rest_source").alias("limit_source"),
+        F.when(F.col("nearest.missed") < F.col("left_out"), F.col("nearest.draw")).otherwise(edge).alias("last_draw"),
     )
 
 

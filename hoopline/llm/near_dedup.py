@@ -177,24 +177,22 @@ def spanning_links(values: np.ndarray, offsets: np.ndarray, similarity: float) -
     """Pairs of sets whose Jaccard similarity is ``similarity`` or more, enough
     of them to connect all sets that such pairs connect.
 
-    Set ``i`` is the sorted ``values[offsets[i]:offsets[i + 1]]``. A set is
-    compared only with sets it is not connected with yet.
+    Set ``i`` is ``values[offsets[i]:offsets[i + 1]]``, without repeats.
     """
-    count = len(offsets) - 1
-    sizes = np.diff(offsets)
+    count, sizes = len(offsets) - 1, np.diff(offsets)
+    _, number = np.unique(values[offsets[0] : offsets[-1]], return_inverse=True)
+    offsets = offsets - offsets[0]
+    held = np.zeros(len(number), np.int32)  # 1 for the values of set i
     label, links = np.arange(count), []
     for i in range(count - 1):
-        one = values[offsets[i] : offsets[i + 1]]
-        low, high = np.minimum(sizes[i], sizes), np.maximum(sizes[i], sizes)
-        others = np.flatnonzero((label != label[i]) & (np.arange(count) > i) & (low >= similarity * high) & (low > 0))
-        if not len(others):
+        if not sizes[i] or (label[i + 1 :] == label[i]).all():
             continue
-        length = sizes[others]
-        ends = np.cumsum(length)
-        at = np.arange(ends[-1]) + np.repeat(offsets[others] - (ends - length), length)
-        there = values[at]
-        common = np.add.reduceat(one[np.minimum(np.searchsorted(one, there), len(one) - 1)] == there, ends - length)
-        for j in others[common >= similarity * (sizes[i] + length - common)]:
+        own = number[offsets[i] : offsets[i + 1]]
+        held[own] = 1
+        sums = np.append(0, np.cumsum(held[number[offsets[i + 1] :]]))
+        held[own] = 0
+        common = np.diff(sums[offsets[i + 1 :] - offsets[i + 1]])
+        for j in np.flatnonzero((common > 0) & (common >= similarity * (sizes[i] + sizes[i + 1 :] - common))) + i + 1:
             if label[j] != label[i]:
                 label[label == label[j]] = label[i]
                 links.append((i, int(j)))

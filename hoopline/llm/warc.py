@@ -204,5 +204,5 @@ def archived_pages(spark, data_dir: str) -> DataFrame:
     """Archive every row of ``pages`` in a new folder, and list what the
     archives hold."""
     root = new_workspace(spark, "warc")
-    write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), root, shard_bytes=128 << 20)
+    write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), root, shard_bytes=64 << 20)
     return read_warc(spark, root, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
