@@ -80,7 +80,7 @@ def points_revisions(raw: DataFrame) -> DataFrame:
 
 def orphaned_target_keys(current: DataFrame, staged: DataFrame) -> DataFrame:
     """Current rows whose key no staged row produces any more."""
-    return current.join(staged.select("player_id"), "player_id", "left_anti").select(
+    return current.join(staged.select("player_id").distinct(), "player_id", "left_anti").select(
         "player_id", "player_name", "season_year", "team_initials", "_transform_timestamp"
     )
 

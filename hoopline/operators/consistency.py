@@ -27,7 +27,10 @@ def _normal(c: Column, name: str) -> Column:
 
 
 def _hashes(row: Column) -> tuple[Column, Column]:
-    text = F.to_json(row)
+    return _text_hashes(F.to_json(row))
+
+
+def _text_hashes(text: Column) -> tuple[Column, Column]:
     return F.xxhash64(text), F.xxhash64(F.lit("fingerprint-2"), text)
 
 
@@ -90,12 +93,14 @@ def file_fingerprints(checked: DataFrame) -> DataFrame:
     def typed_row(r: Column) -> Column:
         return F.struct(*[_normal(typed_field(F.get(r, i), t).cast(t), n) for i, (n, _, t, _) in enumerate(stats)])
 
-    rows = F.array_distinct(F.transform("_records", typed_row))
+    # Repeats are found among texts, which Spark hashes; structs it would
+    # compare pair by pair.
+    rows = F.array_distinct(F.transform("_records", lambda r: F.to_json(typed_row(r))))
     first = F.get(F.col("_records"), 0)
     team_at, year_at = 31, 30
 
     def xor_of(hash_index: int) -> Column:
-        hashed = F.transform(rows, lambda x: _hashes(x)[hash_index])
+        hashed = F.transform(rows, lambda x: _text_hashes(x)[hash_index])
         return F.aggregate(hashed, F.lit(0).cast("long"), lambda acc, h: acc.bitwiseXOR(h))
 
     n = F.size("_records")

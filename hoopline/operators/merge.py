@@ -58,7 +58,7 @@ def newer_than_target(
 def version_summary(
     rows: DataFrame, key: str = KEY, version: str = VERSION, ignore: tuple[str, ...] = (STAMP,)
 ) -> DataFrame:
-    """Per key: newest version's largest and smallest row, and latest stamp.
+    """Per key: newest version's largest and smallest row, and that row's latest stamp.
 
     Columns: ``key``, ``_hi``, ``_lo`` (structs ``(v, r)`` with ``v`` the
     version in microseconds, negated in ``_lo``) and ``_stamp``.
@@ -66,14 +66,17 @@ def version_summary(
     compare = [c for c in rows.columns if c != key and c not in ignore]
     v = F.unix_micros(F.col(version))
     r = F.struct(*[F.col(c) for c in compare])
+    stamp_cols = [c for c in ignore if c in rows.columns]
+    # The stamp stands behind version and row, so an older row that comes
+    # later does not change it.
     aggs = [
-        F.max(F.struct(v.alias("v"), r.alias("r"))).alias("_hi"),
+        F.max(F.struct(v.alias("v"), r.alias("r"), *[F.col(c).alias("s") for c in stamp_cols[:1]])).alias("_hi"),
         F.min(F.struct((-v).alias("v"), r.alias("r"))).alias("_lo"),
     ]
-    stamp_cols = [c for c in ignore if c in rows.columns]
-    if stamp_cols:
-        aggs.append(F.max(stamp_cols[0]).alias("_stamp"))
-    return rows.groupBy(key).agg(*aggs)
+    summary = rows.groupBy(key).agg(*aggs)
+    if not stamp_cols:
+        return summary
+    return summary.select(key, F.struct("_hi.v", "_hi.r").alias("_hi"), "_lo", F.col("_hi.s").alias("_stamp"))
 
 
 def is_accepted() -> Column:

@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     # Streaming state (the upsert's per-key summary) in RocksDB, off-heap and
     # spilled to local disk, checkpointed with the stream.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoints cut lineage within a run; remove each when it is unreachable.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Pages reach ~150 KB each: 1,000 rows per Arrow batch keeps a Python

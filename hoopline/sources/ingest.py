@@ -25,13 +25,19 @@ from pyspark.sql import functions as F
 
 from hoopline.functions.columns import run_time
 from hoopline.functions.layout import LEDGER_SCHEMA, RAW_COLUMNS, raw_schema
+from hoopline.operators.joins import broadcast_if_small
 from hoopline.sources.landing import file_rows, validate_files
 from hoopline.sources.storage import checkpointed, list_children, path_exists
 
 
 def unloaded_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Listed files whose name is not in the ledger (exact, case-sensitive)."""
-    return files.join(ledger.select("blob_name"), "blob_name", "left_anti")
+    """Listed files whose name is not in the ledger (exact, case-sensitive).
+
+    Names are compared on their own, so file contents stay where they are as
+    long as the new names are few enough to broadcast.
+    """
+    names = files.select("blob_name").join(ledger.select("blob_name"), "blob_name", "left_anti").distinct()
+    return files.join(broadcast_if_small(names), "blob_name", "left_semi")
 
 
 def new_file_report(files: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,12 +26,12 @@ from pyspark.sql import types as T
 
 from hoopline.functions.columns import parse_utc_timestamp, utc_text
 from hoopline.functions.layout import FILE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
-from hoopline.sources.storage import spread_for_python
+from hoopline.sources.storage import full_address, spread_for_python, worker_file_system
 
-csv.field_size_limit(1 << 30)
+csv.field_size_limit(sys.maxsize)
 
-_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_INTEGER = r"^[+-]?\d+$"
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER = r"^[+-]?\d+$"
 
 
 def split_csv(text: str | None) -> list[list[str]] | None:
@@ -52,9 +54,9 @@ csv_records = F.pandas_udf(_csv_records, T.ArrayType(T.ArrayType(T.StringType())
 
 def _field_ok(field: Column, typ: str) -> Column:
     if typ == "double":
-        return field.rlike(_DECIMAL) & field.try_cast("double").isNotNull()
+        return field.rlike(DECIMAL) & field.try_cast("double").isNotNull()
     if typ == "bigint":
-        return field.rlike(_INTEGER) & field.try_cast("long").isNotNull()
+        return field.rlike(INTEGER) & field.try_cast("long").isNotNull()
     if typ == "timestamp":
         return parse_utc_timestamp(field).isNotNull()
     return F.lit(True)
@@ -211,30 +213,21 @@ def csv_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_line", F.to_csv(fields, options))
 
 
-def _filesystem(root: str):
-    """A pyarrow file system and path for a local path or a storage URI."""
-    from pyarrow import fs as pafs
-
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), "/" + root[len("file:") :].lstrip("/")
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
-
-
 def _stream_files(root: str, header: str, prefix: str):
     """Write each (team, year) group's lines, which arrive contiguous and in
-    order, into ``{root}/{team}/{year}.csv``; yield one row per file."""
+    order, into ``{root}/{team}/{year}.csv``; yield one row per file. A file
+    gets its name when it is complete."""
 
     def write(batches):
-        filesystem, base = _filesystem(root)
-        state = {"key": None, "out": None, "size": 0, "rows": 0}
+        filesystem, base = worker_file_system(root)
+        state = {"key": None, "out": None, "attempt": "", "size": 0, "rows": 0}
         done = {"blob_name": [], "team_initials": [], "year": [], "rows": [], "size_bytes": []}
 
         def close():
             if state["out"] is not None:
                 state["out"].close()
                 team, year = state["key"]
+                filesystem.move(state["attempt"], f"{base}/{team}/{year}.csv")
                 done["blob_name"].append(f"{prefix}/{team}/{year}.csv")
                 done["team_initials"].append(team)
                 done["year"].append(year)
@@ -256,7 +249,8 @@ def _stream_files(root: str, header: str, prefix: str):
                     state["key"] = key
                     folder = f"{base.rstrip('/')}/{team}"
                     filesystem.create_dir(folder, recursive=True)
-                    state["out"] = filesystem.open_output_stream(f"{folder}/{key[1]}.csv")
+                    state["attempt"] = f"{folder}/.{key[1]}.csv-{uuid.uuid4().hex}"
+                    state["out"] = filesystem.open_output_stream(state["attempt"])
                     head = (header + "\n").encode("utf-8")
                     state["out"].write(head)
                     state["size"], state["rows"] = len(head), 0
@@ -288,4 +282,4 @@ def write_landing_files(rows: DataFrame, root: str, order_col: str, prefix: str
     """
     lined = csv_lines(rows).select("team_initials", "year", order_col, "_line")
     ordered = lined.repartition("team_initials", "year").sortWithinPartitions("team_initials", "year", order_col)
-    return ordered.mapInPandas(_stream_files(root, ",".join(FILE_HEADER), prefix), WRITTEN_SCHEMA)
+    return ordered.mapInPandas(_stream_files(full_address(rows.sparkSession, root), ",".join(FILE_HEADER), prefix), WRITTEN_SCHEMA)

@@ -22,6 +22,7 @@ from hoopline.functions.columns import run_time
 from hoopline.functions.layout import PAGE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
 from hoopline.operators.crawl import latest_successful_fetch
 from hoopline.operators.joins import broadcast_if_small
+from hoopline.sources.landing import DECIMAL, INTEGER
 from hoopline.sources.storage import spread_for_python
 
 # HTML's whitespace characters, stripped from both ends of a cell's text.
@@ -144,9 +145,10 @@ def typed_cell(cell: Column, typ: str) -> Column:
     if typ == "string":
         return cell
     plain = F.regexp_replace(cell, ",", "")
+    # Spark's cast also takes "12d", "3F" and "NaN" for numbers.
     if typ == "bigint":
-        return plain.try_cast("long")
-    return plain.try_cast("double")
+        return F.when(plain.rlike(INTEGER), plain.try_cast("long"))
+    return F.when(plain.rlike(DECIMAL), plain.try_cast("double"))
 
 
 def successful_pages(pages: DataFrame) -> DataFrame:

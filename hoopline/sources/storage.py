@@ -30,7 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Stream the files of table ``name`` in ``data_dir`` as they appear."""
+    """Stream the files of table ``name`` in ``data_dir`` as they appear.
+
+    The table is a folder of part files or a single file.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    fs, p = _jvm_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return spark.readStream.schema(schema).parquet(path)
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}.parquet")

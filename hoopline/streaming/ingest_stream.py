@@ -78,12 +78,14 @@ class StreamLoadTable:
         return spark.read.schema(raw_schema()).parquet(*dirs)
 
 
-def first_landed(files: DataFrame) -> DataFrame:
-    """One row per blob_name: the first landed version, when a batch holds several."""
-    first = F.min(F.struct("landed_at", "size_bytes", "content"))
-    return files.groupBy("blob_name").agg(first.alias("_f")).select(
-        "blob_name", "_f.landed_at", "_f.size_bytes", "_f.content"
-    )
+def first_valid(report: DataFrame) -> DataFrame:
+    """One checked file per blob_name: the first landed version that is valid,
+    or the first of all if none is. So it does not matter which versions
+    arrive in one batch."""
+    order = F.struct(~F.col("valid"), "landed_at", "size_bytes", F.xxhash64("content"))
+    ranked = report.withColumn("_order", order)
+    first = ranked.groupBy("blob_name").agg(F.min("_order").alias("_order"))
+    return ranked.join(first, ["blob_name", "_order"], "left_semi").dropDuplicates(["blob_name"]).drop("_order")
 
 
 def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame):
@@ -92,7 +94,7 @@ def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame):
         if committed_batch_folders(spark, table.ledger_root, batch_id):
             return
         seen = prior_ledger.select("blob_name").unionByName(table.ledger(spark).select("blob_name"))
-        report = validate_files(unloaded_files(first_landed(batch), seen)).cache()
+        report = first_valid(validate_files(unloaded_files(batch, seen))).cache()
         name = batch_name(batch_id)
         file_rows(report).select(*RAW_COLUMNS).write.mode("errorifexists").parquet(f"{table.raw_root}/{name}")
         report.where(~F.col("valid")).select("blob_name", "header_ok", "data_rows", "bad_rows").write.mode(
