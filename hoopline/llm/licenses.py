@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopline.operators.joins import broadcast_if_small
+
 #: Short notices that name a licence, as files carry them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -55,22 +57,27 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] | None = None, lea
     vocabulary = sorted({word for notice in templates.values() for word in _words(notice)})
     counts = files.select("text").mapInArrow(_counter(vocabulary), "word string, lines long").groupBy("word").agg(F.sum("lines").alias("lines"))
     match = F.pandas_udf(_matcher(templates, {row.word: row.lines for row in counts.collect()}, least_cosine), "license string, cosine double")
-    own = files.select(F.struct(*[files[c] for c in files.columns]).alias("file"), match("text").alias("own"))
-    name, folder = F.element_at(F.split("file.path", "/"), -1), F.regexp_replace("file.path", "/?[^/]*$", "")
+    folder, name = F.regexp_replace("path", "/?[^/]*$", ""), F.element_at(F.split("path", "/"), -1)
     licences = (
-        own.where("own.license is not null").where(name.rlike(_LICENCE_FILE))
-        .groupBy(folder.alias("folder"))
-        .agg(F.min(F.struct(name.alias("name"), F.col("own.license").alias("license")))["license"].alias("license"))
+        files.where(name.rlike(_LICENCE_FILE))
+        .select(folder.alias("ancestor"), name.alias("name"), match("text")["license"].alias("license"))
+        .where("license is not null")
+        .groupBy("ancestor")
+        .agg(F.min(F.struct("name", "license"))["license"].alias("license"))
     )
-    without = own.where("own.license is null and file.path is not null").select(F.col("file.path").alias("path")).distinct()
-    inherited = (
-        without.select("path", F.explode(_ancestors(F.regexp_replace("path", "/?[^/]*$", ""))).alias("folder"))
-        .join(licences, "folder")
-        .groupBy("path")
-        .agg(F.max(F.struct(F.length("folder").alias("depth"), "folder", "license")).alias("nearest"))
+    # Inheritance is settled per folder, so no text takes part in these joins.
+    inherited = broadcast_if_small(
+        files.where("path is not null")
+        .select(folder.alias("folder"))
+        .distinct()
+        .select("folder", F.explode(_ancestors(F.col("folder"))).alias("ancestor"))
+        .join(licences, "ancestor")
+        .groupBy("folder")
+        .agg(F.max(F.struct(F.length("ancestor").alias("depth"), "ancestor", "license")).alias("nearest"))
     )
-    return own.join(inherited, F.col("own.license").isNull() & (F.col("file.path") == F.col("path")), "left").select(
-        "file", F.coalesce("own.license", "nearest.license").alias("license"), "own.cosine", F.col("nearest.folder").alias("inherited_from")
+    own = files.select(F.struct(*[files[c] for c in files.columns]).alias("file"), folder.alias("own_folder"), match("text").alias("own"))
+    return own.join(inherited, F.col("own.license").isNull() & (F.col("own_folder") == F.col("folder")), "left").select(
+        "file", F.coalesce("own.license", "nearest.license").alias("license"), "own.cosine", F.col("nearest.ancestor").alias("inherited_from")
     )
 
 
