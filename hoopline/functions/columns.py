@@ -108,13 +108,3 @@ def fetch_outcome(error: str | Column) -> Column:
 def page_url(template: str, team: str | Column, year: str | Column) -> Column:
     """Format a page address or landing name from team and season."""
     return F.format_string(template, col_of(team), col_of(year))
-
-
-def row_fingerprint(cols: list[str]) -> list[Column]:
-    """Two independent 64-bit hashes of a row, NULL-aware and position-aware.
-
-    Rows are rendered as JSON with field names (NULL fields omitted), so
-    ``(NULL, 'a')`` and ``('a', NULL)`` hash differently.
-    """
-    text = F.to_json(F.struct(*[F.col(c) for c in cols]))
-    return [F.xxhash64(text), F.xxhash64(F.lit("fingerprint-2"), text)]

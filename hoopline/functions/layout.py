@@ -50,7 +50,6 @@ PLAYER_COLUMNS = [
 
 RAW_COLUMNS = [c[0] for c in PLAYER_COLUMNS]
 RAW_TYPES = {c[0]: c[2] for c in PLAYER_COLUMNS}
-RAW_TO_STAGED = {c[0]: c[1] for c in PLAYER_COLUMNS}
 FILE_HEADER = [c[3] for c in PLAYER_COLUMNS]
 
 # The 30 statistics columns that a page's table holds (Rk through Awards).

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopline.functions.columns import round_to_long, run_time, surrogate_key, utc_date
-from hoopline.functions.layout import PLAYER_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from hoopline.functions.layout import PLAYER_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS, raw_schema
 from hoopline.sources.storage import latest_version_path, write_version
 
 # The summary row a team's stats table ends with.
@@ -85,7 +85,8 @@ def write_base(base: DataFrame, root: str, observe=None) -> str:
 
 def read_base(spark, root: str) -> DataFrame:
     """Read the current base table without its partition helper column."""
-    return spark.read.parquet(latest_version_path(spark, root)).drop("_transform_date")
+    schema = raw_schema().add("_transform_timestamp", "timestamp")
+    return spark.read.schema(schema).parquet(latest_version_path(spark, root)).drop("_transform_date")
 
 
 def write_staged(staged: DataFrame, root: str, observe=None) -> str:

@@ -4,8 +4,9 @@ DataFrame.
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds one
 ``{table}.parquet`` per input table (``teams``, ``team_pages``,
 ``landed_files``, ``load_log``, ``player_stats_raw``, ``players_current``).
-Jobs that write tables do so in a fresh folder under the cluster's shared
-checkpoint folder and return what they wrote.
+Jobs that write tables return what they wrote. They write under ``root``, where
+a rerun continues on the tables of the run before; by default that is a fresh
+folder under the cluster's shared checkpoint folder.
 
 Runs are repeatable: the run time ``at`` defaults to ``RUN_TIME`` rather
 than the wall clock, so the same inputs give the same rows.
@@ -20,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopline.operators import audits, consistency, crawl, merge, quality, ranking, regression, staging
 from hoopline.plans import runs
 from hoopline.sources import ingest, landing, pages
-from hoopline.functions.layout import raw_schema
-from hoopline.sources.storage import checkpointed, new_workspace, read_table, read_table_stream
+from hoopline.functions.layout import RAW_COLUMNS, raw_schema
+from hoopline.sources.storage import checkpointed, new_workspace, read_table, read_table_stream, write_version
 from hoopline.streaming import ingest_stream, leaders_stream, upsert_stream
 
 # Default run time of the jobs: the first instant after the tables' time range.
@@ -36,19 +37,25 @@ def _staged(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
     return staging.staged_players(_raw(spark, data_dir), at)
 
 
-def base_players(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """Raw rows stamped with the transform time (the base layer)."""
-    return staging.base_players(_raw(spark, data_dir), at)
+def base_players(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Write the base table: raw rows stamped with the transform time."""
+    root = root or new_workspace(spark, "base_players")
+    staging.write_base(staging.base_players(_raw(spark, data_dir), at), root)
+    return staging.read_base(spark, root)
 
 
-def staged_players(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """Renamed, dated and keyed player-seasons without totals rows."""
-    return _staged(spark, data_dir, at)
+def staged_players(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Write the staged table: renamed, dated and keyed player-seasons without totals rows."""
+    root = root or new_workspace(spark, "staged_players")
+    return spark.read.parquet(staging.write_staged(_staged(spark, data_dir, at), root))
 
 
-def team_players(spark: SparkSession, data_dir: str, team: str = staging.FOCUS_TEAM) -> DataFrame:
-    """One team's staged player-seasons."""
-    return staging.team_players(_staged(spark, data_dir), team)
+def team_players(
+    spark: SparkSession, data_dir: str, team: str = staging.FOCUS_TEAM, root: str | None = None
+) -> DataFrame:
+    """One team's player-seasons, as the view ``team_players`` over the staged table."""
+    staging.team_players(staged_players(spark, data_dir, root=root), team).createOrReplaceTempView("team_players")
+    return spark.table("team_players")
 
 
 def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +124,19 @@ def landing_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_file_validation(_landed(spark, data_dir))
 
 
-def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows an ingest run appends: each valid file not yet in the ledger."""
-    return ingest.ingest_new_files(_landed(spark, data_dir), _ledger(spark, data_dir))
+def ingest_new_files(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Load each valid file not yet in the ledger, and record it there; returns
+    the rows added. Invalid files are listed in the store's ``rejected`` folder."""
+    root = root or new_workspace(spark, "ingest_new_files")
+    store = ingest.LoadStore(root, _raw(spark, data_dir), _ledger(spark, data_dir))
+    return store.batch(spark, ingest.run_ingest(spark, _landed(spark, data_dir), store, at).batch)
 
 
-def full_refresh_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of a full reload: every valid landed file once, ledger ignored."""
-    return ingest.full_refresh_rows(_landed(spark, data_dir))
+def full_refresh_ingest(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Replace the raw table and the ledger by a load of every valid landed file."""
+    store = ingest.LoadStore(root or new_workspace(spark, "full_refresh_ingest"))
+    ingest.run_full_refresh(spark, _landed(spark, data_dir), store, at)
+    return store.raw(spark)
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +168,12 @@ def high_water_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.newer_than_target(raw, _current(spark, data_dir), "_load_timestamp")
 
 
-def players_incremental_merge(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """The current player table after upserting freshly staged rows."""
-    return merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)).table
+def players_incremental_merge(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Upsert freshly staged rows into the current player table; rejected keys
+    go to the quarantine table beside it."""
+    tables = runs.TransformTables(root or new_workspace(spark, "players_incremental_merge"))
+    path, _ = runs.update_current(spark, _staged(spark, data_dir, at), tables, _current(spark, data_dir))
+    return spark.read.parquet(path)
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
@@ -177,9 +192,11 @@ def merge_quarantine(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFra
     return merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)).quarantined
 
 
-def players_full_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """The current player table rebuilt from staged rows alone."""
-    return merge.players_full_refresh(_staged(spark, data_dir, at)).table
+def players_full_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Replace the current player table by one built from staged rows alone."""
+    tables = runs.TransformTables(root or new_workspace(spark, "players_full_refresh"))
+    path, _ = runs.update_current(spark, _staged(spark, data_dir, at), tables, full_refresh=True)
+    return spark.read.parquet(path)
 
 
 def orphaned_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,9 +260,10 @@ def points_percentiles_by_season(spark: SparkSession, data_dir: str) -> DataFram
 # -- points model -------------------------------------------------------------------
 
 
-def player_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted points for every staged player-season, from a fitted linear model."""
-    return regression.player_points(_staged(spark, data_dir))
+def player_points(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write predicted points for every staged player-season, from a fitted linear model."""
+    points = regression.player_points(_staged(spark, data_dir))
+    return spark.read.parquet(write_version(points, root or new_workspace(spark, "player_points")))
 
 
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +319,16 @@ def data_quality_suite(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataF
 # -- pages and consistency --------------------------------------------------------
 
 
-def extract_team_pages(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """Raw player rows from the last table of each url's latest fetched page."""
-    return pages.extract_team_pages(_pages(spark, data_dir), at)
+def extract_team_pages(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Land the last table of each url's latest page, one CSV per team-season
+    under ``landing``; returns the rows. Failed fetches are listed, to retry or
+    to skip, in the table ``fetch_errors``."""
+    root = root or new_workspace(spark, "extract_team_pages")
+    fetches = _pages(spark, data_dir)
+    write_version(crawl.triage_fetch_errors(fetches).where("outcome <> 'ok'"), f"{root}/fetch_errors")
+    rows = checkpointed(pages.page_rows(fetches, at))
+    checkpointed(landing.write_landing_files(rows, f"{root}/landing", "_row_no"))
+    return rows.select(*RAW_COLUMNS)
 
 
 def landing_write_report(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:

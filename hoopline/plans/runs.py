@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,8 @@ class RunLog:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
     rows: list[tuple] = field(default_factory=list)
     blocked: set[str] = field(default_factory=set)
+    #: Whether a failed error-level test skips the models downstream of it.
+    block_dependents: bool = True
 
     def model(self, name: str, status: str, row_count: int | None, started: dt.datetime) -> None:
         self.rows.append(
@@ -81,7 +83,8 @@ class RunLog:
                     _now(),
                 )
             )
-        self.blocked |= quality.blocked_models(results, DEPENDENTS)
+        if self.block_dependents:
+            self.blocked |= quality.blocked_models(results, DEPENDENTS)
 
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, OUTCOME_SCHEMA)
@@ -133,16 +136,48 @@ class TransformTables:
         return f"{self.root}/team_points"
 
 
-def _checks_for(model: str) -> list[quality.Check]:
-    return [c for c in quality.PROJECT_CHECKS if c.model == model]
+def _checks_for(model: str, team: str) -> list[quality.Check]:
+    return [replace(c, value=team) if c.value else c for c in quality.PROJECT_CHECKS if c.model == model]
 
 
-def _run_checks(spark: SparkSession, log: RunLog, models: dict[str, DataFrame], name: str) -> None:
+def _run_checks(log: RunLog, name: str, model: DataFrame, team: str) -> None:
     started = _now()
-    results = quality.check_suite(models, _checks_for(name)).collect()
+    results = quality.check_suite({name: model}, _checks_for(name, team)).collect()
     log.checks([r.asDict() for r in results], started)
 
 
+def update_current(
+    spark: SparkSession,
+    staged: DataFrame,
+    tables: TransformTables,
+    start: DataFrame | None = None,
+    full_refresh: bool = False,
+) -> tuple[str, int]:
+    """Merge staged rows into the current player table, or rebuild it from them.
+
+    ``start`` stands for the table until its first version is written. Rejected
+    keys go to the quarantine table with their rows. Returns the new version's
+    path and number of rows.
+    """
+    if full_refresh:
+        result = merge.players_full_refresh(staged)
+    else:
+        target = read_latest(spark, tables.current)
+        result = merge.merge_upsert(start if target is None else target, staged)
+    write_version(result.quarantined, tables.quarantine)
+    return _write_observed(lambda o: write_version(o(result.table), tables.current))
+
+
+def _write_report(spark: SparkSession, log: RunLog, tables: TransformTables, name: str, report: DataFrame) -> DataFrame:
+    """Keep a report as a table under the run's root, and as a view of this session."""
+    started = _now()
+    path, n = _write_observed(lambda o: write_version(o(report), f"{tables.root}/{name}"))
+    log.model(name, "success", n, started)
+    written = spark.read.parquet(path)
+    written.createOrReplaceTempView(name)
+    return written
+
+
 def transform_run(
     spark: SparkSession,
     raw: DataFrame,
@@ -153,12 +188,15 @@ def transform_run(
     team: str = staging.FOCUS_TEAM,
     log: RunLog | None = None,
     full_refresh: bool = False,
+    block_dependents: bool = True,
 ) -> RunLog:
-    """Build base, staging, the incremental table, the team view and leaders
+    """Build base, staging, the incremental table, the team's players and leaders
     (and with ``run_ml`` the points model, team points and over-performers),
     testing each model after it is built. ``full_refresh`` rebuilds the
-    current table from the staged rows alone instead of merging into it."""
-    log = log or RunLog()
+    current table from the staged rows alone instead of merging into it.
+    A failed error-level test skips the models downstream of the tested one;
+    without ``block_dependents`` it is only reported."""
+    log = log or RunLog(block_dependents=block_dependents)
     at = at or _now()
 
     started = _now()
@@ -171,39 +209,26 @@ def transform_run(
     )
     log.model("staged_players", "success", n, started)
     staged = spark.read.parquet(staged_path)
-    _run_checks(spark, log, {"staged_players": staged}, "staged_players")
+    _run_checks(log, "staged_players", staged, team)
 
     if "players_incremental_merge" in log.blocked:
         log.model("players_incremental_merge", "skipped", None, _now())
     else:
         started = _now()
-        if full_refresh:
-            result = merge.players_full_refresh(staged)
-        else:
-            target = read_latest(spark, tables.current)
-            if target is None:
-                target = current_start
-            result = merge.merge_upsert(target, staged)
-        write_version(result.quarantined, tables.quarantine)
-        current_path, n = _write_observed(lambda o: write_version(o(result.table), tables.current))
+        current_path, n = update_current(spark, staged, tables, current_start, full_refresh)
         log.model("players_incremental_merge", "success", n, started)
-        _run_checks(spark, log, {"players_incremental_merge": spark.read.parquet(current_path)}, "players_incremental_merge")
+        _run_checks(log, "players_incremental_merge", spark.read.parquet(current_path), team)
 
     if "team_players" in log.blocked:
         log.model("team_players", "skipped", None, _now())
     else:
-        started = _now()
-        team_view = staging.team_players(staged, team)
-        team_view.createOrReplaceTempView("team_players")
-        log.model("team_players", "success", None, started)
-        _run_checks(spark, log, {"team_players": team_view}, "team_players")
+        roster = _write_report(spark, log, tables, "team_players", staging.team_players(staged, team))
+        _run_checks(log, "team_players", roster, team)
 
     if "scoring_leaders" in log.blocked:
         log.model("scoring_leaders", "skipped", None, _now())
     else:
-        started = _now()
-        ranking.scoring_leaders(staged).createOrReplaceTempView("scoring_leaders")
-        log.model("scoring_leaders", "success", None, started)
+        _write_report(spark, log, tables, "scoring_leaders", ranking.scoring_leaders(staged))
 
     if not run_ml:
         return log
@@ -219,7 +244,7 @@ def transform_run(
         )
         points = spark.read.parquet(points_path)
         log.model("player_points", "success", n, started)
-        _run_checks(spark, log, {"player_points": points}, "player_points")
+        _run_checks(log, "player_points", points, team)
 
     if "team_points" in log.blocked or points is None:
         log.model("team_points", "skipped", None, _now())
@@ -233,9 +258,7 @@ def transform_run(
     if "over_performers" in log.blocked or points is None:
         log.model("over_performers", "skipped", None, _now())
     else:
-        started = _now()
-        regression.over_performers(staged, points).createOrReplaceTempView("over_performers")
-        log.model("over_performers", "success", None, started)
+        _write_report(spark, log, tables, "over_performers", regression.over_performers(staged, points))
     return log
 
 
@@ -258,6 +281,14 @@ class EltTables:
         return TransformTables(f"{self.root}/models")
 
 
+def chosen_pages(team_pages: DataFrame, teams: list[str] | None, seasons: list[int] | None) -> DataFrame:
+    """The page fetches of some teams and seasons (``None``: of all)."""
+    for column, values in (("team_initials", teams), ("season", seasons)):
+        if values is not None:
+            team_pages = team_pages.where(F.col(column).isin(values))
+    return team_pages
+
+
 def elt_run(
     spark: SparkSession,
     team_pages: DataFrame,
@@ -269,12 +300,18 @@ def elt_run(
     at: dt.datetime | None = None,
     run_ml: bool = False,
     full_refresh: bool = False,
+    block_dependents: bool = True,
+    teams: list[str] | None = None,
+    seasons: list[int] | None = None,
 ) -> RunLog:
     """Pages to reports: triage fetches, extract and land one CSV per
     team-season, load new files once, then the transform run. With
-    ``full_refresh`` both the raw table and the current table are rebuilt."""
+    ``full_refresh`` both the raw table and the current table are rebuilt.
+    ``teams`` and ``seasons`` limit the pages that are extracted. See
+    :func:`transform_run` for ``block_dependents``."""
     at = at or _now()
-    log = RunLog()
+    log = RunLog(block_dependents=block_dependents)
+    team_pages = chosen_pages(team_pages, teams, seasons)
 
     started = _now()
     triage = triage_fetch_errors(team_pages).groupBy("outcome").count().collect()

@@ -159,6 +159,10 @@ class LoadStore:
     def raw(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "raw", raw_schema(), self.prior_raw)
 
+    def batch(self, spark: SparkSession, batch: str) -> DataFrame:
+        """The raw rows that one batch of the live generation added."""
+        return _read_dirs(spark, [f"{self.live(spark)}/raw/{batch}"], raw_schema())
+
     def ledger(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "ledger", LEDGER_SCHEMA, self.prior_ledger)
 

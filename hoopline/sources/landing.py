@@ -275,11 +275,11 @@ def write_landing_files(rows: DataFrame, root: str, order_col: str, prefix: str
 
     Lazy: the returned DataFrame (``blob_name`` as ``{prefix}/{team}/{year}.csv``,
     ``team_initials``, ``year``, data ``rows``, ``size_bytes``) performs the
-    writes when evaluated; evaluate it once (e.g. checkpoint it). Rows are shuffled by team-season and sorted by
-    ``order_col`` within it, then each group's lines are streamed into its
+    writes when evaluated; evaluate it once (e.g. checkpoint it). Rows are
+    shuffled by team-season and sorted by ``order_col`` within it, then each group's lines are streamed into its
     file, so no group is ever held in memory whole. Team-seasons without rows
     get no file; a rerun with the same rows rewrites identical files.
     """
     lined = csv_lines(rows).select("team_initials", "year", order_col, "_line")
-    ordered = lined.repartition("team_initials", "year").sortWithinPartitions("team_initials", "year", order_col)
+    ordered = lined.repartition("team_initials", "year").sortWithinPartitions("team_initials", "year", order_col, "_line")
     return ordered.mapInPandas(_stream_files(full_address(rows.sparkSession, root), ",".join(FILE_HEADER), prefix), WRITTEN_SCHEMA)

@@ -23,7 +23,7 @@ from hoopline.functions.layout import PAGE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS,
 from hoopline.operators.crawl import latest_successful_fetch
 from hoopline.operators.joins import broadcast_if_small
 from hoopline.sources.landing import DECIMAL, INTEGER
-from hoopline.sources.storage import spread_for_python
+from hoopline.sources.storage import checkpointed, spread_for_python
 
 # HTML's whitespace characters, stripped from both ends of a cell's text.
 HTML_WHITESPACE = " \t\n\f\r"
@@ -166,20 +166,22 @@ def _chosen_ids(pages: DataFrame) -> DataFrame:
     return broadcast_if_small(latest_successful_fetch(pages), LATEST_BROADCAST_MAX_ROWS)
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """Per url, the newest successful fetch (largest fetched_at, then page_id).
+def page_rows(pages: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
+    """Raw rows of each url's latest page, with ``_row_no`` (order on the page).
 
-    The choice is made on small columns, then the pages are semi-joined to
-    it, so the large ``html`` column is not sorted or grouped.
+    The latest page is the newest successful fetch (largest ``fetched_at``,
+    then ``page_id``). It is chosen on small columns. Few choices are broadcast
+    and pages filtered before they are parsed; with more, every page is parsed
+    where it is read and the parsed rows are joined, so html is never shuffled.
     """
-    return successful_pages(pages).join(_chosen_ids(pages), "page_id", "left_semi")
-
-
-def page_rows(pages: DataFrame, at: dt.datetime | str | None = None) -> DataFrame:
-    """Raw rows of each url's latest page, with ``_row_no`` (order on the page)."""
-    parsed = spread_for_python(latest_pages(pages)).select(
-        "team_initials", "season", stats_tables(F.col("html")).alias("_t")
-    )
+    chosen = checkpointed(latest_successful_fetch(pages))
+    few = chosen.count() <= LATEST_BROADCAST_MAX_ROWS
+    found = spread_for_python(successful_pages(pages))
+    if few:
+        found = found.join(F.broadcast(chosen), "page_id", "left_semi")
+    parsed = found.select("page_id", "team_initials", "season", stats_tables(F.col("html")).alias("_t"))
+    if not few:
+        parsed = parsed.join(chosen, "page_id", "left_semi")
     exploded = parsed.select(
         "team_initials", "season", F.posexplode(F.col("_t.rows")).alias("_row_no", "_cells")
     )

@@ -46,6 +46,17 @@ def test_transform_run_skips_dependents_of_a_failed_test(spark, workdir):
     assert counts["base_players"] == 61 and counts["staged_players"] == 61
 
 
+def test_reports_outlive_the_run_and_tests_can_only_report(spark, workdir):
+    tables = runs.TransformTables(workdir)
+    log = runs.transform_run(spark, _roster(spark, True), tables, None, AT, run_ml=True, team="ATL", block_dependents=False)
+    status = {(r[2], r[3], r[4], r[5]): r[7] for r in log.rows}
+    assert status[("check", "staged_players", "unique", "player_id")] == "error"
+    assert status[("check", "team_players", "only_value", "team_initials")] == "pass"
+    for report in ("team_players", "scoring_leaders", "team_points", "over_performers"):
+        assert status[("model", report, None, None)] == "success"
+        assert read_latest(spark, f"{workdir}/{report}").count() > 0
+
+
 def test_elt_run_and_audit(spark, workdir, data_root):
     data_dir = f"{data_root}/sf0.001"
     def read(name):
