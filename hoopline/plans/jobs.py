@@ -3,7 +3,8 @@ DataFrame.
 
 Every function takes ``(spark, data_dir)``, where ``data_dir`` holds one
 ``{table}.parquet`` per input table (``teams``, ``team_pages``,
-``landed_files``, ``load_log``, ``player_stats_raw``, ``players_current``).
+``landed_files``, ``load_log``, ``player_stats_raw``, ``players_current``,
+``merge_inputs``).
 Jobs that write tables return what they wrote. They write under ``root``, where
 a rerun continues on the tables of the run before; by default that is a fresh
 folder under the cluster's shared checkpoint folder.
@@ -18,12 +19,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import audits, consistency, crawl, merge, quality, ranking, regression, staging
-from hoopline.plans import runs
+from hoopline.operators import audits, consistency, crawl, history, merge, quality, ranking, regression, staging
+from hoopline.plans import loads, runs
 from hoopline.sources import ingest, landing, pages
 from hoopline.functions.layout import RAW_COLUMNS, raw_schema
 from hoopline.sources.storage import checkpointed, new_workspace, read_table, read_table_stream, write_version
-from hoopline.streaming import ingest_stream, leaders_stream, upsert_stream
+from hoopline.streaming import files_to_players, ingest_stream, leaders_stream, upsert_stream
 
 # Default run time of the jobs: the first instant after the tables' time range.
 RUN_TIME = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
@@ -139,6 +140,32 @@ def full_refresh_ingest(spark: SparkSession, data_dir: str, at=RUN_TIME, root: s
     return store.raw(spark)
 
 
+def reload_changed_files(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Bring corrected landing files into the raw table in place of their
+    team-seasons' old rows; returns the whole raw table."""
+    root = root or new_workspace(spark, "reload_changed_files")
+    store = ingest.LoadStore(root, _raw(spark, data_dir), _ledger(spark, data_dir))
+    return loads.reload_changed_files(spark, _landed(spark, data_dir), store, at)
+
+
+def extract_load_run(
+    spark: SparkSession,
+    data_dir: str,
+    at=RUN_TIME,
+    teams: list[str] | None = None,
+    years: list[int] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Extract and land the pages of chosen teams and seasons, load all new
+    files, and report how far each team-season got."""
+    tables = runs.EltTables(root or new_workspace(spark, "extract_load_run"))
+    store = ingest.LoadStore(tables.load_store, _raw(spark, data_dir), _ledger(spark, data_dir))
+    grid = crawl.request_grid(_teams(spark, data_dir))
+    return loads.extract_load_run(
+        spark, grid, _pages(spark, data_dir), _landed(spark, data_dir), store, tables, at, teams, years
+    )
+
+
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows loaded per file by an ingest run."""
     return ingest.load_counts(_landed(spark, data_dir), _ledger(spark, data_dir))
@@ -187,6 +214,11 @@ def merge_key_outcomes(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataF
     return merge.merge_key_outcomes(merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)))
 
 
+def current_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions each player-season has held across merge runs."""
+    return history.current_table_history(read_table(spark, data_dir, "merge_inputs"))
+
+
 def merge_quarantine(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
     """Staged rows of the keys a merge run rejects, for review."""
     return merge.merge_upsert(_current(spark, data_dir), _staged(spark, data_dir, at)).quarantined
@@ -353,8 +385,7 @@ def page_raw_consistency(spark: SparkSession, data_dir: str, at=RUN_TIME) -> Dat
 
 def relanded_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded landing files whose content no longer matches any load."""
-    listed = _landed(spark, data_dir)
-    recorded = listed.join(_ledger(spark, data_dir).select("blob_name"), "blob_name", "left_semi")
+    recorded = ingest.recorded_files(_landed(spark, data_dir), _ledger(spark, data_dir))
     checked = landing.validate_files(recorded).where("valid")
     return consistency.relanded_changed_files(checked, _raw(spark, data_dir))
 
@@ -381,6 +412,16 @@ def stream_upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.current(spark, _current(spark, data_dir))
 
 
+def stream_files_to_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current player table kept up to date straight from landing files;
+    rejected keys go to the ``quarantine`` table with their rows."""
+    table = files_to_players.StreamPlayerTable(new_workspace(spark, "stream_files_to_players"))
+    files = read_table_stream(spark, data_dir, "landed_files", ingest_stream.LANDED_SCHEMA)
+    files_to_players.start_player_stream(files, table, _ledger(spark, data_dir)).awaitTermination()
+    write_version(table.quarantine(spark), f"{table.root}/quarantine")
+    return table.current(spark, _current(spark, data_dir))
+
+
 def stream_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team-season scoring leaders kept current by the leaders stream."""
     table = leaders_stream.StreamLeaderTable(new_workspace(spark, "stream_scoring_leaders"))

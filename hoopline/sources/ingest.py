@@ -40,6 +40,12 @@ def unloaded_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(names), "blob_name", "left_semi")
 
 
+def recorded_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Listed files whose name is in the ledger; names are compared as above."""
+    names = files.select("blob_name").join(ledger.select("blob_name"), "blob_name", "left_semi").distinct()
+    return files.join(broadcast_if_small(names), "blob_name", "left_semi")
+
+
 def new_file_report(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Validation of every file not yet in the ledger (see ``validate_files``)."""
     return validate_files(unloaded_files(files, ledger))
@@ -166,6 +172,17 @@ class LoadStore:
     def ledger(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "ledger", LEDGER_SCHEMA, self.prior_ledger)
 
+    def next_generation(self, spark: SparkSession) -> str:
+        """Folder for tables that replace the present ones once committed."""
+        numbers = [int(g.rsplit("/", 1)[1][1:9]) for g in self.generations(spark)]
+        return f"{self.root}/g{max(numbers + [0]) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def replace(self, spark: SparkSession, raw: DataFrame, ledger: DataFrame, at: dt.datetime) -> None:
+        """Replace both tables; readers see the old ones until both are written."""
+        generation, name = self.next_generation(spark), f"b{batch_id(at)}-{uuid.uuid4().hex[:8]}"
+        raw.write.mode("errorifexists").parquet(f"{generation}/raw/{name}")
+        ledger.write.mode("errorifexists").parquet(f"{generation}/ledger/{name}")
+
 
 @dataclass
 class IngestOutcome:
@@ -175,12 +192,20 @@ class IngestOutcome:
     invalid_files: int
 
 
-def _report_columns(report: DataFrame) -> DataFrame:
+def report_columns(report: DataFrame) -> DataFrame:
     # What a load needs of a validation report: the parsed records, not the text.
     return report.select("blob_name", "header_ok", "data_rows", "bad_rows", "valid", "_records")
 
 
-def _load(spark, report: DataFrame, generation: str, at: dt.datetime, stop_before_ledger: bool) -> IngestOutcome:
+def checked_new_files(spark: SparkSession, files: DataFrame, store: LoadStore) -> DataFrame:
+    """The files that ``store`` has not recorded, checked once and kept."""
+    return checkpointed(report_columns(new_file_report(files, store.ledger(spark))))
+
+
+def load_checked_files(
+    spark: SparkSession, report: DataFrame, generation: str, at: dt.datetime, stop_before_ledger: bool = False
+) -> IngestOutcome:
+    """Write the valid files of ``report`` as one batch of ``generation``."""
     name = f"b{batch_id(at)}-{uuid.uuid4().hex[:8]}"
     rows = file_rows(report).select(*RAW_COLUMNS)
     rows.write.mode("errorifexists").parquet(f"{generation}/raw/{name}")
@@ -211,8 +236,7 @@ def run_ingest(
     neither loaded nor recorded. ``stop_before_ledger`` ends the run right
     after the data write, as a crash there would.
     """
-    report = checkpointed(_report_columns(new_file_report(files, store.ledger(spark))))
-    return _load(spark, report, store.live(spark), at, stop_before_ledger)
+    return load_checked_files(spark, checked_new_files(spark, files, store), store.live(spark), at, stop_before_ledger)
 
 
 def run_full_refresh(spark: SparkSession, files: DataFrame, store: LoadStore, at: dt.datetime) -> IngestOutcome:
@@ -222,10 +246,8 @@ def run_full_refresh(spark: SparkSession, files: DataFrame, store: LoadStore, at
     earlier raw rows and ledger are discarded from view (nothing is deleted).
     With no valid file both tables read as empty but typed.
     """
-    numbers = [int(g.rsplit("/", 1)[1][1:9]) for g in store.generations(spark)]
-    generation = f"{store.root}/g{max(numbers + [0]) + 1:08d}-{uuid.uuid4().hex[:8]}"
-    report = checkpointed(_report_columns(validate_files(files)))
-    return _load(spark, report, generation, at, stop_before_ledger=False)
+    report = checkpointed(report_columns(validate_files(files)))
+    return load_checked_files(spark, report, store.next_generation(spark), at)
 
 
 # The same results stated in DuckDB SQL, for tests.

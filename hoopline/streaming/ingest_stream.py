@@ -88,7 +88,7 @@ def first_valid(report: DataFrame) -> DataFrame:
     return ranked.join(first, ["blob_name", "_order"], "left_semi").dropDuplicates(["blob_name"]).drop("_order")
 
 
-def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame):
+def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame, before_commit):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if committed_batch_folders(spark, table.ledger_root, batch_id):
@@ -97,6 +97,8 @@ def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame):
         report = first_valid(validate_files(unloaded_files(batch, seen))).cache()
         name = batch_name(batch_id)
         file_rows(report).select(*RAW_COLUMNS).write.mode("errorifexists").parquet(f"{table.raw_root}/{name}")
+        if before_commit is not None:
+            before_commit(spark.read.schema(raw_schema()).parquet(f"{table.raw_root}/{name}"), name)
         report.where(~F.col("valid")).select("blob_name", "header_ok", "data_rows", "bad_rows").write.mode(
             "errorifexists"
         ).parquet(f"{table.rejected_root}/{name}")
@@ -108,13 +110,16 @@ def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame):
     return apply
 
 
-def start_ingest_stream(files: DataFrame, table: StreamLoadTable, prior_ledger: DataFrame, available_now: bool = True):
+def start_ingest_stream(
+    files: DataFrame, table: StreamLoadTable, prior_ledger: DataFrame, available_now: bool = True, before_commit=None
+):
     """Start loading a stream of landing files into ``table``.
 
     ``available_now`` processes every file present, then stops; otherwise the
-    query keeps running and loads files as they land.
+    query keeps running and loads files as they land. ``before_commit`` is
+    called with each batch's raw rows and folder name before they count as loaded.
     """
-    writer = files.writeStream.foreachBatch(_load_batch(table, prior_ledger)).option(
+    writer = files.writeStream.foreachBatch(_load_batch(table, prior_ledger, before_commit)).option(
         "checkpointLocation", table.checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

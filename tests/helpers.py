@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["teams", "team_pages", "landed_files", "load_log", "player_stats_raw", "players_current"]
+TABLES = ["teams", "team_pages", "landed_files", "load_log", "player_stats_raw", "players_current", "merge_inputs"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
