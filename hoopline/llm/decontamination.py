@@ -5,7 +5,8 @@ words) and units of measure become typed placeholders, and other words lose
 their punctuation. Windows of template words are joined on their
 hash; where one matches, the item is laid over the document at that place and
 compared word by word, and each value of the item must have been replaced by
-the same value throughout. Everything is built from Spark's own functions.
+the same value throughout. What several places hold of an item is added up.
+Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from hoopline.operators.joins import broadcast_if_small
 
 WINDOW = 8
-#: Documents are looked up at every fourth word, items at every word.
-_STEP = 4
 #: Units of measure and currency, as written in word problems.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb lbs oz ml cl dl l s sec secs min mins h hr hrs "
@@ -45,28 +44,41 @@ def template(words: Column) -> Column:
     )
 
 
-def _windows(words: Column, step: int) -> Column:
-    """Place and hash of ``WINDOW`` consecutive words at every ``step``-th place."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(step)))
+def _windows(words: Column) -> Column:
+    """Place and hash of all ``WINDOW`` consecutive words."""
+    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW))).alias("window")))
 
 
+def _in_runs(positions: Column, least: int, accept=None) -> Column:
+    """Those of the ascending ``positions`` that stand in runs of ``least`` or
+    more consecutive ones; ``accept`` may turn down a run by its positions."""
+    ends = F.filter(F.sequence(F.lit(1), F.size(positions)), lambda k: (k == F.size(positions)) | (F.get(positions, k) != F.get(positions, k - 1) + 1))
+    runs = F.transform(
+        ends,
+        lambda end, k: F.slice(positions, F.when(k == 0, 1).otherwise(F.get(ends, k - 1) + 1), end - F.when(k == 0, 0).otherwise(F.get(ends, k - 1))),
+    )
+    runs = F.filter(runs, lambda run: (F.size(run) >= least) & (F.lit(True) if accept is None else accept(run)))
+    return F.when(F.size(positions) > 0, F.flatten(runs)).otherwise(positions)
+
+
 def find_leaked_items(documents: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Which documents hold which items of ``benchmark`` (``item_id``, ``text``).
 
     Returns one row per pair found: ``doc_id``, ``item_id``, ``share`` (of the
-    item's template words that stand in the document in the same order and
-    distance, at least ``least_share``) and ``reworded`` (whether any number or
-    name differs). A pair is found if they have a run of 11 template words in
-    common, at least half of them plain words; items of fewer words are never
-    found. Null and empty texts hold nothing. Rows that share an id count as
-    one document.
+    item's template words that stand in the document, at least
+    ``least_share``) and ``reworded`` (whether any number or name differs).
+    The words of an item may stand in several parts, with other words between
+    them: each part that has a run of 8 template words in common with the
+    document, at least half of them plain words, counts with all its runs of 4
+    words or more. Items without such a part are never found. Null and empty
+    texts hold nothing. Rows that share an id count as one document.
     """
     items = benchmark.select("item_id", bare_words(F.col("text")).alias("item_words")).withColumn("item", template(F.col("item_words")))
     plain = F.size(F.filter(F.slice("item", F.col("w.at") + 1, F.lit(WINDOW)), lambda w: ~w.isin("#", "@", "~", "")))
-    item_windows = items.select("item_id", "item", F.explode(_windows(F.col("item"), 1)).alias("w")).where(plain >= WINDOW // 2)
+    item_windows = items.select("item_id", "item", F.explode(_windows(F.col("item"))).alias("w")).where(plain >= WINDOW // 2)
     item_windows = broadcast_if_small(item_windows.select("item_id", F.col("w.at").alias("item_at"), "w.window").distinct())
-    doc_windows = documents.select("doc_id", template(bare_words(F.col("text"))).alias("doc")).select("doc_id", F.explode(_windows(F.col("doc"), _STEP)).alias("w"))
+    doc_windows = documents.select("doc_id", template(bare_words(F.col("text"))).alias("doc")).select("doc_id", F.explode(_windows(F.col("doc"))).alias("w"))
     places = (
         doc_windows.select("doc_id", F.col("w.at").alias("doc_at"), "w.window")
         .join(item_windows, "window")
@@ -84,18 +96,37 @@ def find_leaked_items(documents: DataFrame, benchmark: DataFrame, least_share: f
         .withColumn("under", F.slice("item", F.col("skipped") + 1, F.size("doc")))
         .withColumn("item_words", F.slice("item_words", F.col("skipped") + 1, F.size("doc")))
     )
-    same = F.filter(F.arrays_zip("under", "doc", "item_words", "doc_words"), lambda x: x["under"] == x["doc"])
-    values = F.transform(
-        F.filter("same", lambda x: x["doc"].isin("#", "@")), lambda x: F.struct(x["item_words"].alias("item"), x["doc_words"].alias("doc"))
+
+    def consistent(positions: Column) -> Column:
+        """Each value of the item stands for one value of the document."""
+        slots = F.filter(positions, lambda i: F.get("doc", i).isin("#", "@"))
+        values = F.array_distinct(F.transform(slots, lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i).alias("doc"))))
+        return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda x: x["item"])))
+
+    same = F.filter(F.sequence(F.lit(0), F.size("doc") - 1), lambda i: F.get("under", i) == F.get("doc", i))
+    verbatim = F.filter("same", lambda i: F.get("item_words", i) == F.get("doc_words", i))
+    # One place may hold enough by itself; otherwise only runs count, as single
+    # words also agree by chance.
+    held = F.when((F.size("same") >= least_share * F.size("item")) & consistent(F.col("same")), F.col("same")).otherwise(
+        F.array_union(_in_runs(F.col("same"), WINDOW // 2, consistent), _in_runs(F.col("verbatim"), WINDOW))
     )
+    unchanged = F.filter("held", lambda i: ~F.get("doc", i).isin("#", "@") | (F.get("item_words", i) == F.get("doc_words", i)))
+
+    def in_item(positions: Column) -> Column:
+        return F.transform(positions, lambda i: i + F.col("skipped"))
+
     return (
-        laid_over.select("doc_id", "item_id", F.size("item").alias("words"), same.alias("same"))
-        .where(F.size("same") >= least_share * F.col("words"))
-        .select("doc_id", "item_id", (F.size("same") / F.col("words")).alias("share"), F.array_distinct(values).alias("values"))
-        # Each value of the item stands for one value of the document.
-        .where(F.size("values") == F.size(F.array_distinct(F.col("values.item"))))
+        laid_over.withColumn("same", same)
+        .withColumn("verbatim", verbatim)
+        .withColumn("held", held)
+        .select("doc_id", "item_id", F.size("item").alias("words"), in_item(F.col("held")).alias("held"), in_item(unchanged).alias("unchanged"))
         .groupBy("doc_id", "item_id")
-        .agg(F.max("share").alias("share"), F.min(F.exists("values", lambda x: x["item"] != x["doc"])).alias("reworded"))
+        .agg(
+            F.max("words").alias("words"),
+            *[F.size(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("held", "unchanged")],
+        )
+        .where(F.col("held") >= least_share * F.col("words"))
+        .select("doc_id", "item_id", (F.col("held") / F.col("words")).alias("share"), (F.col("unchanged") < F.col("held")).alias("reworded"))
     )
 
 

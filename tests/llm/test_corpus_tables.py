@@ -55,6 +55,15 @@ def test_reworded_benchmark_items(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in got} == {(1, 7, False), (2, 7, True)}
 
 
+def test_benchmark_items_with_words_put_in(spark):
+    words = "Yesterday Maria bought 12 ripe apples for 3 dollars each and then Maria gave 5 of them to her old friend Tom who ate every one of them before Anna came home".split()
+    thirds = [*words[:11], "Indeed", *words[11:22], "quickly", *words[22:]]
+    reworded = [{"Maria": "Lena", "12": "40", "Tom": "Piotr"}.get(w, w) for w in thirds]
+    documents = [(1, " ".join(["before", *thirds, "after"])), (2, " ".join(reworded)), (3, " ".join(words[:11] + ["and", "nothing", "else"] * 9))]
+    got = find_leaked_items(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.reworded) for r in got} == {(1, False), (2, True)}
+
+
 def test_archive_round_trip(spark, workdir):
     big = "<p>ü</p>" * 300
     pages = [(1, "http://a.test/x y", big), (5, "http://b.test/", big), (3, None, big), (2, "http://c.test", "small"), (4, "http://d.test", "small"), (6, "http://e.test", None), (None, "http://f.test", "")]
