@@ -2,8 +2,8 @@
 
 Texts are reduced to templates, word by word: numbers, names (capitalised
 words) and units of measure become typed placeholders, and other words lose
-their punctuation. Windows of template words are joined on their
-hash; where one matches, the item is laid over the document at that place and
+their punctuation. Windows of template words, and windows of the words
+themselves in lower case, are joined on their hash; where one matches, the item is laid over the document at that place and
 compared word by word, and each value of the item must have been replaced by
 the same value throughout. What several places hold of an item is added up.
 Everything is built from Spark's own functions.
@@ -45,11 +45,19 @@ def template(words: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """Place and hash of all ``WINDOW`` consecutive words."""
+    """Place and hash of all ``WINDOW`` consecutive words, which come hashed."""
     starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW))
     return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, F.lit(WINDOW))).alias("window")))
 
 
+def _lower(words: Column) -> Column:
+    return F.transform(words, F.lower)
+
+
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _in_runs(positions: Column, least: int, accept=None) -> Column:
     """Those of the ascending ``positions`` that stand in runs of ``least`` or
     more consecutive ones; ``accept`` may turn down a run by its positions."""
@@ -69,16 +77,22 @@ def find_leaked_items(documents: DataFrame, benchmark: DataFrame, least_share: f
     item's template words that stand in the document, at least
     ``least_share``) and ``reworded`` (whether any number or name differs).
     The words of an item may stand in several parts, with other words between
-    them: each part that has a run of 8 template words in common with the
-    document, at least half of them plain words, counts with all its runs of 4
-    words or more. Items without such a part are never found. Null and empty
-    texts hold nothing. Rows that share an id count as one document.
+    them: each part that has a run of 8 words in common with the document,
+    in any case, or of 8 template words, at least half of them plain words,
+    counts with all its runs of 4 words or more. Items without such a part are
+    never found. Null and empty texts hold nothing. Rows that share an id count
+    as one document.
     """
-    items = benchmark.select("item_id", bare_words(F.col("text")).alias("item_words")).withColumn("item", template(F.col("item_words")))
-    plain = F.size(F.filter(F.slice("item", F.col("w.at") + 1, F.lit(WINDOW)), lambda w: ~w.isin("#", "@", "~", "")))
-    item_windows = items.select("item_id", "item", F.explode(_windows(F.col("item"))).alias("w")).where(plain >= WINDOW // 2)
+    items = benchmark.select("item_id", bare_words(F.col("text")).alias("item_words"))
+    items = items.select("item_id", template(F.col("item_words")).alias("item"), _lower(F.col("item_words")).alias("item_words"))
+    item_windows = items.select("item_id", F.explode(F.array("item", "item_words")).alias("words")).withColumn("hashed", _hashed(F.col("words")))
+    item_windows = item_windows.select("item_id", "words", F.explode(_windows(F.col("hashed"))).alias("w"))
+    plain = F.size(F.filter(F.slice("words", F.col("w.at") + 1, F.lit(WINDOW)), lambda w: ~w.isin("#", "@", "~", "")))
+    item_windows = item_windows.where(plain >= WINDOW // 2)
     item_windows = broadcast_if_small(item_windows.select("item_id", F.col("w.at").alias("item_at"), "w.window").distinct())
-    doc_windows = documents.select("doc_id", template(bare_words(F.col("text"))).alias("doc")).select("doc_id", F.explode(_windows(F.col("doc"))).alias("w"))
+    doc_words = documents.select("doc_id", bare_words(F.col("text")).alias("words"))
+    hashed = F.array(_hashed(template(F.col("words"))), _hashed(_lower(F.col("words"))))
+    doc_windows = doc_words.select("doc_id", F.explode(hashed).alias("hashed")).select("doc_id", F.explode(_windows(F.col("hashed"))).alias("w"))
     places = (
         doc_windows.select("doc_id", F.col("w.at").alias("doc_at"), "w.window")
         .join(item_windows, "window")
@@ -93,24 +107,28 @@ def find_leaked_items(documents: DataFrame, benchmark: DataFrame, least_share: f
         .withColumn("skipped", F.greatest(F.lit(0), -F.col("shift")))
         .withColumn("doc_words", F.slice("doc_words", F.col("shift") + F.col("skipped") + 1, F.size("item") - F.col("skipped")))
         .withColumn("doc", template(F.col("doc_words")))
+        .withColumn("doc_words", _lower(F.col("doc_words")))
         .withColumn("under", F.slice("item", F.col("skipped") + 1, F.size("doc")))
         .withColumn("item_words", F.slice("item_words", F.col("skipped") + 1, F.size("doc")))
     )
 
     def consistent(positions: Column) -> Column:
         """Each value of the item stands for one value of the document."""
-        slots = F.filter(positions, lambda i: F.get("doc", i).isin("#", "@"))
+        slots = F.filter(positions, lambda i: F.get("under", i).isin("#", "@"))
         values = F.array_distinct(F.transform(slots, lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i).alias("doc"))))
         return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda x: x["item"])))
 
-    same = F.filter(F.sequence(F.lit(0), F.size("doc") - 1), lambda i: F.get("under", i) == F.get("doc", i))
-    verbatim = F.filter("same", lambda i: F.get("item_words", i) == F.get("doc_words", i))
+    def equal_words(i: Column) -> Column:
+        return F.get("item_words", i) == F.get("doc_words", i)
+
+    same = F.filter(F.sequence(F.lit(0), F.size("doc") - 1), lambda i: (F.get("under", i) == F.get("doc", i)) | equal_words(i))
+    verbatim = F.filter("same", equal_words)
     # One place may hold enough by itself; otherwise only runs count, as single
     # words also agree by chance.
     held = F.when((F.size("same") >= least_share * F.size("item")) & consistent(F.col("same")), F.col("same")).otherwise(
         F.array_union(_in_runs(F.col("same"), WINDOW // 2, consistent), _in_runs(F.col("verbatim"), WINDOW))
     )
-    unchanged = F.filter("held", lambda i: ~F.get("doc", i).isin("#", "@") | (F.get("item_words", i) == F.get("doc_words", i)))
+    unchanged = F.filter("held", lambda i: ~F.get("under", i).isin("#", "@") | equal_words(i))
 
     def in_item(positions: Column) -> Column:
         return F.transform(positions, lambda i: i + F.col("skipped"))

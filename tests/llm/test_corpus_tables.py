@@ -64,6 +64,13 @@ def test_benchmark_items_with_words_put_in(spark):
     assert {(r.doc_id, r.reworded) for r in got} == {(1, False), (2, True)}
 
 
+def test_benchmark_items_in_other_case(spark):
+    item = "Yesterday Maria bought 12 Ripe Apples for 3 dollars each and Then Maria gave 5 of them to her friend Tom who ate every one"
+    documents = [(1, f"BEFORE {item.upper()} AFTER"), (2, f"before {item.lower()} after"), (3, "NOTHING OF THE KIND " * 30)]
+    got = find_leaked_items(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.share, r.reworded) for r in got} == {(1, 1.0, False), (2, 1.0, False)}
+
+
 def test_archive_round_trip(spark, workdir):
     big = "<p>ü</p>" * 300
     pages = [(1, "http://a.test/x y", big), (5, "http://b.test/", big), (3, None, big), (2, "http://c.test", "small"), (4, "http://d.test", "small"), (6, "http://e.test", None), (None, "http://f.test", "")]
