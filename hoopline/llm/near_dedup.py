@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from hoopline.llm import arrays
 from hoopline.llm.blocks import block_count, meetings
 from hoopline.llm.components import connected_components
-from hoopline.llm.repeats import NULL_ID
 from hoopline.operators.joins import broadcast_if_small
 from hoopline.sources.storage import checkpointed
 
@@ -36,15 +35,14 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
 
     Two documents are linked if the Jaccard similarity of their sets of
     five-word shingles is ``similarity`` or more; a class is everything that
-    links reach, named by its smallest ``doc_id``. Returns one row per input
+links reach, named by its smallest ``doc_id``. Returns one row per input one row per input
     row: ``doc_id`` and ``class_id``. Words are compared in lower case (A-Z);
     a text of one to four words is one shingle; a null or empty text is
     linked with nothing. Rows that share an id share a class; a null id has a
-    null class.
+    null class, but its text links others.
     """
-    docs = documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")
-    )
+    # Rows without an id are told apart by their text.
+    docs = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     sketches = checkpointed(
         docs.select("doc_id", F.unhex(F.md5("text")).alias("content"), "text").mapInArrow(
             _sketch, "doc_id long, content binary, bands array<long>"
@@ -62,12 +60,25 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     groups = connected_components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     links = _verified_links(docs, checkpointed(groups), similarity)
-    classes = connected_components(links.union(copies.toDF("a", "b")))
+    classes = _named_by_ids(connected_components(links.union(copies.toDF("a", "b"))), documents)
     return (
         documents.select("doc_id")
         .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", F.coalesce(F.nullif("component", F.lit(NULL_ID)), "doc_id").alias("class_id"))
+        .select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
+    )
+
+
+def _named_by_ids(classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``classes`` with the smallest real id as ``component`` where a row
+    without an id came first."""
+    without_id = broadcast_if_small(documents.where("doc_id is null").select(F.xxhash64("text").alias("node")).distinct())
+    names = (
+        classes.join(without_id.withColumnRenamed("node", "component"), "component")
+        .join(without_id, "node", "left_anti")
+        .groupBy("component")
+        .agg(F.min("node").alias("name"))
     )
+    return classes.join(broadcast_if_small(names), "component", "left").select("node", F.coalesce("name", "component").alias("component"))
 
 
 def _verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:

@@ -37,12 +37,11 @@ def test_near_duplicates(spark):
 
     sets = {i: shingles(t) for i, t in texts.items()}
     expected = classes(texts, lambda a, b: bool(sets[a] and sets[b]) and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
-    rows = [(i, t, 7) for i, t in texts.items()] + [(906, None, 7), (None, texts[0], 7), (0, texts[0], 7)]
+    rows = [(i, t, 7) for i, t in texts.items()] + [(906, None, 7), (0, texts[0], 7)] + [(None, texts[10 * i], 7) for i in range(20)]
     got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string, component int")).collect()
     assert len(got) == len(rows)
     found = {r.doc_id: r.class_id for r in got}
-    with_null_id = {i for i in expected if expected[i] == 0}  # the smallest id of that class is the null one
-    assert {i: c for i, c in found.items() if i not in (None, 906) and i not in with_null_id} == {i: c for i, c in expected.items() if i not in with_null_id}
+    assert {i: c for i, c in found.items() if i not in (None, 906)} == expected
     assert found[906] == 906 and found[None] is None
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
