@@ -23,8 +23,9 @@ from hoopline.llm.components import connected_components
 from hoopline.sources.storage import checkpointed
 
 _BLOCKS = 4
-#: Directions that an average vector exceeds, and those that each has at least.
-FILTERS, LEAST_FILTERS = 24, 12
+#: Directions that two vectors just similar enough share on average. Of such
+#: pairs, fewer than five in a thousand then share none, up to ten million vectors.
+SHARED_FILTERS = 27
 #: Vectors compared with each other in one task; larger groups take several.
 BLOCK = 1000
 
@@ -35,13 +36,16 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.95, seed: int
     ``vectors`` has ``vec_id`` and ``embedding``. Returns per row ``vec_id``,
     ``n_links`` (other vectors linked directly), ``component_id`` (the smallest
     id that links reach, its own included) and ``kept`` (whether that is its
-    own). Every link is checked in double precision, so none is wrong; a few
-    in a thousand may be missed. Null, empty and zero vectors, and those with
+    own). Every link is checked in double precision, so none is wrong; of
+    those near ``similarity``, fewer than five in a thousand are missed, at any
+    size up to ten million vectors. Null, empty and zero vectors, and those with
     null or non-finite parts, have no links; vectors of different length are
     not linked. Rows that share an id and a vector count as one vector.
     """
+    # Single-precision vectors stay so until they are compared, which halves what is shuffled.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
     clean = (
-        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+        vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind).alias("embedding"))
         .where("vec_id is not null and size(embedding) > 0")
         .where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
         .where(F.exists("embedding", lambda x: x != 0))
@@ -72,9 +76,9 @@ def link_similar_vectors(vectors: DataFrame, similarity: float = 0.95, seed: int
 
 
 def _links(distinct: DataFrame, similarity: float, seed: int) -> DataFrame:
-    # Directions grow with the vectors, so an average one catches about one.
-    codewords = max(4, int(np.ceil((20 * max(1, distinct.count())) ** (1 / _BLOCKS))))
-    caught = checkpointed(distinct.select("vec_id", "embedding").mapInArrow(_decoder(codewords, seed), "vec_id long, direction long"))
+    codewords = codewords_for(distinct.count())
+    filters = filters_for(codewords**_BLOCKS, similarity)
+    caught = checkpointed(distinct.select("vec_id", "embedding").mapInArrow(_decoder(codewords, filters, seed), "vec_id long, direction long"))
     shared = caught.groupBy("direction").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     return (
         caught.join(shared, "direction")
@@ -87,6 +91,31 @@ def _links(distinct: DataFrame, similarity: float, seed: int) -> DataFrame:
     )
 
 
+def codewords_for(vectors: int) -> int:
+    """Codewords a block. Directions grow with the vectors, so that an average
+    one catches a few at every size."""
+    return max(4, int(np.ceil((20 * max(1, vectors)) ** (1 / _BLOCKS))))
+
+
+def filters_for(directions: int, similarity: float) -> int:
+    """How many of ``directions`` each vector needs, so that two vectors of
+    cosine ``similarity`` share ``SHARED_FILTERS`` on average.
+
+    The more directions there are, the higher the threshold, and the fewer of
+    a vector's directions its neighbours exceed it with too.
+    """
+    normal, spread = NormalDist(), max(1e-9, 1 - similarity**2) ** 0.5
+    filters = float(SHARED_FILTERS)
+    while filters < directions / 2:
+        share = filters / directions
+        threshold = normal.inv_cdf(1 - share)
+        scores = [normal.inv_cdf(1 - share * (i + 0.5) / 50) for i in range(50)]
+        if filters * sum(normal.cdf((similarity * x - threshold) / spread) for x in scores) / 50 >= SHARED_FILTERS:
+            return int(np.ceil(filters))
+        filters *= 1.05
+    return directions
+
+
 def _unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors padded with zeros to equal length, and their lengths."""
     sizes = column.value_lengths().to_numpy(zero_copy_only=False)
@@ -96,19 +125,34 @@ def _unit_vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out / np.linalg.norm(out, axis=1, keepdims=True), sizes
 
 
-def decode(parts: list[np.ndarray], threshold: float) -> np.ndarray:
+def decode(parts: list[np.ndarray], threshold: float, least: int) -> np.ndarray:
     """Numbers of the directions whose four scores in ``parts`` sum to
-    ``threshold`` or more; the threshold sinks until there are enough."""
+    ``threshold`` or more; the threshold sinks until there are ``least``."""
     left, right = (parts[0][:, None] + parts[1]).ravel(), (parts[2][:, None] + parts[3]).ravel()
     while True:
         a, b = np.flatnonzero(left >= threshold - right.max()), np.flatnonzero(right >= threshold - left.max())
         i, j = np.nonzero(left[a][:, None] + right[b] >= threshold)
-        if len(i) >= min(LEAST_FILTERS, len(left) * len(right)):
+        if len(i) >= min(least, len(left) * len(right)):
             return a[i] * len(right) + b[j]
         threshold -= 0.02
 
 
-def _decoder(codewords: int, seed: int):
+def vector_directions(vector: np.ndarray, codes: list[np.ndarray], filters: int) -> np.ndarray:
+    """The directions of a unit vector, ``filters`` at least."""
+    ends = np.cumsum([0, *(book.shape[1] for book in codes)])
+    parts = [book @ vector[a:b] for book, a, b in zip(codes, ends, ends[1:])]
+    share = min(0.5, filters / len(codes[0]) ** _BLOCKS)
+    return decode(parts, NormalDist().inv_cdf(1 - share) * (_BLOCKS / len(vector)) ** 0.5, filters)
+
+
+def codebooks(codewords: int, size: int, seed: int) -> list[np.ndarray]:
+    """Random unit vectors for each block of vectors of ``size`` parts."""
+    random = np.random.default_rng([seed, size])
+    books = [random.standard_normal((codewords, len(x))) for x in np.array_split(np.arange(size), _BLOCKS)]
+    return [x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9) for x in books]
+
+
+def _decoder(codewords: int, filters: int, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes: dict[int, list[np.ndarray]] = {}
         for batch in batches:
@@ -118,13 +162,8 @@ def _decoder(codewords: int, seed: int):
             directions = []
             for vector, size in zip(vectors, sizes.tolist()):
                 if size not in codes:
-                    random = np.random.default_rng([seed, size])
-                    books = [random.standard_normal((codewords, len(x))) for x in np.array_split(np.arange(size), _BLOCKS)]
-                    codes[size] = [x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9) for x in books]
-                ends = np.cumsum([0, *(book.shape[1] for book in codes[size])])
-                parts = [book @ vector[a:b] for book, a, b in zip(codes[size], ends, ends[1:])]
-                share = min(0.5, FILTERS / codewords**_BLOCKS)
-                directions.append(decode(parts, NormalDist().inv_cdf(1 - share) * (_BLOCKS / size) ** 0.5))
+                    codes[size] = codebooks(codewords, size, seed)
+                directions.append(vector_directions(vector[:size], codes[size], filters))
             counts = [len(x) for x in directions]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("vec_id").to_numpy(), counts)), pa.array(np.concatenate(directions) * 4096 + np.repeat(sizes % 4096, counts))],

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from hoopline.llm.embedding_links import link_similar_vectors
+from hoopline.llm.embedding_links import codebooks, codewords_for, filters_for, link_similar_vectors, vector_directions
 from hoopline.llm.near_dedup import near_duplicate_classes
 
 
@@ -62,3 +62,14 @@ def test_linked_vectors(spark):
     assert (found <= degrees).all() and found.sum() >= 0.98 * degrees.sum()
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(1000, 1006))
     assert all(got[i].kept == (got[i].component_id == i) and got[i].component_id <= i for i in range(len(rows)))
+
+
+def test_vectors_near_the_threshold_share_directions_in_large_tables():
+    random_, size, codewords = np.random.default_rng(3), 64, codewords_for(10_000_000)
+    codes, filters = codebooks(codewords, size, 5), filters_for(codewords**4, 0.95)
+    missed = 0
+    for _ in range(1000):
+        a, b = np.linalg.qr(random_.standard_normal((size, 2)))[0].T
+        near = 0.95 * a + (1 - 0.95**2) ** 0.5 * b
+        missed += not np.intersect1d(vector_directions(a, codes, filters), vector_directions(near, codes, filters)).size
+    assert missed <= 10
