@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hoopline.llm.decontamination import find_leaked_items
 from hoopline.llm.language import document_languages
-from hoopline.llm.licenses import scan_licenses
+from hoopline.llm.licenses import HEADERS, scan_licenses, standard_templates
 from hoopline.llm.mixing import mix_sources, source_targets
 from hoopline.llm.token_totals import commit_batch, token_totals
 from hoopline.llm.warc import read_warc, write_warc
@@ -94,6 +94,18 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     assert got == {"p/LICENSE": ("MIT", None), "p/a/b/x.py": ("MIT", "p"), "p/c/COPYING": ("Apache-2.0", None), "p/c/d/y.py": ("Apache-2.0", "p/c"), "p/c/z.py": ("MIT", None), "q/w.py": (None, None), None: (None, None)}
 
 
+def test_full_licences_headers_and_identifiers(spark):
+    texts = dict(standard_templates())  # the last of each name is the full text
+    holder = "Copyright (c) 2021 Some Body\n\n"  # made up for the test
+    full = ["MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "BSD-3-Clause", "MPL-2.0", "Apache-2.0"]
+    files = [(f"{name}/full/LICENSE", holder + texts[name], name) for name in full]
+    files += [(f"{name}/{i}/x", start + holder + text + end + "\nint main() { return 0; }\n" * 50, name) for name, text in HEADERS.items() for i, (start, end) in enumerate([("/* ", " */\n")])]
+    files += [(f"{name}/hash/x.py", "# " + (holder + text).replace("\n", "\n# ") + "\n\nimport os\n" * 50, name) for name, text in HEADERS.items()]
+    files += [("s/a.c", "// SPDX-License-Identifier: Apache-2.0\ncode", "Apache-2.0"), ("s/b.c", "/* SPDX-License-Identifier: MIT OR GPL-2.0-only */", "MIT OR GPL-2.0-only")]
+    got = scan_licenses(spark.createDataFrame(files, "path string, text string, expected string")).select("file.path", "file.expected", "license", "inherited_from").collect()
+    assert [r for r in got if r.license != r.expected or r.inherited_from is not None] == []
+
+
 def test_token_totals_follow_changes(spark, workdir):
     tokenizers = {"bytes": f"{workdir}/bytes.tiktoken"}
     with open(tokenizers["bytes"], "w") as file:  # a vocabulary of single bytes
