@@ -85,12 +85,12 @@ def gram_hashes(values: np.ndarray, n: int) -> np.ndarray:
         size *= 2
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word in ``data``, and the offsets of each
-    text's words among them. A word is a run of bytes other than ASCII white
-    space; none crosses the border of two texts."""
+    text's words among them. A word is a run of bytes that are no gap (by
+    default ASCII white space); none crosses the border of two texts."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~is_gap[data]
     starts_here = inside[1:-1] & ~inside[:-2]
     ends_here = inside[1:-1] & ~inside[2:]
     borders = offsets[(offsets > 0) & (offsets < len(data))]
@@ -125,7 +125,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_val
     return mix(out)
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive ``values``."""
     block, size = values, 1
     while size * 2 <= width:
         block = np.minimum(block[:-size], block[size:])
@@ -143,7 +144,7 @@ def window_runs(grams: np.ndarray, allowed: np.ndarray, width: int) -> tuple[np.
     """
     if len(grams) < width:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    lowest = _sliding_minimum(grams, width)
+    lowest = sliding_minimum(grams, width)
     allowed = allowed[: len(lowest)]
     # A run also ends where its gram drops out, though the same gram may follow:
     # two equal windows of periodic text are in different runs.
