@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 
 _RANDOM = np.random.default_rng(20_240_607)
 BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: The same for letters A to Z as for a to z.
+LOWER_VALUES = BYTE_VALUES.copy()
+LOWER_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _PIECE = 1 << 20
 

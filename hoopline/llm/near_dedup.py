@@ -99,15 +99,11 @@ def _verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> Da
     )
 
 
-_LOWER_VALUES = arrays.BYTE_VALUES.copy()
-_LOWER_VALUES[ord("A") : ord("Z") + 1] = arrays.BYTE_VALUES[ord("a") : ord("z") + 1]
-
-
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and hash of every shingle, with repeats."""
     data, offsets = arrays.text_bytes(column)
     starts, ends, offsets = arrays.word_spans(data, offsets)
-    words = arrays.span_hashes(data, starts, ends, _LOWER_VALUES)
+    words = arrays.span_hashes(data, starts, ends, arrays.LOWER_VALUES)
     grams = arrays.gram_hashes(words, SHINGLE_WORDS)
     at = np.arange(len(grams))
     row = np.searchsorted(offsets, at, side="right") - 1
