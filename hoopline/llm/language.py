@@ -9,14 +9,16 @@ the model knows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopline.operators.joins import broadcast_if_small
+
 UNDETERMINED = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -51,18 +53,20 @@ class LanguageModel:
 
 
 def train_language_model(
-    labelled: DataFrame, max_documents: int = 10_000, max_words: int = 50_000, max_grams: int = 100_000
+    labelled: DataFrame, max_documents: int = 4_000, max_words: int = 20_000, max_grams: int = 40_000
 ) -> LanguageModel:
     """Learn from ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    At most about ``max_documents`` rows are read, chosen by a hash of their
-    id, and the most frequent words and n-grams are kept, so the model has a
-    fixed size bound. Rows with null text or language teach nothing; without
-    any labelled row the model knows no language.
+    Of each language about ``max_documents`` rows are read at most, chosen by
+    a hash of their id, and its ``max_words`` most frequent words and
+    ``max_grams`` most frequent n-grams are kept; so the model's size has a
+    bound, and a rare language loses nothing to the others. Rows with null
+    text or language teach nothing; without any labelled row the model knows
+    no language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    rows = max(1, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_documents / rows)) )
+    sizes = labelled.groupBy("lang").agg((F.lit(1_000_000.0) * max_documents / F.count(F.lit(1))).alias("share"))
+    sample = labelled.join(broadcast_if_small(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share"))
     words = (
         sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("token"))
         .groupBy("lang", "token")
@@ -100,17 +104,17 @@ def train_language_model(
 
 
 def _most_frequent(counts: DataFrame, most: int) -> list[tuple[str, dict[str, int]]]:
-    """The tokens seen three times or more, at most ``most``, with their counts per language."""
-    by_token = counts.groupBy("token").agg(
-        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "count"))).alias("counts")
-    )
-    top = by_token.where("total >= 3").orderBy(F.desc("total"), "token").limit(most)
-    return [(row.token, row.counts) for row in top.collect()]
+    """The ``most`` most frequent tokens of each language, with their counts in all languages."""
+    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "token")
+    top = counts.withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= most).select("token").distinct()
+    entries = F.collect_list(F.struct("lang", "count"))
+    rows = counts.join(top, "token").groupBy("token").agg(F.map_from_entries(entries).alias("counts")).orderBy("token")
+    return [(row.token, row.counts) for row in rows.collect()]
 
 
-def _log_frequencies(known: Iterable[tuple[str, dict[str, int]]], languages: list[str]) -> np.ndarray:
+def _log_frequencies(known: list[tuple[str, dict[str, int]]], languages: list[str]) -> np.ndarray:
     counts = np.array([[by_lang.get(lang, 0) for lang in languages] for _, by_lang in known], np.float64)
-    counts = counts.reshape(-1, len(languages)) + 0.5
+    counts = counts.reshape(len(known), len(languages)) + 0.5
     return np.log(counts / np.maximum(counts.sum(axis=0), 1)).astype(np.float32)
 
 
@@ -119,22 +123,14 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     for a text column. ``und`` with score 0 where the text is null or has no
     letters, or the model knows no language."""
 
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = _CachedScores(model)
-        languages, probabilities = [], []
-        for text in texts:
-            words = _WORD.findall(text.lower()) if text else []
-            if not words or not model.languages:
-                languages.append(UNDETERMINED)
-                probabilities.append(0.0)
-                continue
-            total = scores.total(words)
-            share = np.exp(total - total.max())
-            languages.append(model.languages[int(total.argmax())])
-            probabilities.append(float(1 / share.sum()))
-        return pd.DataFrame({"lang": languages, "score": probabilities})
-
-    return F.pandas_udf(identify, "lang string, score double")(text)
+        for texts in batches:
+            found = [scores.best(text) if text and model.languages else (UNDETERMINED, 0.0) for text in texts]
+            yield pd.DataFrame(found, columns=["lang", "score"])
+
+    # Not deterministic in name, so that a filter on the result does not evaluate it again.
+    return F.pandas_udf(identify, "lang string, score double").asNondeterministic()(text)
 
 
 class _CachedScores(dict):
@@ -153,6 +149,16 @@ class _CachedScores(dict):
         self[word] = number
         return number
 
+    def best(self, text: str) -> tuple[str, float]:
+        """The most probable language of ``text``, and its probability."""
+        words = _WORD.findall(text.lower())
+        # Number signs such as "²" pass for word characters but are no letters.
+        if not any(c.isalpha() for word in words for c in word):
+            return UNDETERMINED, 0.0
+        total = self.total(words)
+        share = np.exp(total - total.max())
+        return self._model.languages[int(total.argmax())], float(1 / share.sum())
+
     def total(self, words: list[str]) -> np.ndarray:
         if len(self) > _CACHED_WORDS:
             self.clear()

@@ -55,7 +55,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int
         .withColumn("fills_at", F.col("limit") / F.col("weight"))
         .withColumn("level", level)
         # The sources that fill up come first; the first that does not sets the level.
-        .withColumn("level", F.coalesce(F.min(F.when(F.col("fills_at") > F.col("level"), F.struct("fills_at", "source", "level"))).over(every)["level"], F.lit(float("inf"))))
+        .withColumn("level", F.coalesce(F.min(F.when(F.col("fills_at") > F.col("level"), F.struct("fills_at", F.isnull("source"), "source", "level"))).over(every)["level"], F.lit(float("inf"))))
         .select("source", "source_size", F.least("limit", F.col("weight") * F.col("level")).alias("target"))
     )
 
