@@ -4,8 +4,8 @@ A signature samples the five-word shingles of a text by their counts: every
 shingle starts a Poisson process whose rate is its count, each arrival goes
 to a random component, and a component keeps its first arrival. Two texts
 agree in a component with the probability Jaccard similarity of their counts.
-Texts that agree in a whole band are candidates; candidates are linked if the
-share of shingles they have in common reaches the threshold exactly.
+Texts that agree in a whole band are candidates; candidates are linked if this
+similarity, computed from all their shingles, reaches the threshold.
 """
 
 from __future__ import annotations
@@ -33,10 +33,12 @@ _HASH_BITS = np.uint64(52)
 def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The class of near duplicates each document belongs to.
 
-    Two documents are linked if the Jaccard similarity of their sets of
-    five-word shingles is ``similarity`` or more; a class is everything that
-links reach, named by its smallest ``doc_id``. Returns one row per input one row per input
-    row: ``doc_id`` and ``class_id``. Words are compared in lower case (A-Z);
+    Two documents are linked if the probability Jaccard similarity of their
+    five-word shingles is ``similarity`` or more. It compares how often each
+    shingle occurs relative to the others; where none is repeated it is the
+    Jaccard similarity of the sets. A class is everything that links reach,
+    named by its smallest ``doc_id``. Returns one row per input row:
+    ``doc_id`` and ``class_id``. Words are compared in lower case (A-Z);
     a text of one to four words is one shingle; a null or empty text is
     linked with nothing. Rows that share an id share a class; a null id has a
     null class, but its text links others.
@@ -91,8 +93,8 @@ def _verified_links(docs: DataFrame, groups: DataFrame, similarity: float) -> Da
     members = broadcast_if_small(groups.join(sizes, "component").withColumnRenamed("node", "doc_id"))
     return (
         docs.join(members, "doc_id")
-        .mapInArrow(_shingle_sets, "doc_id long, component long, blocks int, shingles binary")
-        .select("doc_id", "shingles", F.explode(meetings(F.col("component"), F.col("doc_id"), F.col("blocks"))).alias("meeting"))
+        .mapInArrow(_shingle_sets, "doc_id long, component long, blocks int, shingles binary, counts binary")
+        .select("doc_id", "shingles", "counts", F.explode(meetings(F.col("component"), F.col("doc_id"), F.col("blocks"))).alias("meeting"))
         .repartition("meeting")
         .sortWithinPartitions("meeting", "doc_id")
         .mapInArrow(_linker(similarity), "a long, b long")
@@ -159,12 +161,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         rows, hashes = _shingles(batch.column("text"))
-        keys = np.unique((rows.astype(np.uint64) << _HASH_BITS) | (hashes >> np.uint64(12)))
+        keys, counts = np.unique((rows.astype(np.uint64) << _HASH_BITS) | (hashes >> np.uint64(12)), return_counts=True)
         borders = np.searchsorted(keys >> _HASH_BITS, np.arange(batch.num_rows + 1))
         sets = (keys >> np.uint64(20)).astype(np.uint32)
         others = [batch.column(c) for c in ("doc_id", "component", "blocks")]
-        packed = pa.array([sets[a:b].tobytes() for a, b in zip(borders, borders[1:])], pa.binary())
-        yield pa.RecordBatch.from_arrays([*others, packed], names=["doc_id", "component", "blocks", "shingles"])
+        counts, spans = counts.astype(np.uint32), list(zip(borders, borders[1:]))
+        packed = pa.array([sets[a:b].tobytes() for a, b in spans], pa.binary())
+        # Null where no shingle is repeated.
+        repeated = pa.array([counts[a:b].tobytes() if (counts[a:b] > 1).any() else None for a, b in spans], pa.binary())
+        yield pa.RecordBatch.from_arrays([*others, packed, repeated], names=["doc_id", "component", "blocks", "shingles", "counts"])
 
 
 def _linker(similarity: float):
@@ -172,23 +177,46 @@ def _linker(similarity: float):
         for table in arrays.whole_groups(batches, "meeting", 2000):
             docs, meeting = table["doc_id"].to_numpy(), table["meeting"].to_numpy()
             values, offsets = arrays.binary_values(table["shingles"], np.uint32)
+            counts = [None if c is None else np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()]
             borders = [0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1), len(docs)]
-            found = [(a + i, a + j) for a, b in zip(borders, borders[1:]) for i, j in spanning_links(values, offsets[a : b + 1], similarity)]
+            found = [(a + i, a + j) for a, b in zip(borders, borders[1:]) for i, j in spanning_links(values, offsets[a : b + 1], counts[a:b], similarity)]
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(docs[a]), pa.array(docs[b])], names=["a", "b"])
 
     return link
 
 
-def spanning_links(values: np.ndarray, offsets: np.ndarray, similarity: float) -> list[tuple[int, int]]:
-    """Pairs of sets whose Jaccard similarity is ``similarity`` or more, enough
-    of them to connect all sets that such pairs connect.
+def probability_jaccard(a: np.ndarray, a_counts: np.ndarray, b: np.ndarray, b_counts: np.ndarray) -> float:
+    """Chance that the first arrivals of two weighted sets are the same element."""
+    elements = np.union1d(a, b)
+    x, y = np.zeros(len(elements)), np.zeros(len(elements))
+    x[np.searchsorted(elements, a)], y[np.searchsorted(elements, b)] = a_counts, b_counts
+    # Against a shared element, others weigh by whichever side favours them more.
+    order = np.argsort(y / np.maximum(x, 1e-300))
+    x, y = x[order], y[order]
+    ratio = y / np.maximum(x, 1e-300)
+    upto = np.searchsorted(ratio, ratio, side="right")
+    shared = (x > 0) & (y > 0)
+    own, other = np.append(0, np.cumsum(x))[upto][shared], (y.sum() - np.append(0, np.cumsum(y))[upto])[shared]
+    return float((1 / (own / x[shared] + other / y[shared])).sum())
 
-    Set ``i`` is ``values[offsets[i]:offsets[i + 1]]``, without repeats.
+
+def spanning_links(values: np.ndarray, offsets: np.ndarray, counts: list[np.ndarray | None], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of weighted sets whose probability Jaccard similarity is
+    ``similarity`` or more, enough of them to connect all sets that such pairs connect.
+
+    Set ``i`` is ``values[offsets[i]:offsets[i + 1]]``, ascending and without
+    repeats; its weights are ``counts[i]``, or all 1 if that is ``None``.
     """
     count, sizes = len(offsets) - 1, np.diff(offsets)
+    weighted = np.array([c is not None for c in counts], bool)
     _, number = np.unique(values[offsets[0] : offsets[-1]], return_inverse=True)
     offsets = offsets - offsets[0]
+
+    def similar(i: int, j: int) -> bool:
+        a, b = ((number[offsets[k] : offsets[k + 1]], 1 if counts[k] is None else counts[k]) for k in (i, j))
+        return probability_jaccard(*a, *b) >= similarity
+
     held = np.zeros(len(number), np.int32)  # 1 for the values of set i
     label, links = np.arange(count), []
     for i in range(count - 1):
@@ -199,8 +227,10 @@ def spanning_links(values: np.ndarray, offsets: np.ndarray, similarity: float) -
         sums = np.append(0, np.cumsum(held[number[offsets[i + 1] :]]))
         held[own] = 0
         common = np.diff(sums[offsets[i + 1 :] - offsets[i + 1]])
-        for j in np.flatnonzero((common > 0) & (common >= similarity * (sizes[i] + sizes[i + 1 :] - common))) + i + 1:
-            if label[j] != label[i]:
+        even = ~(weighted[i + 1 :] | weighted[i])
+        linked = common >= similarity * (sizes[i] + sizes[i + 1 :] - common)
+        for j in np.flatnonzero((common > 0) & (linked | ~even)) + i + 1:
+            if label[j] != label[i] and (even[j - i - 1] or similar(i, j)):
                 label[label == label[j]] = label[i]
                 links.append((i, int(j)))
     return links

@@ -20,9 +20,6 @@ from hoopline.sources.storage import batch_folder, committed_batch_folders
 KEYS = ["source", "lang", "tokenizer"]
 #: How byte-level BPE vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space and words are cut to this many characters before they are
-#: merged, as merging takes time with the square of a word's length.
-_LONGEST_WORD = 2000
 
 
 def count_tokens(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
@@ -49,20 +46,13 @@ def count_tokens(changes: DataFrame, tokenizers: dict[str, str]) -> DataFrame:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for name, encoding in encodings.items():
-                tokens = [sum(len(encoding.encode_ordinary(part)) for part in _parts(text)) if text else 0 for text in texts]
+                tokens = [len(encoding.encode_ordinary(text)) if text else 0 for text in texts]
                 columns = [batch.column(c) for c in others]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([name] * len(texts), pa.string()), pa.array(tokens, pa.int64())], names=[*others, "tokenizer", "tokens"])
 
     return changes.select(*others, "text").mapInArrow(count, schema)
 
 
-def _parts(text: str) -> list[str]:
-    """The text, or pieces of it where a run without spaces is very long."""
-    if len(text) <= _LONGEST_WORD or max(map(len, text.split(" "))) <= _LONGEST_WORD:
-        return [text]
-    return [text[i : i + _LONGEST_WORD] for i in range(0, len(text), _LONGEST_WORD)]
-
-
 def commit_batch(changes: DataFrame, batch_id: int, root: str, tokenizers: dict[str, str]) -> bool:
     """Add one batch of ``changes`` to the totals under ``root``.
 
