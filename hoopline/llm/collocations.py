@@ -5,15 +5,16 @@ their texts with polynomials over word hashes, add up equal fingerprints, and
 shuffle only these sums with a pointer to a document that holds the phrase.
 Frequent phrases alone are read back from those documents.
 
-A phrase is no more frequent than its parts, so counting goes by length:
-pairs are counted where both words are frequent, and longer phrases where
-every pair in them is. What is frequent travels as a bitmap of fixed size. In
-a corpus that fills it up, more rare phrases are counted in vain, but none is
-lost.
+A phrase is no more frequent than its parts, so most phrases are ruled out
+first, length by length: pairs are looked at where both words may be frequent,
+and phrases of three where both pairs may be. These rough counts are by a few
+bits of the fingerprint and travel as bitmaps of fixed size. In a corpus that
+fills the bitmaps, more rare phrases are counted in vain, but none is lost.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,12 @@ from hoopline.sources.storage import checkpointed
 
 #: Longest phrase, in words.
 LONGEST = 5
-#: Bits of the bitmap that tells which fingerprints may be frequent (16 MB).
-FILTER_BITS = 1 << 27
+#: Length up to which phrases are ruled out before they are counted.
+FILTERED = 3
+#: Bits of a bitmap that tells which fingerprints may be frequent (8 MB).
+FILTER_BITS = 1 << 26
+#: Bits of a fingerprint that rough counts are by; fewer are shuffled faster.
+_ROUGH = np.uint64((1 << 40) - 1)
 #: Fingerprints a task adds up before it passes them on.
 _HELD = 2_000_000
 #: Frequent phrases (of 24 bytes each) sent to all executors at most.
@@ -38,7 +43,6 @@ _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _IS_GAP = _ENDS_PIECE.copy()
 _IS_GAP[[0x20, 0x09]] = True
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
-_COUNTS = "fingerprint long, second long, count long, document long"
 
 
 def mine_collocations(documents: DataFrame, least_count: int = 100, covered_percent: int = 100, top: int = 2000) -> DataFrame:
@@ -103,37 +107,34 @@ def frequent_phrases(documents: DataFrame, least_count: int) -> DataFrame:
     docs = documents.select(
         lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.xxhash64("doc_id", "text").alias("document"), F.coalesce("text", F.lit("")).alias("text")
     )
-    words = checkpointed(_counted(docs, [1], None, least_count))
-    pairs = checkpointed(_counted(docs, [2], _bitmap(words), least_count))
-    longer = _counted(docs, list(range(3, LONGEST + 1)), _bitmap(pairs), least_count)
-    phrases = checkpointed(words.where(F.col("second") != 0).union(pairs).union(longer))
+    filters: list[bytes] = []
+    for size in range(1, FILTERED + 1):
+        rough = docs.select("lang_key", "text").mapInArrow(_rough_counter(size, list(filters)), "fingerprint long, count long")
+        filters.append(_bitmap(rough.groupBy("fingerprint").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count)))
+    exact = docs.select("lang_key", "document", "text").mapInArrow(_counter(filters), "fingerprint long, count long, second long, document long")
+    sums = exact.groupBy("fingerprint", "second").agg(F.sum("count").alias("count"), F.min("document").alias("document"))
+    # A language's total has its key for a fingerprint, and 0 for the second.
+    counted = checkpointed(sums.where((F.col("count") >= least_count) | (F.col("second") == 0)))
+    phrases = counted.where("second <> 0")
     pointers = phrases.groupBy("document").agg(*[F.collect_list(c).alias(c) for c in ("fingerprint", "second", "count")])
     if phrases.count() <= _BROADCAST_PHRASES:
         pointers = F.broadcast(pointers)
     read = docs.join(pointers, "document").mapInArrow(_read_phrases, "lang string, phrase string, size int, count long")
-    totals = words.where("second = 0").select(F.col("fingerprint").alias("lang_key"), F.col("count").alias("n"))
+    totals = counted.where("second = 0").select(F.col("fingerprint").alias("lang_key"), F.col("count").alias("n"))
     # Rows that are equal in id and text all give the phrases they point to.
     return read.distinct().withColumn("lang_key", F.xxhash64("lang")).join(totals, "lang_key").drop("lang_key")
 
 
-def _counted(docs: DataFrame, sizes: list[int], allowed: bytes | None, least_count: int) -> DataFrame:
-    """Fingerprints of ``sizes`` words with their counts and a document that
-    has them. With the words come the languages' totals, as ``second`` 0."""
-    parts = docs.select("lang_key", "document", "text").mapInArrow(_counter(sizes, allowed), _COUNTS)
-    sums = parts.groupBy("fingerprint", "second").agg(F.sum("count").alias("count"), F.min("document").alias("document"))
-    return sums.where((F.col("count") >= least_count) | (F.col("second") == 0))
-
-
 def _bitmap(phrases: DataFrame) -> bytes:
     """One bit for each of ``FILTER_BITS`` classes of fingerprints: whether
-    any of ``phrases`` is in it."""
+    any of ``phrases`` is in it. Compressed, as it is sent to every task."""
     slot = F.col("fingerprint").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
     blocks = phrases.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     out = bytearray(FILTER_BITS // 8)
-    for row in blocks.toLocalIterator():
+    for row in blocks.collect():
         size = len(row.bits)
         out[(row.block - 1) * size : row.block * size] = row.bits
-    return bytes(out)
+    return zlib.compress(out, 1)
 
 
 class _Grams:
@@ -157,88 +158,117 @@ class _Grams:
         return arrays.gram_hashes(self.words, size)[at], arrays.gram_hashes(arrays.mix(self.words + _SECOND), size)[at]
 
 
-def _counter(sizes: list[int], allowed: bytes | None):
+def _maybe_frequent(grams: _Grams, size: int, filters: list[np.ndarray]) -> np.ndarray:
+    """Where phrases of ``size`` words start that no filter rules out;
+    ``filters`` are for phrases of one word, two words and so on."""
+    at, part = grams.of_size(size), min(size, len(filters))
+    if part:
+        bits = filters[part - 1]
+        slots = arrays.gram_hashes(grams.words, part) & np.uint64(FILTER_BITS - 1)
+        frequent = (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        for k in range(size - part + 1):
+            at = at[frequent[at + k]]
+    return at
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for a, b in arrays.row_slices(batch.column("text")):
+            yield batch.slice(a, b - a)
+
+
+def _rough_counter(size: int, filters: list[bytes]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if allowed is None else np.frombuffer(allowed, np.uint8)
-        held = _Sums()
-        for whole in batches:
-            for a, b in arrays.row_slices(whole.column("text")):
-                batch = whole.slice(a, b - a)
-                grams = _Grams(batch.column("text"), batch.column("lang_key"))
-                documents = batch.column("document").to_numpy()
-                if bits is None:
-                    keys, first = np.unique(batch.column("lang_key").to_numpy(), return_inverse=True)
-                    held.add(keys.view(np.uint64), np.zeros(len(keys), np.uint64), np.bincount(first[grams.row], minlength=len(keys)), np.zeros(len(keys), np.int64))
-                else:
-                    # A phrase may be frequent if all its parts of this size are.
-                    part = min(sizes) - 1
-                    slots = arrays.gram_hashes(grams.words, part) & np.uint64(FILTER_BITS - 1)
-                    frequent = (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                for size in sizes:
-                    at = grams.of_size(size)
-                    if bits is not None:
-                        for k in range(size - part + 1):
-                            at = at[frequent[at + k]]
-                    held.add(*grams.fingerprints(size, at), np.ones(len(at), np.int64), documents[grams.row[at]])
-                yield from held.when_full(_HELD)
-        yield from held.when_full(0)
+        sums, bitmaps = _Sums(), [np.frombuffer(zlib.decompress(f), np.uint8) for f in filters]
+        for batch in _slices(batches):
+            grams = _Grams(batch.column("text"), batch.column("lang_key"))
+            at = _maybe_frequent(grams, size, bitmaps)
+            yield from sums.add(arrays.gram_hashes(grams.words, size)[at] & _ROUGH, np.ones(len(at), np.int64))
+        yield from sums.rest()
+
+    return count
+
+
+def _counter(filters: list[bytes]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, bitmaps = _Sums(), [np.frombuffer(zlib.decompress(f), np.uint8) for f in filters]
+        for batch in _slices(batches):
+            grams = _Grams(batch.column("text"), batch.column("lang_key"))
+            documents = batch.column("document").to_numpy()
+            keys, lang = np.unique(batch.column("lang_key").to_numpy().view(np.uint64), return_inverse=True)
+            none = np.zeros(len(keys), np.int64)
+            yield from sums.add(keys, np.bincount(lang[grams.row], minlength=len(keys)), none.view(np.uint64), none)
+            for size in range(1, LONGEST + 1):
+                at = _maybe_frequent(grams, size, bitmaps)
+                first, second = grams.fingerprints(size, at)
+                yield from sums.add(first, np.ones(len(at), np.int64), second, documents[grams.row[at]])
+        yield from sums.rest()
 
     return count
 
 
 class _Sums:
-    """Counts by fingerprint, added up now and then."""
+    """Counts by fingerprint, added up whenever ``_HELD`` have come together."""
 
     def __init__(self) -> None:
         self._parts: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, *part: np.ndarray) -> None:
+    def add(self, *part: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take fingerprints and counts, and maybe second fingerprints and
+        documents; pass all on when adding up does not make them fewer."""
         self._parts.append(part)
+        if sum(len(p[0]) for p in self._parts) > _HELD:
+            self._parts = [self._summed()]
+            if len(self._parts[0][0]) > _HELD // 2:
+                yield from self.rest()
 
-    def when_full(self, most: int) -> Iterator[pa.RecordBatch]:
-        """Pass everything on if adding up leaves more than half of ``most``."""
-        if sum(len(p[0]) for p in self._parts) <= most:
-            return
-        first, second, count, document = (np.concatenate(x) for x in zip(*self._parts))
+    def _summed(self) -> tuple[np.ndarray, ...]:
+        first, count, *others = (np.concatenate(x) for x in zip(*self._parts))
         order = np.argsort(first)
-        first, second = first[order], second[order]
-        opens = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
-        sums = np.add.reduceat(count[order], opens), np.minimum.reduceat(document[order], opens)
-        self._parts = [(first[opens], second[opens], *sums)]
-        if len(opens) > most // 2:
-            first, second, count, document = self._parts.pop()
-            columns = [first.view(np.int64), second.view(np.int64), count, document]
-            whole = pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names=["fingerprint", "second", "count", "document"])
-            yield from (whole.slice(i, 100_000) for i in range(0, len(opens), 100_000))
+        first = first[order]
+        opens = np.append(True, first[1:] != first[:-1])[: len(first)]
+        if others:
+            second = others[0][order]
+            opens[1:] |= second[1:] != second[:-1]
+        at = np.flatnonzero(opens)
+        if not len(at):
+            return first, count, *others
+        counts = np.add.reduceat(count[order], at)
+        return (first[at], counts, second[at], np.minimum.reduceat(others[1][order], at)) if others else (first[at], counts)
+
+    def rest(self) -> Iterator[pa.RecordBatch]:
+        if self._parts:
+            columns = [pa.array(x.view(np.int64)) for x in self._summed()]
+            self._parts = []
+            whole = pa.RecordBatch.from_arrays(columns, names=["fingerprint", "count", "second", "document"][: len(columns)])
+            yield from (whole.slice(i, 100_000) for i in range(0, len(whole), 100_000))
 
 
 def _read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the phrases that the rows point to; one counts as found
     if both of its fingerprints agree with the text."""
-    for whole in batches:
-        for a, b in arrays.row_slices(whole.column("text")):
-            batch = whole.slice(a, b - a)
-            lang_keys, langs = batch.column("lang_key"), batch.column("lang").to_pylist()
-            grams = _Grams(batch.column("text"), lang_keys)
-            wanted, second, count = (batch.column(c).flatten().to_numpy() for c in ("fingerprint", "second", "count"))
-            order = np.argsort(wanted.view(np.uint64))
-            wanted, second, count = wanted.view(np.uint64)[order], second.view(np.uint64)[order], count[order]
-            rows: list[tuple] = []
-            for size in range(1, LONGEST + 1):
-                at = grams.of_size(size)
-                hashes, checks = grams.fingerprints(size, at)
-                hashes, first = np.unique(hashes, return_index=True)
-                place = np.minimum(np.searchsorted(hashes, wanted), max(len(hashes) - 1, 0))
-                if not len(hashes):
-                    continue
-                found = np.flatnonzero((hashes[place] == wanted) & (checks[first[place]] == second))
-                at = at[first[place[found]]]
-                for i, s, e, n in zip(grams.row[at].tolist(), grams.starts[at].tolist(), grams.ends[at + size - 1].tolist(), count[found].tolist()):
-                    words = grams.data[s:e].tobytes().lower().split()
-                    rows.append((langs[i], b" ".join(words).decode(), size, n))
-            columns = list(zip(*rows)) or [(), (), (), ()]
-            types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names=["lang", "phrase", "size", "count"])
+    for batch in _slices(batches):
+        langs = batch.column("lang").to_pylist()
+        grams = _Grams(batch.column("text"), batch.column("lang_key"))
+        wanted, second, count = (batch.column(c).flatten().to_numpy() for c in ("fingerprint", "second", "count"))
+        order = np.argsort(wanted.view(np.uint64))
+        wanted, second, count = wanted.view(np.uint64)[order], second.view(np.uint64)[order], count[order]
+        rows: list[tuple] = []
+        for size in range(1, LONGEST + 1):
+            at = grams.of_size(size)
+            hashes, checks = grams.fingerprints(size, at)
+            hashes, first = np.unique(hashes, return_index=True)
+            place = np.minimum(np.searchsorted(hashes, wanted), max(len(hashes) - 1, 0))
+            if not len(hashes):
+                continue
+            found = np.flatnonzero((hashes[place] == wanted) & (checks[first[place]] == second))
+            at = at[first[place[found]]]
+            for i, s, e, n in zip(grams.row[at].tolist(), grams.starts[at].tolist(), grams.ends[at + size - 1].tolist(), count[found].tolist()):
+                words = grams.data[s:e].tobytes().lower().split()
+                rows.append((langs[i], b" ".join(words).decode(), size, n))
+        columns = list(zip(*rows)) or [(), (), (), ()]
+        types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], names=["lang", "phrase", "size", "count"])
 
 
 def collocations_of_documents(spark, data_dir: str) -> DataFrame:

@@ -2,16 +2,17 @@
 on rows made up for the test."""
 
 import os
+import random
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopline.llm.decontamination import find_leaked_items
-from hoopline.llm.language import document_languages
+from hoopline.llm.language import document_languages, identify_language, train_language_model
 from hoopline.llm.licenses import HEADERS, scan_licenses, standard_templates
 from hoopline.llm.mixing import mix_sources, source_targets
-from hoopline.llm.token_totals import commit_batch, token_totals
+from hoopline.llm.token_totals import commit_batch, count_tokens, token_totals
 from hoopline.llm.warc import read_warc, write_warc
 
 
@@ -32,6 +33,40 @@ def test_targets_share_what_is_cut_off(spark):
     assert got == pytest.approx({"a": 30, "b": 1180 * 2 / 3, "c": 1180 / 3, None: 0})
 
 
+def plain_targets(sizes, weights, most):
+    """Share by weight; sources over their limit stop there, until none is over."""
+    order = sorted(sizes, key=lambda s: (s is None, s))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
+    full, total = set(), sum(sizes.values())
+    while True:
+        rest = total - sum(most * sizes[s] for s in full)
+        level = rest / sum(weight[s] for s in order if s not in full) if len(full) < len(order) else 0
+        over = {s for s in order if s not in full and weight[s] * level > most * sizes[s]}
+        if not over:
+            return {s: most * sizes[s] if s in full else weight[s] * level for s in order}
+        full |= over
+
+
+def test_targets_of_sources_that_fill_up_together(spark):
+    rng = random.Random(3)
+    cases = [{"a": 50, None: 20}, {None: 7}, {"a": 0, "b": 0}, *[{s: rng.choice([0, 10, 25, 50, 400]) for s in rng.sample(["a", "b", "c", "d", None], 4)} for _ in range(8)]]
+    for sizes in cases:
+        rows = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        assert {r.source: r.target for r in source_targets(rows, (5.0, 2.0, 1.0), 3).collect()} == pytest.approx(plain_targets(sizes, (5.0, 2.0, 1.0), 3))
+
+
+def test_languages_of_odd_texts(spark):
+    schema = "doc_id long, text string, lang string"
+    rows = [(1, "the cat and the dog", "en"), (2, "der hund und die katze", "de"), (3, "the dog", "en")]
+    odd = [(10, None), (11, ""), (12, "½ ² Ⅷ 42"), (13, "der hund"), (14, "x²"), (15, "cat " * 200_000)]
+    frame = spark.createDataFrame(odd, "doc_id long, text string")
+    found = lambda model: {r.doc_id: tuple(r.found) for r in frame.select("doc_id", identify_language(F.col("text"), model).alias("found")).collect()}
+    got = found(train_language_model(spark.createDataFrame(rows, schema)))
+    assert [got[i][0] for i in (10, 11, 12, 13, 15)] == ["und", "und", "und", "de", "en"] and got[14][0] != "und"
+    for labelled in ([], [(1, None, "en"), (2, "the", None)]):
+        assert set(found(train_language_model(spark.createDataFrame(labelled, schema))).values()) == {("und", 0.0)}
+
+
 def test_mix_takes_about_the_target(spark):
     rows = [(i, " ".join(["word"] * (i % 17)), "ab"[i % 2] if i % 5 else None, 1) for i in range(3000)] + [(1, None, "a", 1)]
     mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, draw int"))
@@ -113,6 +148,8 @@ def test_token_totals_follow_changes(spark, workdir):
 
         file.writelines(f"{base64.b64encode(bytes([i])).decode()} {i}\n" for i in range(256))
     schema = "source string, lang string, text string, sign int"
+    long = "x\n" * 3300  # a run without a space
+    assert count_tokens(spark.createDataFrame([(long,)], "text string"), tokenizers).first().tokens == len(long)
     first = spark.createDataFrame([("a", "en", "four", 1), ("a", "en", "sixsix", 1), (None, None, None, 1)], schema)
     change = spark.createDataFrame([("a", "en", "four", -1), ("a", "en", "fourteen", 1), (None, None, None, -1)], schema)
     assert commit_batch(first, 1, f"{workdir}/t", tokenizers)

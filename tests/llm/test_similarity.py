@@ -1,11 +1,12 @@
 """Near duplicates and linked vectors against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
 from hoopline.llm.embedding_links import codebooks, codewords_for, filters_for, link_similar_vectors, vector_directions
-from hoopline.llm.near_dedup import near_duplicate_classes
+from hoopline.llm.near_dedup import near_duplicate_classes, probability_jaccard
 
 
 def classes(nodes, linked):
@@ -46,6 +47,38 @@ def test_near_duplicates(spark):
     assert near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def plain_probability_jaccard(x, y):
+    return sum(1 / sum(max(x.get(j, 0) / x[i], y.get(j, 0) / y[i]) for j in x | y) for i in x if i in y)
+
+
+def test_probability_jaccard():
+    rng = random.Random(4)
+    for _ in range(200):
+        x, y = ({i: rng.choice([1, 1, 2, 50]) for i in rng.sample(range(12), rng.randrange(1, 12))} for _ in range(2))
+        a, b = ((np.array(sorted(s)), np.array([s[i] for i in sorted(s)])) for s in (x, y))
+        assert abs(probability_jaccard(*a, *b) - plain_probability_jaccard(x, y)) < 1e-9
+
+
+def test_near_duplicates_with_repeated_phrases(spark):
+    rng = random.Random(6)
+    texts = {}
+    for i in range(25):
+        words = [f"w{rng.randrange(500)}" for _ in range(150)]
+        phrase = " the same old story again" * rng.choice([1, 3, 40, 2000])
+        texts[10 * i] = " ".join(words) + phrase
+        texts[10 * i + 1] = " ".join(words[: rng.choice([150, 145, 120])]) + phrase
+        texts[10 * i + 2] = " ".join(words)
+
+    def weights(text):
+        words = text.split()
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    counts = {i: weights(t) for i, t in texts.items()}
+    expected = classes(texts, lambda a, b: not counts[a].keys().isdisjoint(counts[b]) and plain_probability_jaccard(counts[a], counts[b]) >= 0.8)
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == expected and len(set(expected.values())) < len(texts)
+
+
 def test_linked_vectors(spark):
     random_ = np.random.default_rng(2)
     centres = random_.standard_normal((40, 24))
