@@ -84,6 +84,12 @@ def surrogate_key(*cols: str | Column) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def clean_name(c: str | Column) -> Column:
+    """A name without white space at its ends and with single spaces inside;
+    any Unicode white space counts."""
+    return F.trim(F.regexp_replace(col_of(c), r"(?U)\s+", " "))
+
+
 def performance_label(actual: str | Column, predicted: str | Column) -> Column:
     """PLUS above the prediction, MINUS below, otherwise MEETS (NULLs too)."""
     a, p = col_of(actual), col_of(predicted)

@@ -58,20 +58,22 @@ def in_training(key: str | Column = "player_id", seed: int = SPLIT_SEED, percent
 
 @dataclass(frozen=True)
 class PointsModel:
-    """Fitted intercept and coefficients (in ``FEATURES`` order)."""
+    """Fitted intercept and coefficients (in the order of ``features``)."""
 
     intercept: float
     coefficients: tuple[float, ...]
+    features: tuple[str, ...] = tuple(FEATURES)
 
-    def predict(self) -> Column:
-        """The prediction as a column expression over the imputed features."""
+    def predict(self, value=lambda name: F.col(name).cast("double")) -> Column:
+        """The prediction as a column expression; ``value`` gives a feature's
+        value by its name (by default that of the imputed column)."""
         total = F.lit(self.intercept)
-        for name, weight in zip(FEATURES, self.coefficients):
-            total = total + F.lit(weight) * F.col(name).cast("double")
+        for name, weight in zip(self.features, self.coefficients):
+            total = total + F.lit(weight) * value(name)
         return total
 
     def terms(self) -> list[tuple[str, float]]:
-        return [("intercept", self.intercept)] + list(zip(FEATURES, self.coefficients))
+        return [("intercept", self.intercept)] + list(zip(self.features, self.coefficients))
 
 
 def model_inputs(staged: DataFrame) -> DataFrame:
@@ -87,23 +89,24 @@ def fit_points_model(staged: DataFrame) -> PointsModel:
     try:
         if train.isEmpty():
             raise ValueError("cannot fit the points model: no row falls in the training split")
-        fitted = _solve(train)
+        return fit_least_squares(train, FEATURES, LABEL)
     finally:
         train.unpersist()
-    return PointsModel(float(fitted.intercept), tuple(float(c) for c in fitted.coefficients))
 
 
-def _solve(train: DataFrame):
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(train)
-    return LinearRegression(
+def fit_least_squares(train: DataFrame, features: list[str], label: str) -> PointsModel:
+    """Least squares with an intercept over all rows of ``train``, none with NULLs."""
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(train)
+    fitted = LinearRegression(
         featuresCol="_features",
-        labelCol=LABEL,
+        labelCol=label,
         solver="normal",
         regParam=0.0,
         elasticNetParam=0.0,
         fitIntercept=True,
         standardization=False,
     ).fit(assembled)
+    return PointsModel(float(fitted.intercept), tuple(float(c) for c in fitted.coefficients), tuple(features))
 
 
 def player_points(staged: DataFrame, model: PointsModel | None = None) -> DataFrame:

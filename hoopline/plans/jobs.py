@@ -19,11 +19,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import audits, consistency, crawl, history, merge, quality, ranking, regression, staging
+from hoopline.operators import audits, careers, compaction, consistency, crawl, history, merge, quality, ranking, regression, staging
 from hoopline.plans import loads, runs
 from hoopline.sources import ingest, landing, pages
 from hoopline.functions.layout import RAW_COLUMNS, raw_schema
-from hoopline.sources.storage import checkpointed, new_workspace, read_table, read_table_stream, write_version
+from hoopline.sources.storage import checkpointed, new_workspace, read_latest, read_table, read_table_stream, write_version
 from hoopline.streaming import files_to_players, ingest_stream, leaders_stream, upsert_stream
 
 # Default run time of the jobs: the first instant after the tables' time range.
@@ -59,6 +59,11 @@ def team_players(
     return spark.table("team_players")
 
 
+def _staged_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows of each team-season's newest load, repeats removed."""
+    return staging.staged_players(compaction.newest_loads(_raw(spark, data_dir)), RUN_TIME)
+
+
 def scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top scorer of every team in every season, keeping ties."""
     return ranking.scoring_leaders(_staged(spark, data_dir))
@@ -259,6 +264,25 @@ def totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.totals_reconciliation(_raw(spark, data_dir))
 
 
+def compact_raw_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the raw table by one that holds each team-season's newest load once."""
+    root = root or new_workspace(spark, "compact_raw_table")
+    raw = read_latest(spark, root)
+    compacted = compaction.newest_loads(_raw(spark, data_dir) if raw is None else raw)
+    return spark.read.parquet(write_version(compacted, root))
+
+
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's seasons, teams, totals and best season."""
+    return careers.player_careers(_staged_newest(spark, data_dir))
+
+
+def next_season_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write every player's forecast points in the season after each of theirs."""
+    forecast = careers.next_season_forecast(_staged_newest(spark, data_dir))
+    return spark.read.parquet(write_version(forecast, root or new_workspace(spark, "next_season_forecast")))
+
+
 def duplicate_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team-seasons that reached the raw table more than once."""
     return audits.duplicate_loads(_raw(spark, data_dir))
@@ -270,8 +294,9 @@ def points_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per team and season: roster size, points, best scorer's points, ages."""
-    return audits.team_season_summary(_staged(spark, data_dir))
+    """Per team and season: roster size, points, best scorer's points, ages.
+    Only the newest load of a team-season counts, and repeated rows count once."""
+    return audits.team_season_summary(_staged_newest(spark, data_dir))
 
 
 def reload_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,22 +457,38 @@ def stream_scoring_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- whole runs ------------------------------------------------------------------------
 #
-# A run writes its tables under a fresh folder and returns its outcome table:
-# one row per model built (or skipped) and per data test, in order.
+# A run writes its tables under ``root`` and appends the outcome of every model
+# and data test to the audit table there. Failed tests stop nothing unless
+# ``stop_on_error`` is set; then they stop the models that depend on the tested one.
+
+
+def _transform(spark: SparkSession, data_dir: str, root: str, at, run_ml: bool, stop_on_error: bool) -> DataFrame:
+    log = runs.transform_run(
+        spark,
+        _raw(spark, data_dir),
+        runs.TransformTables(root),
+        _current(spark, data_dir),
+        at,
+        run_ml,
+        block_dependents=stop_on_error,
+    )
+    runs.append_audit(log.table(spark), f"{root}/audit")
+    return log.summary(spark)
 
 
-def transform_run(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """Rebuild base, staging, the incremental table, team view and leaders, with tests."""
-    tables = runs.TransformTables(new_workspace(spark, "transform_run"))
-    log = runs.transform_run(spark, _raw(spark, data_dir), tables, _current(spark, data_dir), at)
-    return log.table(spark)
+def transform_run(
+    spark: SparkSession, data_dir: str, at=RUN_TIME, stop_on_error: bool = False, root: str | None = None
+) -> DataFrame:
+    """Rebuild base, staging, the incremental table, team view and leaders, with
+    tests between them; one row per model with its rows and failed tests."""
+    return _transform(spark, data_dir, root or new_workspace(spark, "transform_run"), at, False, stop_on_error)
 
 
-def transform_run_with_ml(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
+def transform_run_with_ml(
+    spark: SparkSession, data_dir: str, at=RUN_TIME, stop_on_error: bool = False, root: str | None = None
+) -> DataFrame:
     """The transform run with the points model, team points and over-performers."""
-    tables = runs.TransformTables(new_workspace(spark, "transform_run_with_ml"))
-    log = runs.transform_run(spark, _raw(spark, data_dir), tables, _current(spark, data_dir), at, run_ml=True)
-    return log.table(spark)
+    return _transform(spark, data_dir, root or new_workspace(spark, "transform_run_with_ml"), at, True, stop_on_error)
 
 
 def _elt(spark: SparkSession, data_dir: str, root: str, at) -> runs.RunLog:
@@ -461,11 +502,13 @@ def _elt(spark: SparkSession, data_dir: str, root: str, at) -> runs.RunLog:
         runs.EltTables(root),
         at,
         run_ml=True,
+        block_dependents=False,
     )
 
 
 def elt_run(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
-    """One run from pages to reports: extract, land, ingest, transform, model."""
+    """One run from pages to reports: extract, land, ingest, transform, model.
+    One row per model and data test, in order."""
     return _elt(spark, data_dir, new_workspace(spark, "elt_run"), at).table(spark)
 
 

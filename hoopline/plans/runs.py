@@ -40,6 +40,18 @@ DEPENDENTS = {
     "player_points": ["team_points", "over_performers"],
 }
 
+# Where each model belongs, and whether it is kept as a table or read as a view.
+LAYERS = {
+    "base_players": ("base", "table"),
+    "staged_players": ("staging", "table"),
+    "players_incremental_merge": ("staging", "table"),
+    "team_players": ("staging", "view"),
+    "scoring_leaders": ("reporting", "view"),
+    "player_points": ("analytics", "table"),
+    "team_points": ("analytics", "table"),
+    "over_performers": ("reporting", "view"),
+}
+
 OUTCOME_SCHEMA = (
     "run_id string, step bigint, kind string, name string, check_name string, column_name string, "
     "severity string, status string, row_count bigint, failures bigint, started_at timestamp, finished_at timestamp"
@@ -89,6 +101,17 @@ class RunLog:
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, OUTCOME_SCHEMA)
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """One row per model of ``LAYERS``: its rows (NULL if it was skipped)
+        and how many of its tests failed at each severity."""
+        rows = []
+        for _, _, kind, name, *_, row_count, _, _, _ in self.rows:
+            if kind == "model" and name in LAYERS:
+                statuses = [r[7] for r in self.rows if r[2] == "check" and r[3] == name]
+                rows.append((name, *LAYERS[name], row_count, statuses.count(quality.ERROR), statuses.count(quality.WARN)))
+        schema = "model string, layer string, kind string, row_count bigint, failed_checks bigint, warnings bigint"
+        return spark.createDataFrame(rows, schema)
+
 
 def _write_observed(write) -> tuple[str, int]:
     """Call ``write(observe)`` and return (its result, rows written).
@@ -169,13 +192,14 @@ def update_current(
 
 
 def _write_report(spark: SparkSession, log: RunLog, tables: TransformTables, name: str, report: DataFrame) -> DataFrame:
-    """Keep a report as a table under the run's root, and as a view of this session."""
+    """Keep a report under the run's root, and name it as a view in the
+    session's catalog, where later sessions find it."""
     started = _now()
     path, n = _write_observed(lambda o: write_version(o(report), f"{tables.root}/{name}"))
     log.model(name, "success", n, started)
-    written = spark.read.parquet(path)
-    written.createOrReplaceTempView(name)
-    return written
+    spark.catalog.dropTempView(name)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(name)
 
 
 def transform_run(
