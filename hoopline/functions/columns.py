@@ -69,7 +69,7 @@ def utc_text(ts: str | Column) -> Column:
 def parse_utc_timestamp(text: str | Column) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss[.f{1,6}]`` as a UTC time; NULL if malformed."""
     t = col_of(text)
-    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
+    well_formed = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z")
     return F.when(well_formed, F.concat(t, F.lit("Z")).try_cast("timestamp"))
 
 

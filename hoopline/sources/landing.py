@@ -8,16 +8,19 @@ field are built-in Spark expressions over the resulting
 is the same in batch and streaming jobs.
 
 Writing. Rows become CSV lines with ``to_csv``; each team-season's lines,
-sorted, are streamed by one task into its stable name
-``{root}/{team}/{year}.csv``; a rerun replaces the file.
+sorted, are streamed by one task into a file that is named
+``{root}/{team}/{year}.csv`` when the whole write is done (see
+:mod:`hoopline.sources.named_files`); a rerun replaces the file.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import uuid
+from urllib.parse import unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,12 +29,15 @@ from pyspark.sql import types as T
 
 from hoopline.functions.columns import parse_utc_timestamp, utc_text
 from hoopline.functions.layout import FILE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
-from hoopline.sources.storage import full_address, spread_for_python, worker_file_system
+from hoopline.sources.named_files import NamedTextFiles
+from hoopline.sources.storage import full_address, spread_for_python
 
 csv.field_size_limit(sys.maxsize)
 
-DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER = r"^[+-]?\d+$"
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER = r"^[+-]?\d+\z"
+# A carriage return that ends no line.
+_LONE_RETURN = re.compile("\r(?!\n)")
 
 
 def split_csv(text: str | None) -> list[list[str]] | None:
@@ -39,8 +45,12 @@ def split_csv(text: str | None) -> list[list[str]] | None:
     inside, LF or CRLF line ends; empty lines are not records."""
     if text is None:
         return None
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-    return [record for record in reader if record]
+    if not _LONE_RETURN.search(text):
+        return [record for record in csv.reader(io.StringIO(text, newline=""), strict=False) if record]
+    # The csv module ends records at any carriage return: hide those that are
+    # text behind a character that the file does not use.
+    mark = next(c for c in map(chr, range(0xE000, 0xF8FF)) if c not in text)
+    return [[field.replace(mark, "\r") for field in record] for record in split_csv(_LONE_RETURN.sub(mark, text))]
 
 
 def _csv_records(texts: pd.Series) -> pd.Series:
@@ -165,33 +175,32 @@ def read_landing_csv(spark, paths, infer_types: bool = False) -> DataFrame:
     return reader.schema(header_schema).csv(paths).toDF(*RAW_COLUMNS)
 
 
+def landing_name(spark, root: str, prefix: str = "landing") -> Column:
+    """The name of a file read from ``root``: ``prefix`` and the whole path
+    below ``root``, so ``{root}/NYK/2024.csv`` is ``landing/NYK/2024.csv``."""
+    root_path = unquote(urlparse(full_address(spark, root)).path).rstrip("/") + "/"
+    file_path = F.url_decode(F.col("_metadata.file_path"))
+    relative = F.substring(file_path, F.instr(file_path, root_path) + len(root_path), 1 << 30)
+    return F.concat(F.lit(prefix.rstrip("/") + "/"), relative)
+
+
 def list_landing_files(spark, root: str, prefix: str = "landing") -> DataFrame:
     """The landing area as a table: blob_name, landed_at, size_bytes, content.
 
     Every file at any depth under ``root`` is read whole (zero-byte files are
-    not listed). ``blob_name`` is ``prefix`` plus the path below ``root``, so
-    ``{root}/NYK/2024.csv`` is ``landing/NYK/2024.csv``.
+    not listed), and named as :func:`landing_name` says.
     """
-    from urllib.parse import unquote, urlparse
-
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    root_path = unquote(urlparse(fs.makeQualified(path).toUri().toString()).path).rstrip("/") + "/"
-    file_path = F.url_decode(F.col("_metadata.file_path"))
-    relative = F.substring(file_path, F.instr(file_path, root_path) + len(root_path), 1 << 30)
-    listing = (
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
         .select(
-            F.concat(F.lit(prefix.rstrip("/") + "/"), relative).alias("blob_name"),
+            landing_name(spark, root, prefix).alias("blob_name"),
             F.col("modificationTime").alias("landed_at"),
             F.col("length").alias("size_bytes"),
             F.col("content").cast("string").alias("content"),
         )
     )
-    return listing
 
 
 def _field_text(name: str, typ: str) -> Column:
@@ -213,73 +222,27 @@ def csv_lines(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_line", F.to_csv(fields, options))
 
 
-def _stream_files(root: str, header: str, prefix: str):
-    """Write each (team, year) group's lines, which arrive contiguous and in
-    order, into ``{root}/{team}/{year}.csv``; yield one row per file. A file
-    gets its name when it is complete."""
-
-    def write(batches):
-        filesystem, base = worker_file_system(root)
-        state = {"key": None, "out": None, "attempt": "", "size": 0, "rows": 0}
-        done = {"blob_name": [], "team_initials": [], "year": [], "rows": [], "size_bytes": []}
-
-        def close():
-            if state["out"] is not None:
-                state["out"].close()
-                team, year = state["key"]
-                filesystem.move(state["attempt"], f"{base}/{team}/{year}.csv")
-                done["blob_name"].append(f"{prefix}/{team}/{year}.csv")
-                done["team_initials"].append(team)
-                done["year"].append(year)
-                done["rows"].append(state["rows"])
-                done["size_bytes"].append(state["size"])
-                state["out"] = None
-
-        def flush():
-            frame = pd.DataFrame(done)
-            for column in done:
-                done[column] = []
-            return frame
-
-        for pdf in batches:
-            for team, year, line in zip(pdf["team_initials"], pdf["year"], pdf["_line"]):
-                key = (team, int(year))
-                if key != state["key"]:
-                    close()
-                    state["key"] = key
-                    folder = f"{base.rstrip('/')}/{team}"
-                    filesystem.create_dir(folder, recursive=True)
-                    state["attempt"] = f"{folder}/.{key[1]}.csv-{uuid.uuid4().hex}"
-                    state["out"] = filesystem.open_output_stream(state["attempt"])
-                    head = (header + "\n").encode("utf-8")
-                    state["out"].write(head)
-                    state["size"], state["rows"] = len(head), 0
-                data = (line + "\n").encode("utf-8")
-                state["out"].write(data)
-                state["size"] += len(data)
-                state["rows"] += 1
-            if done["blob_name"]:
-                yield flush()
-        close()
-        if done["blob_name"]:
-            yield flush()
-
-    return write
-
-
-WRITTEN_SCHEMA = "blob_name string, team_initials string, year long, rows long, size_bytes long"
-
-
 def write_landing_files(rows: DataFrame, root: str, order_col: str, prefix: str = "landing") -> DataFrame:
     """Write one CSV per team-season under ``root`` and return what was written.
 
-    Lazy: the returned DataFrame (``blob_name`` as ``{prefix}/{team}/{year}.csv``,
-    ``team_initials``, ``year``, data ``rows``, ``size_bytes``) performs the
-    writes when evaluated; evaluate it once (e.g. checkpoint it). Rows are
-    shuffled by team-season and sorted by ``order_col`` within it, then each group's lines are streamed into its
-    file, so no group is ever held in memory whole. Team-seasons without rows
-    get no file; a rerun with the same rows rewrites identical files.
+    Returns ``blob_name`` as ``{prefix}/{team}/{year}.csv``, ``team_initials``,
+    ``year``, data ``rows`` and ``size_bytes`` per file. Rows are shuffled by
+    team-season and sorted by ``order_col`` within it, then each group's lines
+    are streamed into its file, so no group is ever held in memory whole.
+    Team-seasons without rows get no file; a rerun with the same rows rewrites
+    identical files, and a write that fails leaves the files as they were.
     """
+    spark = rows.sparkSession
+    spark.dataSource.register(NamedTextFiles)
+    address = full_address(spark, root)
+    manifest = f"{address}/_written/{uuid.uuid4().hex}.json"
     lined = csv_lines(rows).select("team_initials", "year", order_col, "_line")
     ordered = lined.repartition("team_initials", "year").sortWithinPartitions("team_initials", "year", order_col, "_line")
-    return ordered.mapInPandas(_stream_files(full_address(rows.sparkSession, root), ",".join(FILE_HEADER), prefix), WRITTEN_SCHEMA)
+    file = F.concat("team_initials", F.lit("/"), "year", F.lit(".csv"))
+    writer = ordered.select(file.alias("file"), F.col("_line").alias("line")).write.format("named_text").mode("append")
+    writer.option("header", ",".join(FILE_HEADER)).option("manifest", manifest).save(address)
+    written = spark.read.schema("file string, rows long, size_bytes long").json(manifest)
+    cell = F.split(F.regexp_replace("file", r"\.csv\z", ""), "/(?=[^/]*$)")
+    return written.select(
+        F.concat(F.lit(f"{prefix}/"), "file").alias("blob_name"), cell[0].alias("team_initials"), cell[1].cast("long").alias("year"), "rows", "size_bytes"
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from hoopline.functions.layout import LEDGER_SCHEMA, RAW_COLUMNS, raw_schema
 from hoopline.sources.ingest import unloaded_files
-from hoopline.sources.landing import file_rows, validate_files
+from hoopline.sources.landing import file_rows, landing_name, validate_files
 from hoopline.sources.storage import batch_name, committed_batch_folders, path_exists
 
 LANDED_SCHEMA = T.StructType(
@@ -33,7 +33,8 @@ LANDED_SCHEMA = T.StructType(
 
 
 def landing_stream_from_files(spark: SparkSession, root: str, prefix: str = "landing") -> DataFrame:
-    """A stream of landing files read whole as they appear under ``root``.
+    """A stream of landing files read whole as they appear under ``root``, at
+    any depth, named as the batch listing names them.
 
     Spark's file source remembers every path it has seen, so a file rewritten
     under the same name is not read again.
@@ -44,10 +45,8 @@ def landing_stream_from_files(spark: SparkSession, root: str, prefix: str = "lan
         .option("recursiveFileLookup", "true")
         .load(root)
     )
-    path = F.url_decode(F.col("_metadata.file_path"))
-    tail = F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
     return stream.select(
-        F.concat(F.lit(prefix.rstrip("/") + "/"), tail).alias("blob_name"),
+        landing_name(spark, root, prefix).alias("blob_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("content"),
