@@ -20,8 +20,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopline.operators import audits, careers, compaction, consistency, crawl, history, merge, quality, ranking, regression, staging
-from hoopline.plans import loads, runs
+from hoopline.plans import loads, runs, user_models
 from hoopline.sources import ingest, landing, pages
+from hoopline.sources.any_layout import any_layout_schema
 from hoopline.functions.layout import RAW_COLUMNS, raw_schema
 from hoopline.sources.storage import checkpointed, new_workspace, read_latest, read_table, read_table_stream, write_version
 from hoopline.streaming import files_to_players, ingest_stream, leaders_stream, upsert_stream
@@ -138,6 +139,23 @@ def ingest_new_files(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str
     return store.batch(spark, ingest.run_ingest(spark, _landed(spark, data_dir), store, at).batch)
 
 
+def ingest_any_layout(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Load each new file by column name, whatever its layout; returns the rows
+    added, with columns that the raw table lacks in ``extra``."""
+    root = root or new_workspace(spark, "ingest_any_layout")
+    store = ingest.LoadStore(root, _raw(spark, data_dir), _ledger(spark, data_dir))
+    batch = ingest.run_any_layout_ingest(spark, _landed(spark, data_dir), store, at).batch
+    return store.batch(spark, batch, any_layout_schema())
+
+
+def restore_landing_files(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Write expired landing files back from the raw table, under ``landing``;
+    returns their records."""
+    root = root or new_workspace(spark, "restore_landing_files")
+    store = ingest.LoadStore(f"{root}/load", _raw(spark, data_dir), _ledger(spark, data_dir))
+    return loads.restore_landing_files(spark, _raw(spark, data_dir), _landed(spark, data_dir), store, f"{root}/landing", at)
+
+
 def full_refresh_ingest(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
     """Replace the raw table and the ledger by a load of every valid landed file."""
     store = ingest.LoadStore(root or new_workspace(spark, "full_refresh_ingest"))
@@ -204,8 +222,7 @@ def players_incremental_merge(spark: SparkSession, data_dir: str, at=RUN_TIME, r
     """Upsert freshly staged rows into the current player table; rejected keys
     go to the quarantine table beside it."""
     tables = runs.TransformTables(root or new_workspace(spark, "players_incremental_merge"))
-    path, _ = runs.update_current(spark, _staged(spark, data_dir, at), tables, _current(spark, data_dir))
-    return spark.read.parquet(path)
+    return runs.update_current(spark, _staged(spark, data_dir, at), tables, _current(spark, data_dir))
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFrame:
@@ -232,8 +249,7 @@ def merge_quarantine(spark: SparkSession, data_dir: str, at=RUN_TIME) -> DataFra
 def players_full_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
     """Replace the current player table by one built from staged rows alone."""
     tables = runs.TransformTables(root or new_workspace(spark, "players_full_refresh"))
-    path, _ = runs.update_current(spark, _staged(spark, data_dir, at), tables, full_refresh=True)
-    return spark.read.parquet(path)
+    return runs.update_current(spark, _staged(spark, data_dir, at), tables, full_refresh=True)
 
 
 def orphaned_target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,6 +507,22 @@ def transform_run_with_ml(
     return _transform(spark, data_dir, root or new_workspace(spark, "transform_run_with_ml"), at, True, stop_on_error)
 
 
+def user_models_run(
+    spark: SparkSession, data_dir: str, models=user_models.EXAMPLES, at=RUN_TIME, stop_on_error: bool = False, root: str | None = None
+) -> DataFrame:
+    """Build the models that a user wrote from the raw, staged and current
+    player tables; one row per model with its rows and failed tests."""
+    root = root or new_workspace(spark, "user_models_run")
+    tables = {
+        "player_stats_raw": _raw(spark, data_dir),
+        "players_current": _current(spark, data_dir),
+        "staged_players": _staged(spark, data_dir, at),
+    }
+    log = user_models.run_user_models(spark, models, tables, root, stop_on_error)
+    runs.append_audit(log.table(spark), f"{root}/audit")
+    return log.summary(spark)
+
+
 def _elt(spark: SparkSession, data_dir: str, root: str, at) -> runs.RunLog:
     return runs.elt_run(
         spark,

@@ -20,10 +20,11 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hoopline.functions.layout import staged_schema
 from hoopline.operators import merge, quality, ranking, regression, staging
 from hoopline.operators.crawl import triage_fetch_errors
-from hoopline.sources import ingest, landing, pages
-from hoopline.sources.storage import checkpointed, read_latest, write_version
+from hoopline.sources import ingest, landing, pages, parted
+from hoopline.sources.storage import checkpointed, write_version
 
 # Which models read which: a failed error-level test on a model skips
 # everything downstream of it.
@@ -71,6 +72,8 @@ class RunLog:
     blocked: set[str] = field(default_factory=set)
     #: Whether a failed error-level test skips the models downstream of it.
     block_dependents: bool = True
+    #: Layer and kind of the models that the summary lists.
+    layers: dict[str, tuple[str, str]] = field(default_factory=lambda: dict(LAYERS))
 
     def model(self, name: str, status: str, row_count: int | None, started: dt.datetime) -> None:
         self.rows.append(
@@ -102,18 +105,18 @@ class RunLog:
         return spark.createDataFrame(self.rows, OUTCOME_SCHEMA)
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """One row per model of ``LAYERS``: its rows (NULL if it was skipped)
+        """One row per model: its rows (NULL if it was skipped)
         and how many of its tests failed at each severity."""
         rows = []
         for _, _, kind, name, *_, row_count, _, _, _ in self.rows:
-            if kind == "model" and name in LAYERS:
+            if kind == "model" and name in self.layers:
                 statuses = [r[7] for r in self.rows if r[2] == "check" and r[3] == name]
-                rows.append((name, *LAYERS[name], row_count, statuses.count(quality.ERROR), statuses.count(quality.WARN)))
+                rows.append((name, *self.layers[name], row_count, statuses.count(quality.ERROR), statuses.count(quality.WARN)))
         schema = "model string, layer string, kind string, row_count bigint, failed_checks bigint, warnings bigint"
         return spark.createDataFrame(rows, schema)
 
 
-def _write_observed(write) -> tuple[str, int]:
+def write_observed(write) -> tuple[str, int]:
     """Call ``write(observe)`` and return (its result, rows written).
 
     ``observe`` attaches a row-count metric to the DataFrame the writer
@@ -133,6 +136,9 @@ class TransformTables:
     """Where a transform run keeps its tables (each a versioned table)."""
 
     root: str
+    #: Parts of the current player table. A merge rewrites a part whole, so
+    #: there should be many for a large table; set when it is first written.
+    parts: int = 64
 
     @property
     def base(self) -> str:
@@ -175,27 +181,39 @@ def update_current(
     tables: TransformTables,
     start: DataFrame | None = None,
     full_refresh: bool = False,
-) -> tuple[str, int]:
+) -> DataFrame:
     """Merge staged rows into the current player table, or rebuild it from them.
 
-    ``start`` stands for the table until its first version is written. Rejected
-    keys go to the quarantine table with their rows. Returns the new version's
-    path and number of rows.
+    ``start`` stands for the table until its first version is written. After
+    that a merge reads and writes only the parts of the table that hold an
+    accepted key. Rejected keys go to the quarantine table with their rows.
+    Returns the table.
     """
-    if full_refresh:
-        result = merge.players_full_refresh(staged)
+    schema = staged_schema()
+    parts, _, versions = parted.part_folders(spark, tables.current)
+    if full_refresh or parts is None:
+        result = merge.players_full_refresh(staged) if full_refresh else merge.merge_upsert(start, staged)
+        parted.write_parts(result.table, tables.current, merge.KEY, tables.parts, whole=True)
     else:
-        target = read_latest(spark, tables.current)
-        result = merge.merge_upsert(start if target is None else target, staged)
+        target = parted.read_parts(spark, tables.current, schema)
+        # Merged into nothing, the new rows are the accepted ones alone.
+        result = merge.merge_upsert(None, merge.newer_than_target(staged, target), high_water_column=None)
+        whole = versions >= parted.MOST_VERSIONS
+        changed = result.accepted_keys.select(parted.part_of(merge.KEY, parts).alias("part")).distinct()
+        changed = None if whole else [r.part for r in changed.collect()]
+        if whole or changed:
+            held = parted.read_parts(spark, tables.current, schema, changed)
+            kept = held.join(result.accepted_keys, merge.KEY, "left_anti").select(*held.columns)
+            parted.write_parts(kept.unionByName(result.table.select(*held.columns)), tables.current, merge.KEY, parts, whole)
     write_version(result.quarantined, tables.quarantine)
-    return _write_observed(lambda o: write_version(o(result.table), tables.current))
+    return parted.read_parts(spark, tables.current, schema)
 
 
 def _write_report(spark: SparkSession, log: RunLog, tables: TransformTables, name: str, report: DataFrame) -> DataFrame:
     """Keep a report under the run's root, and name it as a view in the
     session's catalog, where later sessions find it."""
     started = _now()
-    path, n = _write_observed(lambda o: write_version(o(report), f"{tables.root}/{name}"))
+    path, n = write_observed(lambda o: write_version(o(report), f"{tables.root}/{name}"))
     log.model(name, "success", n, started)
     spark.catalog.dropTempView(name)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
@@ -224,11 +242,11 @@ def transform_run(
     at = at or _now()
 
     started = _now()
-    _, n = _write_observed(lambda o: staging.write_base(staging.base_players(raw, at), tables.base, o))
+    _, n = write_observed(lambda o: staging.write_base(staging.base_players(raw, at), tables.base, o))
     log.model("base_players", "success", n, started)
 
     started = _now()
-    staged_path, n = _write_observed(
+    staged_path, n = write_observed(
         lambda o: staging.write_staged(staging.stage_players(staging.read_base(spark, tables.base)), tables.staged, o)
     )
     log.model("staged_players", "success", n, started)
@@ -239,9 +257,9 @@ def transform_run(
         log.model("players_incremental_merge", "skipped", None, _now())
     else:
         started = _now()
-        current_path, n = update_current(spark, staged, tables, current_start, full_refresh)
-        log.model("players_incremental_merge", "success", n, started)
-        _run_checks(log, "players_incremental_merge", spark.read.parquet(current_path), team)
+        current = update_current(spark, staged, tables, current_start, full_refresh)
+        log.model("players_incremental_merge", "success", current.count(), started)
+        _run_checks(log, "players_incremental_merge", current, team)
 
     if "team_players" in log.blocked:
         log.model("team_players", "skipped", None, _now())
@@ -263,7 +281,7 @@ def transform_run(
     else:
         started = _now()
         model = regression.fit_points_model(staged)
-        points_path, n = _write_observed(
+        points_path, n = write_observed(
             lambda o: write_version(o(regression.player_points(staged, model)), tables.player_points)
         )
         points = spark.read.parquet(points_path)
@@ -274,7 +292,7 @@ def transform_run(
         log.model("team_points", "skipped", None, _now())
     else:
         started = _now()
-        _, n = _write_observed(
+        _, n = write_observed(
             lambda o: write_version(o(regression.team_points(staging.team_players(staged, team), points)), tables.team_points)
         )
         log.model("team_points", "success", n, started)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hoopline.functions.columns import run_time
 from hoopline.functions.layout import LEDGER_SCHEMA, RAW_COLUMNS, raw_schema
 from hoopline.operators.joins import broadcast_if_small
+from hoopline.sources.any_layout import check_any_layout, rows_of_any_layout
 from hoopline.sources.landing import file_rows, validate_files
 from hoopline.sources.storage import checkpointed, list_children, path_exists
 
@@ -159,19 +160,29 @@ class LoadStore:
         gen = self.live(spark)
         rows = _read_dirs(spark, [f"{gen}/{part}/{b}" for b in _committed(spark, gen)], schema)
         if gen.endswith("/g00000000") and prior is not None:
-            return prior.select(*schema.fieldNames()).unionByName(rows)
+            held = [c for c in schema.fieldNames() if c in prior.columns]
+            return prior.select(*held).unionByName(rows, allowMissingColumns=True)
         return rows
 
-    def raw(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "raw", raw_schema(), self.prior_raw)
+    def raw(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The raw table; ``schema`` may ask for columns that only some loads
+        brought, which are NULL in the others."""
+        return self._read(spark, "raw", schema or raw_schema(), self.prior_raw)
 
-    def batch(self, spark: SparkSession, batch: str) -> DataFrame:
+    def batch(self, spark: SparkSession, batch: str, schema=None) -> DataFrame:
         """The raw rows that one batch of the live generation added."""
-        return _read_dirs(spark, [f"{self.live(spark)}/raw/{batch}"], raw_schema())
+        return _read_dirs(spark, [f"{self.live(spark)}/raw/{batch}"], schema or raw_schema())
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "ledger", LEDGER_SCHEMA, self.prior_ledger)
 
+    def record(self, spark: SparkSession, names: DataFrame, at: dt.datetime) -> None:
+        """Enter ``blob_name`` of ``names`` in the ledger unless it is there."""
+        new = checkpointed(names.select("blob_name").join(self.ledger(spark), "blob_name", "left_anti").distinct())
+        if not new.isEmpty():
+            name = f"b{batch_id(at)}-{uuid.uuid4().hex[:8]}"
+            new.select("blob_name", run_time(at).alias("uploaded_at")).write.parquet(f"{self.live(spark)}/ledger/{name}")
+
     def next_generation(self, spark: SparkSession) -> str:
         """Folder for tables that replace the present ones once committed."""
         numbers = [int(g.rsplit("/", 1)[1][1:9]) for g in self.generations(spark)]
@@ -203,11 +214,17 @@ def checked_new_files(spark: SparkSession, files: DataFrame, store: LoadStore) -
 
 
 def load_checked_files(
-    spark: SparkSession, report: DataFrame, generation: str, at: dt.datetime, stop_before_ledger: bool = False
+    spark: SparkSession,
+    report: DataFrame,
+    generation: str,
+    at: dt.datetime,
+    stop_before_ledger: bool = False,
+    rows: DataFrame | None = None,
 ) -> IngestOutcome:
-    """Write the valid files of ``report`` as one batch of ``generation``."""
+    """Write the valid files of ``report`` as one batch of ``generation``.
+    ``rows`` are their records, if not those of the standard layout."""
     name = f"b{batch_id(at)}-{uuid.uuid4().hex[:8]}"
-    rows = file_rows(report).select(*RAW_COLUMNS)
+    rows = file_rows(report).select(*RAW_COLUMNS) if rows is None else rows
     rows.write.mode("errorifexists").parquet(f"{generation}/raw/{name}")
     invalid = report.where(~F.col("valid")).select("blob_name", "header_ok", "data_rows", "bad_rows")
     invalid.write.mode("errorifexists").parquet(f"{generation}/rejected/{name}")
@@ -239,6 +256,13 @@ def run_ingest(
     return load_checked_files(spark, checked_new_files(spark, files, store), store.live(spark), at, stop_before_ledger)
 
 
+def run_any_layout_ingest(spark: SparkSession, files: DataFrame, store: LoadStore, at: dt.datetime) -> IngestOutcome:
+    """Load new files by the names in their headers, as :func:`run_ingest`
+    loads files of the standard layout. Other columns go to ``extra``."""
+    report = checkpointed(check_any_layout(unloaded_files(files, store.ledger(spark))).drop("content"))
+    return load_checked_files(spark, report, store.live(spark), at, rows=rows_of_any_layout(report))
+
+
 def run_full_refresh(spark: SparkSession, files: DataFrame, store: LoadStore, at: dt.datetime) -> IngestOutcome:
     """Start a new generation holding every valid landed file, loaded once.
 

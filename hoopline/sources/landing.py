@@ -62,7 +62,8 @@ def _csv_records(texts: pd.Series) -> pd.Series:
 csv_records = F.pandas_udf(_csv_records, T.ArrayType(T.ArrayType(T.StringType()))).asNondeterministic()
 
 
-def _field_ok(field: Column, typ: str) -> Column:
+def field_ok(field: Column, typ: str) -> Column:
+    """Whether a field that is not empty parses as its column's type."""
     if typ == "double":
         return field.rlike(DECIMAL) & field.try_cast("double").isNotNull()
     if typ == "bigint":
@@ -79,7 +80,7 @@ def record_ok(record: Column) -> Column:
         if typ == "string":
             continue
         field = F.get(record, i)
-        ok = ok & ((field == F.lit("")) | _field_ok(field, typ))
+        ok = ok & ((field == F.lit("")) | field_ok(field, typ))
     return ok
 
 

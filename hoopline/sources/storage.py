@@ -148,19 +148,20 @@ def read_latest(
 
 
 def write_version(
-    df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None
+    df: DataFrame, root: str, version: int | None = None, partition_by: list[str] | None = None, tag: str = ""
 ) -> str:
     """Write ``df`` as a new version of the table at ``root``; returns its path.
 
     Without ``version`` the next number is taken. A stream passes its batch
     id, so a replayed batch writes the same version number again (in a new
-    directory) and readers see identical rows.
+    directory) and readers see identical rows. ``tag`` becomes part of the
+    directory's name.
     """
     spark = df.sparkSession
     if version is None:
         existing = committed_versions(spark, root)
         version = (existing[-1][0] + 1) if existing else 1
-    path = f"{root}/{_VERSION_PREFIX}{version:08d}-{uuid.uuid4().hex[:8]}"
+    path = f"{root}/{_VERSION_PREFIX}{version:08d}-{tag}{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
