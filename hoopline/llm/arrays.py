@@ -59,9 +59,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def row_slices(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold about ``size`` bytes together."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    yield from slices_of(pc.fill_null(pc.binary_length(column), 0), size)
+
+
+def slices_of(sizes: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose ``sizes`` add up to about ``size``."""
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
-    while start < len(column):
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield start, stop

@@ -26,7 +26,7 @@ _LONGEST_GRAM = 5
 #: Longer runs of letters are no words to learn n-grams from.
 _LONGEST_WORD = 40
 #: Words a task keeps scores of.
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 200_000
 
 
 @dataclass(frozen=True)

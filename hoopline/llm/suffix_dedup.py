@@ -79,8 +79,10 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Runs:
 
 def _anchor_finder(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _runs(*arrays.text_bytes(batch.column("text")), length).anchors_of(batch.column("doc_id"))
+        for whole in batches:
+            for a, b in arrays.row_slices(whole.column("text")):
+                batch = whole.slice(a, b - a)
+                yield _runs(*arrays.text_bytes(batch.column("text")), length).anchors_of(batch.column("doc_id"))
 
     return find
 
@@ -90,7 +92,8 @@ def _context_cutter(length: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Remembered()
-        for batch in batches:
+        parts = (whole.slice(a, b - a) for whole in batches for a, b in arrays.slices_of(whole.column("n_bytes")))
+        for batch in parts:
             data, offsets = arrays.text_bytes(unpacked(batch.column("packed"), batch.column("n_bytes")))
             ids, keys = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "text_key"))
             row, anchor, start, stop = _runs(data, offsets, length).with_anchors(batch.column("anchors"))
