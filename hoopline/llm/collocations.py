@@ -105,13 +105,13 @@ def frequent_phrases(documents: DataFrame, least_count: int) -> DataFrame:
     language's number of words ``n``."""
     lang = F.coalesce("lang", F.lit("und"))
     docs = documents.select(
-        lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.xxhash64("doc_id", "text").alias("document"), F.coalesce("text", F.lit("")).alias("text")
+        lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), F.hash("doc_id", "text").alias("document"), F.coalesce("text", F.lit("")).alias("text")
     )
     filters: list[bytes] = []
     for size in range(1, FILTERED + 1):
         rough = docs.select("lang_key", "text").mapInArrow(_rough_counter(size, list(filters)), "fingerprint long, count long")
         filters.append(_bitmap(rough.groupBy("fingerprint").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count)))
-    exact = docs.select("lang_key", "document", "text").mapInArrow(_counter(filters), "fingerprint long, count long, second long, document long")
+    exact = docs.select("lang_key", "document", "text").mapInArrow(_counter(filters), "fingerprint long, count long, second int, document int")
     sums = exact.groupBy("fingerprint", "second").agg(F.sum("count").alias("count"), F.min("document").alias("document"))
     # A language's total has its key for a fingerprint, and 0 for the second.
     counted = checkpointed(sums.where((F.col("count") >= least_count) | (F.col("second") == 0)))
@@ -121,7 +121,8 @@ def frequent_phrases(documents: DataFrame, least_count: int) -> DataFrame:
         pointers = F.broadcast(pointers)
     read = docs.join(pointers, "document").mapInArrow(_read_phrases, "lang string, phrase string, size int, count long")
     totals = counted.where("second = 0").select(F.col("fingerprint").alias("lang_key"), F.col("count").alias("n"))
-    # Rows that are equal in id and text all give the phrases they point to.
+    # All rows with the hash that a phrase points to are read; those that hold
+    # it give it alike.
     return read.distinct().withColumn("lang_key", F.xxhash64("lang")).join(totals, "lang_key").drop("lang_key")
 
 
@@ -154,8 +155,10 @@ class _Grams:
         return np.flatnonzero(self.piece[size - 1 :] == self.piece[: len(self.piece) - size + 1])
 
     def fingerprints(self, size: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the phrases that start at ``at``."""
-        return arrays.gram_hashes(self.words, size)[at], arrays.gram_hashes(arrays.mix(self.words + _SECOND), size)[at]
+        """Two independent hashes of the phrases that start at ``at``; the
+        second has 31 bits and is never 0."""
+        second = arrays.gram_hashes(arrays.mix(self.words + _SECOND), size)[at]
+        return arrays.gram_hashes(self.words, size)[at], (second >> np.uint64(32)).astype(np.uint32).view(np.int32) | np.int32(1)
 
 
 def _maybe_frequent(grams: _Grams, size: int, filters: list[np.ndarray]) -> np.ndarray:
@@ -196,8 +199,8 @@ def _counter(filters: list[bytes]):
             grams = _Grams(batch.column("text"), batch.column("lang_key"))
             documents = batch.column("document").to_numpy()
             keys, lang = np.unique(batch.column("lang_key").to_numpy().view(np.uint64), return_inverse=True)
-            none = np.zeros(len(keys), np.int64)
-            yield from sums.add(keys, np.bincount(lang[grams.row], minlength=len(keys)), none.view(np.uint64), none)
+            none = np.zeros(len(keys), np.int32)
+            yield from sums.add(keys, np.bincount(lang[grams.row], minlength=len(keys)), none, none)
             for size in range(1, LONGEST + 1):
                 at = _maybe_frequent(grams, size, bitmaps)
                 first, second = grams.fingerprints(size, at)
@@ -238,7 +241,7 @@ class _Sums:
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self._parts:
-            columns = [pa.array(x.view(np.int64)) for x in self._summed()]
+            columns = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in self._summed()]
             self._parts = []
             whole = pa.RecordBatch.from_arrays(columns, names=["fingerprint", "count", "second", "document"][: len(columns)])
             yield from (whole.slice(i, 100_000) for i in range(0, len(whole), 100_000))
@@ -252,7 +255,7 @@ def _read_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         grams = _Grams(batch.column("text"), batch.column("lang_key"))
         wanted, second, count = (batch.column(c).flatten().to_numpy() for c in ("fingerprint", "second", "count"))
         order = np.argsort(wanted.view(np.uint64))
-        wanted, second, count = wanted.view(np.uint64)[order], second.view(np.uint64)[order], count[order]
+        wanted, second, count = wanted.view(np.uint64)[order], second[order], count[order]
         rows: list[tuple] = []
         for size in range(1, LONGEST + 1):
             at = grams.of_size(size)
