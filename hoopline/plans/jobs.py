@@ -19,12 +19,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopline.operators import audits, careers, compaction, consistency, crawl, history, merge, quality, ranking, regression, staging
+from hoopline.operators import audits, careers, compaction, consistency, crawl, history, load_sums, merge, quality, ranking, regression, staging
 from hoopline.plans import loads, runs, user_models
 from hoopline.sources import ingest, landing, pages
 from hoopline.sources.any_layout import any_layout_schema
 from hoopline.functions.layout import RAW_COLUMNS, raw_schema
 from hoopline.sources.storage import checkpointed, new_workspace, read_latest, read_table, read_table_stream, write_version
+from hoopline.sources.summaries import BatchSummaries
 from hoopline.streaming import files_to_players, ingest_stream, leaders_stream, upsert_stream
 
 # Default run time of the jobs: the first instant after the tables' time range.
@@ -344,6 +345,32 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.model_coefficients(spark, regression.fit_points_model(_staged(spark, data_dir)))
 
 
+def points_model_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Load new files and bring the points model up to date from sums kept per
+    load; returns its coefficients. Each team-season's newest load counts, and
+    only batches that no earlier run summed up are read."""
+    store = _store_with_new_files(spark, data_dir, at, root or new_workspace(spark, "points_model_refresh"))
+    sums = BatchSummaries(store, "model_sums", load_sums.load_sums)
+    sums.refresh(spark)
+    model = load_sums.fit_from_sums(load_sums.newest_load_sums(sums.read(spark)))
+    return regression.model_coefficients(spark, model)
+
+
+def unique_key_refresh(spark: SparkSession, data_dir: str, at=RUN_TIME, root: str | None = None) -> DataFrame:
+    """Load new files and test that player-season keys are unique in the whole
+    raw table, counting only the keys of new loads; returns the repeated keys."""
+    store = _store_with_new_files(spark, data_dir, at, root or new_workspace(spark, "unique_key_refresh"))
+    counts = BatchSummaries(store, "key_counts", load_sums.key_counts)
+    counts.refresh(spark)
+    return load_sums.repeated_keys(counts.read(spark))
+
+
+def _store_with_new_files(spark: SparkSession, data_dir: str, at, root: str) -> ingest.LoadStore:
+    store = ingest.LoadStore(root, _raw(spark, data_dir), _ledger(spark, data_dir))
+    ingest.run_ingest(spark, _landed(spark, data_dir), store, at)
+    return store
+
+
 def model_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of the points model on held-out and on training rows."""
     staged = _staged(spark, data_dir)

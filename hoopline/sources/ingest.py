@@ -113,6 +113,10 @@ def load_lag(files: DataFrame, ledger: DataFrame) -> DataFrame:
 # The live generation is the newest one with a committed batch (or the first).
 
 
+#: Stands for the raw table that a store was laid over, among its batches.
+PRIOR = "a-prior-table"
+
+
 def batch_id(at: dt.datetime) -> str:
     """Batch name of a run: its UTC time to the microsecond."""
     if at.tzinfo is not None:
@@ -169,8 +173,17 @@ class LoadStore:
         brought, which are NULL in the others."""
         return self._read(spark, "raw", schema or raw_schema(), self.prior_raw)
 
+    def batch_names(self, spark: SparkSession) -> list[str]:
+        """The batches that make up the raw table; ``PRIOR`` is the table that
+        was there before."""
+        gen = self.live(spark)
+        prior = [PRIOR] if gen.endswith("/g00000000") and self.prior_raw is not None else []
+        return prior + _committed(spark, gen)
+
     def batch(self, spark: SparkSession, batch: str, schema=None) -> DataFrame:
         """The raw rows that one batch of the live generation added."""
+        if batch == PRIOR:
+            return self.prior_raw
         return _read_dirs(spark, [f"{self.live(spark)}/raw/{batch}"], schema or raw_schema())
 
     def ledger(self, spark: SparkSession) -> DataFrame:
