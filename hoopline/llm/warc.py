@@ -33,6 +33,8 @@ LEAST_REVISIT_BYTES = 1000
 _ID = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SAMPLED_IDS = 50_000
+#: About what a record takes besides its payload.
+_HEADER_BYTES = 500
 _MANIFEST = "file string, records long, bytes long"
 _RECORDS = pa.schema(
     [("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())]
@@ -62,7 +64,7 @@ def write_warc(
     shard = F.pandas_udf(lambda ids: pd.Series(np.searchsorted(bounds, ids.fillna(-(2**63)).astype("int64"), side="right").astype("int32")), "int")
     written = (
         rows.select(shard("page_id").alias("shard"), "page_id", "url", F.when(F.col("refers_to").isNull(), F.col("html")).alias("html"), "digest", "bytes", "refers_to")
-        .repartition(len(bounds) + 1, "shard")
+        .repartitionById(len(bounds) + 1, "shard")
         .sortWithinPartitions("shard", "page_id", "url", "digest")
         .mapInArrow(_writer(root, date.strftime("%Y-%m-%dT%H:%M:%SZ"), file_bytes), _MANIFEST)
     )
@@ -71,14 +73,22 @@ def write_warc(
 
 
 def _shard_bounds(rows: DataFrame, shard_bytes: int) -> np.ndarray:
-    """First page ids of all shards but the first, from a sample of the ids
-    that a hash picks, so that reruns agree."""
-    total = rows.agg(F.count("page_id"), F.sum(F.when(F.col("refers_to").isNull(), F.col("bytes")))).first()
-    every = max(1, total[0] // _SAMPLED_IDS)
-    sample = rows.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).where("page_id is not null").select("page_id")
-    ids = np.unique([row.page_id for row in sample.collect()]).astype(np.int64)
+    """First page ids of all shards but the first, so that shards store about
+    the same number of bytes. Stored copies have the largest ids of their group,
+    so equal numbers of pages would not do. The ids come from a sample that a
+    hash picks, so reruns agree."""
+    stored = F.when(F.col("refers_to").isNull(), F.col("bytes")).otherwise(0)
+    total = rows.agg(F.count("page_id"), F.sum(stored)).first()
     shards = -(-(total[1] or 0) // shard_bytes)
-    return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if shards > 1 and len(ids) else ids[:0]
+    if shards < 2 or not total[0]:
+        return np.zeros(0, np.int64)
+    every = max(1, total[0] // _SAMPLED_IDS)
+    sample = rows.where(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).where("page_id is not null")
+    sample = sorted(sample.select("page_id", stored + _HEADER_BYTES).collect())
+    ids, sizes = (np.array(x, np.int64) for x in zip(*sample)) if sample else (np.zeros(0, np.int64),) * 2
+    # The shard of each sampled page by the bytes before it; a shard starts at its first page.
+    shard = (np.cumsum(sizes) - sizes) * shards // max(sizes.sum(), 1)
+    return np.unique(ids[1:][shard[1:] != shard[:-1]])
 
 
 def _record(kind: str, headers: list[tuple[str, str]], block: bytes) -> bytes:
@@ -204,5 +214,5 @@ def archived_pages(spark, data_dir: str) -> DataFrame:
     """Archive every row of ``pages`` in a new folder, and list what the
     archives hold."""
     root = new_workspace(spark, "warc")
-    write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), root, shard_bytes=64 << 20)
+    write_warc(spark.read.parquet(f"{data_dir}/pages.parquet"), root, file_bytes=8 << 20, shard_bytes=64 << 20)
     return read_warc(spark, root, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -122,6 +122,20 @@ def test_archive_round_trip(spark, workdir):
             assert a.read() == b.read()
 
 
+def test_archive_shards_store_about_the_same_bytes(spark, workdir):
+    letters = random.Random(4)
+    copies = [(i, None, "same" * 500, 1) for i in range(300)]
+    pages = copies + [(i, None, "".join(letters.choices("abcdefghijklmnop", k=6000)), 1) for i in range(300, 400)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string, bytes int")
+    manifest = write_warc(frame, f"{workdir}/even", shard_bytes=100_000)
+    sizes = [r.bytes for r in manifest.collect()]
+    assert len(sizes) == 7 and max(sizes) < 1.6 * min(sizes)
+    assert read_warc(spark, f"{workdir}/even").count() == len(pages)
+    none = frame.where("false")
+    write_warc(none, f"{workdir}/none", shard_bytes=10)
+    assert read_warc(spark, f"{workdir}/none").count() == 0
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [("p/LICENSE", "Released under the MIT License."), ("p/a/b/x.py", "code"), ("p/c/COPYING", "Licensed under the Apache License, Version 2.0."),
              ("p/c/d/y.py", None), ("p/c/z.py", "# Released under the MIT License.\ncode"), ("q/w.py", "a license to speak of"), (None, "")]
