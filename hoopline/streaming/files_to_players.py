@@ -15,16 +15,23 @@ from pyspark.sql import functions as F
 from hoopline.functions.layout import STAGED_COLUMNS
 from hoopline.operators.merge import KEY, accepted_rows, is_accepted, version_summary
 from hoopline.operators.staging import staged_players
-from hoopline.sources.storage import committed_batch_folders
+from hoopline.streaming.batch_log import BatchLog
 from hoopline.streaming.ingest_stream import StreamLoadTable, start_ingest_stream
 
 
+def newest_versions(batches: DataFrame) -> DataFrame:
+    """The newest version per key over the versions of several batches."""
+    newest = F.max(F.struct("_hi", "_stamp")).alias("_s")
+    return batches.groupBy(KEY).agg(newest, F.min("_lo").alias("_lo")).select(KEY, "_s._hi", "_lo", "_s._stamp")
+
+
 class StreamPlayerTable(StreamLoadTable):
     """The ingest stream's tables, and each batch's newest player versions."""
 
     def __init__(self, root: str):
         super().__init__(root)
         self.players_root = f"{self.root}/players"
+        self.players_log = BatchLog(self.players_root, self.ledger_root, newest_versions)
 
     def add_players(self, rows: DataFrame, name: str) -> None:
         """Store the newest versions among one batch's raw ``rows``."""
@@ -32,12 +39,12 @@ class StreamPlayerTable(StreamLoadTable):
 
     def versions(self, spark: SparkSession) -> DataFrame | None:
         """The newest version per key over all committed batches."""
-        names = [d.rsplit("/", 1)[1] for d in committed_batch_folders(spark, self.ledger_root)]
-        if not names:
-            return None
-        newest = F.max(F.struct("_hi", "_stamp")).alias("_s")
-        batches = spark.read.parquet(*[f"{self.players_root}/{n}" for n in names])
-        return batches.groupBy(KEY).agg(newest, F.min("_lo").alias("_lo")).select(KEY, "_s._hi", "_lo", "_s._stamp")
+        batches = self.players_log.read(spark)
+        return None if batches is None else newest_versions(batches)
+
+    def merge_logs(self, spark: SparkSession, batch_id: int) -> None:
+        super().merge_logs(spark, batch_id)
+        self.players_log.merge_through(spark, batch_id)
 
     def current(self, spark: SparkSession, start: DataFrame) -> DataFrame:
         """``start`` with the row of every accepted key replaced or added."""

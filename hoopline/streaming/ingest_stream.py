@@ -21,6 +21,7 @@ from hoopline.functions.layout import LEDGER_SCHEMA, RAW_COLUMNS, raw_schema
 from hoopline.sources.ingest import unloaded_files
 from hoopline.sources.landing import file_rows, landing_name, validate_files
 from hoopline.sources.storage import batch_name, committed_batch_folders, path_exists
+from hoopline.streaming.batch_log import BatchLog
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -62,12 +63,16 @@ class StreamLoadTable:
         self.ledger_root = f"{self.root}/ledger"
         self.rejected_root = f"{self.root}/rejected"
         self.checkpoint = f"{self.root}/_checkpoint"
+        # Adaptive execution joins small partitions, so a merged ledger has few files.
+        self.ledger_log = BatchLog(self.ledger_root, self.ledger_root, lambda names: names.repartition("blob_name"))
 
     def ledger(self, spark: SparkSession) -> DataFrame:
-        dirs = committed_batch_folders(spark, self.ledger_root)
-        if not dirs:
-            return spark.createDataFrame([], LEDGER_SCHEMA)
-        return spark.read.schema(LEDGER_SCHEMA).parquet(*dirs)
+        ledger = self.ledger_log.read(spark, LEDGER_SCHEMA)
+        return spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger
+
+    def merge_logs(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge what earlier batches logged, if it is time after ``batch_id``."""
+        self.ledger_log.merge_through(spark, batch_id)
 
     def raw(self, spark: SparkSession) -> DataFrame:
         names = [d.rsplit("/", 1)[1] for d in committed_batch_folders(spark, self.ledger_root)]
@@ -91,6 +96,7 @@ def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame, before_commit):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if committed_batch_folders(spark, table.ledger_root, batch_id):
+            table.merge_logs(spark, batch_id)
             return
         seen = prior_ledger.select("blob_name").unionByName(table.ledger(spark).select("blob_name"))
         report = first_valid(validate_files(unloaded_files(batch, seen))).cache()
@@ -105,6 +111,7 @@ def _load_batch(table: StreamLoadTable, prior_ledger: DataFrame, before_commit):
             "blob_name", F.current_timestamp().alias("uploaded_at")
         ).write.mode("errorifexists").parquet(f"{table.ledger_root}/{name}")
         report.unpersist()
+        table.merge_logs(spark, batch_id)
 
     return apply
 
