@@ -1,7 +1,7 @@
 """Team pages: the stats table of each fetched HTML page as raw rows.
 
 Only the HTML walk runs in Python: the standard library's ``html.parser``
-inside an Arrow-batched pandas UDF turns each page into its last table's
+inside an Arrow UDF turns each page into its last table's
 header and complete rows of cell texts (markup inside comments and scripts
 is not parsed; entities are decoded). Choosing the page per url, typing the
 cells, and everything after is built-in Spark. Pages are independent, so
@@ -11,15 +11,17 @@ the parse is a narrow, per-partition step.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoopline.functions.columns import run_time
 from hoopline.functions.layout import PAGE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
+from hoopline.functions.text_pieces import text_pieces
 from hoopline.operators.crawl import latest_successful_fetch
 from hoopline.operators.joins import broadcast_if_small
 from hoopline.sources.landing import DECIMAL, INTEGER
@@ -123,21 +125,16 @@ def parse_stats_table(html: str | None, header: list[str] = PAGE_HEADER) -> dict
     return {"has_table": True, "header_ok": header_ok, "rows": body}
 
 
-def _stats_tables(htmls: pd.Series) -> pd.DataFrame:
-    parsed = [parse_stats_table(h) for h in htmls]
-    return pd.DataFrame(
-        {
-            "has_table": [None if p is None else p["has_table"] for p in parsed],
-            "header_ok": [None if p is None else p["header_ok"] for p in parsed],
-            "rows": [None if p is None else p["rows"] for p in parsed],
-        }
-    )
+def _stats_tables(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    table = pa.struct({"has_table": pa.bool_(), "header_ok": pa.bool_(), "rows": pa.list_(pa.list_(pa.string()))})
+    for htmls in text_pieces(batches):
+        yield pa.array(map(parse_stats_table, htmls), table)
 
 
-# ``parse_stats_table`` over a batch of pages. Declared non-deterministic so
+# ``parse_stats_table`` over a column of pages. Declared non-deterministic so
 # the optimizer never copies the call into a pushed-down filter (which would
 # parse every page twice).
-stats_tables = F.pandas_udf(_stats_tables, PAGE_TABLE_TYPE).asNondeterministic()
+stats_tables = F.arrow_udf(_stats_tables, PAGE_TABLE_TYPE).asNondeterministic()
 
 
 def typed_cell(cell: Column, typ: str) -> Column:
