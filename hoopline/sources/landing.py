@@ -32,7 +32,7 @@ from hoopline.functions.columns import parse_utc_timestamp, utc_text
 from hoopline.functions.layout import FILE_HEADER, PLAYER_COLUMNS, RAW_COLUMNS, raw_schema
 from hoopline.functions.text_pieces import text_pieces
 from hoopline.sources.named_files import NamedTextFiles
-from hoopline.sources.storage import full_address, spread_for_python
+from hoopline.sources.storage import full_address, in_fewer_tasks, spread_for_python
 
 csv.field_size_limit(sys.maxsize)
 
@@ -194,7 +194,7 @@ def list_landing_files(spark, root: str, prefix: str = "landing") -> DataFrame:
     Every file at any depth under ``root`` is read whole (zero-byte files are
     not listed), and named as :func:`landing_name` says.
     """
-    return (
+    files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
@@ -205,6 +205,7 @@ def list_landing_files(spark, root: str, prefix: str = "landing") -> DataFrame:
             F.col("content").cast("string").alias("content"),
         )
     )
+    return in_fewer_tasks(files)
 
 
 def _field_text(name: str, typ: str) -> Column:
