@@ -10,6 +10,10 @@ first, length by length: pairs are looked at where both words may be frequent,
 and phrases of three where both pairs may be. These rough counts are by a few
 bits of the fingerprint and travel as bitmaps of fixed size. In a corpus that
 fills the bitmaps, more rare phrases are counted in vain, but none is lost.
+
+Every task passes on a sum for each frequent phrase in its texts, and a larger
+corpus has more frequent phrases. So the last count runs in few tasks, about two
+a core: otherwise its sums would grow with the phrases times the tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopline.llm import arrays
-from hoopline.sources.storage import checkpointed
+from hoopline.sources.storage import checkpointed, in_fewer_tasks
 
 #: Longest phrase, in words.
 LONGEST = 5
@@ -33,8 +37,10 @@ FILTERED = 3
 FILTER_BITS = 1 << 26
 #: Bits of a fingerprint that rough counts are by; fewer are shuffled faster.
 _ROUGH = np.uint64((1 << 40) - 1)
+#: Bytes of text hashed at once; the hashes take some thirty times the room.
+_SLICE = 1 << 20
 #: Fingerprints a task adds up before it passes them on.
-_HELD = 2_000_000
+_HELD = 1_000_000
 #: Frequent phrases (of 24 bytes each) sent to all executors at most.
 _BROADCAST_PHRASES = 200_000
 
@@ -111,8 +117,7 @@ def frequent_phrases(documents: DataFrame, least_count: int) -> DataFrame:
     for size in range(1, FILTERED + 1):
         rough = docs.select("lang_key", "text").mapInArrow(_rough_counter(size, list(filters)), "fingerprint long, count long")
         filters.append(_bitmap(rough.groupBy("fingerprint").agg(F.sum("count").alias("count")).where(F.col("count") >= least_count)))
-    exact = docs.select("lang_key", "document", "text").mapInArrow(_counter(filters), "fingerprint long, count long, second int, document int")
-    sums = exact.groupBy("fingerprint", "second").agg(F.sum("count").alias("count"), F.min("document").alias("document"))
+    sums = phrase_sums(docs, filters).groupBy("fingerprint", "second").agg(F.sum("count").alias("count"), F.min("document").alias("document"))
     # A language's total has its key for a fingerprint, and 0 for the second.
     counted = checkpointed(sums.where((F.col("count") >= least_count) | (F.col("second") == 0)))
     phrases = counted.where("second <> 0")
@@ -126,6 +131,12 @@ def frequent_phrases(documents: DataFrame, least_count: int) -> DataFrame:
     return read.distinct().withColumn("lang_key", F.xxhash64("lang")).join(totals, "lang_key").drop("lang_key")
 
 
+def phrase_sums(docs: DataFrame, filters: list[bytes]) -> DataFrame:
+    """What each task counts of the phrases that ``filters`` let pass."""
+    few = in_fewer_tasks(docs, per_core=2).select("lang_key", "document", "text")
+    return few.mapInArrow(_counter(filters), "fingerprint long, count long, second int, document int")
+
+
 def _bitmap(phrases: DataFrame) -> bytes:
     """One bit for each of ``FILTER_BITS`` classes of fingerprints: whether
     any of ``phrases`` is in it. Compressed, as it is sent to every task."""
@@ -176,7 +187,7 @@ def _maybe_frequent(grams: _Grams, size: int, filters: list[np.ndarray]) -> np.n
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in arrays.row_slices(batch.column("text")):
+        for a, b in arrays.row_slices(batch.column("text"), _SLICE):
             yield batch.slice(a, b - a)
 
 

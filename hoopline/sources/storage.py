@@ -62,12 +62,12 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if partitions < cores else df
 
 
-def in_fewer_tasks(small_files: DataFrame, merged: int = 16) -> DataFrame:
+def in_fewer_tasks(small_files: DataFrame, merged: int = 16, per_core: int = 4) -> DataFrame:
     """Read a folder of small files in fewer tasks, without a shuffle.
 
     Spark counts a file as 4 MB at least, so a task gets about 32 files however
     small they are, and each later write leaves a tiny part file per task. Up to
-    ``merged`` tasks become one, while four remain for each core.
+    ``merged`` tasks become one, while ``per_core`` remain for each core.
     """
     try:
         cores = small_files.sparkSession.sparkContext.defaultParallelism
@@ -75,7 +75,7 @@ def in_fewer_tasks(small_files: DataFrame, merged: int = 16) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect): leave the tasks as they are.
         return small_files
-    fewer = max(4 * cores, -(-partitions // merged))
+    fewer = max(per_core * cores, -(-partitions // merged))
     return small_files.coalesce(fewer) if fewer < partitions else small_files
 
 

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from hoopline.llm.collocations import mine_collocations
+from hoopline.llm.collocations import mine_collocations, phrase_sums
 
 
 def expected(rows, least, percent, top):
@@ -59,3 +59,10 @@ def test_against_a_direct_count(spark):
 
 def test_without_documents(spark):
     assert mine_collocations(spark.createDataFrame([], "doc_id long, lang string, text string")).count() == 0
+
+
+def test_texts_in_many_parts_give_few_sums_of_a_phrase(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.range(1000).selectExpr("1L as lang_key", "int(id) as document", "'so it goes' as text").repartition(10 * cores)
+    sums = phrase_sums(docs, []).where("second <> 0").groupBy("fingerprint").agg({"count": "sum", "*": "count"}).collect()
+    assert len(sums) == 6 and all(r["sum(count)"] == 1000 and r["count(1)"] <= 2 * cores for r in sums)
