@@ -7,7 +7,6 @@ read again by the next one. All but the last return the columns of
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,17 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
-def whole_characters(texts: pa.Array) -> pa.Array:
-    """UTF-8 bytes as text, without the bytes that are no whole character."""
-    return pa.array([None if t is None else t.decode("utf-8", "ignore") for t in texts.to_pylist()], pa.string())
-
-
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut strings of 100 bytes or more that stand earlier too. Characters cut
     in half go with them."""
-    cut = remove_repeated_bytes(docs)
-    whole = F.expr("cast(kept as string)")
-    text = F.when(F.is_valid_utf8(whole), whole).otherwise(F.arrow_udf(whole_characters, "string")("kept"))
+    cut = remove_repeated_bytes(docs, whole_characters=True)
+    text = F.col("kept").cast("string")
     columns = {"text": text, "n_chars": F.length(text).cast("long"), "doc_id": F.col("doc_id")}
     return cut.select(*[columns.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 

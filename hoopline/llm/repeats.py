@@ -47,7 +47,8 @@ _CONTEXTS = "anchor long, doc_id long, text_key int, start int, end int, context
 _SPANS = "doc_id long, text_key int, start int, end int"
 
 
-def _packed(texts: pa.Array) -> pa.Array:
+def packed(texts: pa.Array) -> pa.Array:
+    """Each text compressed; null for an empty one."""
     return pa.array([pa.compress(x.as_buffer(), codec="zstd", asbytes=True) if x.is_valid and len(x.as_buffer()) else None for x in texts.cast(pa.binary())], pa.binary())
 
 
@@ -65,7 +66,7 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
         "document",
         F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"),
         F.hash(text).alias("text_key"),
-        F.arrow_udf(_packed, "binary")(F.col("document.text")).alias("packed"),
+        F.arrow_udf(packed, "binary")(F.col("document.text")).alias("packed"),
         F.coalesce(F.octet_length("document.text"), F.lit(0)).alias("n_bytes"),
     )
 

@@ -33,7 +33,7 @@ _PIECE = 1 << 16
 _BITS = 20
 
 
-def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, or further left in
@@ -41,14 +41,16 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     the first copy stays whole. Returns ``document`` (the input row), its
     ``doc_id``, ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal
     removed runs). A null or empty text gives empty bytes and zeros; rows that
-    share a ``doc_id`` are not earlier than one another.
+    share a ``doc_id`` are not earlier than one another. With
+    ``whole_characters``, what is left of characters cut in half is removed
+    too, so ``kept`` is UTF-8 text.
     """
     if length < 2 * _GRAM:
         raise ValueError(f"length must be at least {2 * _GRAM} bytes")
     found = with_repeated_spans(
         documents, _anchor_finder(length), _context_cutter(length), _comparer(length), between_documents=False
     )
-    cut = F.arrow_udf(_cut, "kept binary, n_removed long, n_spans long")
+    cut = F.arrow_udf(cutter(whole_characters), "kept binary, n_removed long, n_spans long")
     found = found.withColumn("cut", cut("packed", "n_bytes", "starts", "ends"))
     return found.select("document", "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), "cut.*")
 
@@ -210,12 +212,26 @@ def merged_spans(starts, ends) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
-def _cut(packed: pa.Array, sizes: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+def cutter(whole_characters: bool):
+    """Cuts the spans given for each packed text out of it."""
+
+    def cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            # Texts are unpacked a few MB at a time, however many rows come at once.
+            for a, b in arrays.slices_of(batch[1]):
+                yield _cut(*(column.slice(a, b - a) for column in batch), whole_characters)
+
+    return cut
+
+
+def _cut(packed: pa.Array, sizes: pa.Array, starts: pa.Array, ends: pa.Array, whole_characters: bool) -> pa.Array:
     rows = []
     for data, first, last in zip(unpacked(packed, sizes).to_pylist(), starts.to_pylist(), ends.to_pylist()):
         spans = merged_spans(first or (), last or ())
         borders = [0, *(x for span in spans for x in span), len(data)]
         kept = b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2]))
+        if whole_characters:
+            kept = kept.decode("utf-8", "ignore").encode()
         rows.append((kept, len(data) - len(kept), len(spans)))
-    kept, removed, spans = zip(*rows) if rows else ((), (), ())
+    kept, removed, spans = zip(*rows)
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())], ["kept", "n_removed", "n_spans"])

@@ -43,6 +43,9 @@ def test_later_copies_of_passages_are_cut(spark):
     docs = frame(spark, {1: "a" + shared + "é", 2: "� b" + shared + "è c", 3: "d"})
     got = texts_of(stages["repeated_text"](spark, docs, ""))
     assert got == {1: "a" + shared + "é", 2: "� b c", 3: "d"}
+    plan = stages["repeated_text"](spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    # Texts are packed for each of two joins, and cut by one step.
+    assert plan.count("ArrowEvalPython") == 3
 
 
 def test_documents_with_benchmark_items_go(spark, workdir):

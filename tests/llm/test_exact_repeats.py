@@ -3,9 +3,11 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
-from hoopline.llm.suffix_dedup import repeated_bytes_report
+from hoopline.llm.repeats import packed
+from hoopline.llm.suffix_dedup import cutter, repeated_bytes_report
 from hoopline.llm.window_dedup import repeated_windows_report
 
 
@@ -88,3 +90,11 @@ def test_rows_that_share_an_id_are_separate_texts(spark):
 def test_empty_table(spark):
     assert repeated_bytes_report(frame(spark, [])).count() == 0
     assert repeated_windows_report(frame(spark, [])).count() == 0
+
+
+def test_many_texts_are_cut_a_few_at_a_time():
+    texts = [bytes([97 + i]) * (3 << 20) for i in range(4)]
+    batch = (packed(pa.array(texts)), pa.array([len(x) for x in texts]), pa.array([[0], None, None, [5]]), pa.array([[9], None, None, [6]]))
+    pieces = list(cutter(whole_characters=False)(iter([batch])))
+    assert [len(p) for p in pieces] == [1, 1, 1, 1]
+    assert [r["kept"] for p in pieces for r in p.to_pylist()] == [texts[0][9:], texts[1], texts[2], texts[3][1:]]
