@@ -20,6 +20,8 @@ LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15
 _PIECE = 1 << 20
+#: Bytes of text worked on at once: hashes and places take many times their room.
+SLICE_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 IS_SPACE = np.zeros(256, bool)
@@ -57,12 +59,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def row_slices(column: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def row_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold about ``size`` bytes together."""
     yield from slices_of(pc.fill_null(pc.binary_length(column), 0), size)
 
 
-def slices_of(sizes: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def slices_of(sizes: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose ``sizes`` add up to about ``size``."""
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0

@@ -22,7 +22,7 @@ that share an id are separate texts, none of them earlier than the other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +52,13 @@ def packed(texts: pa.Array) -> pa.Array:
     return pa.array([pa.compress(x.as_buffer(), codec="zstd", asbytes=True) if x.is_valid and len(x.as_buffer()) else None for x in texts.cast(pa.binary())], pa.binary())
 
 
+def packed_in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """:func:`packed` for a column of texts, about 1 MB of them at a time."""
+    for texts in batches:
+        for a, b in arrays.row_slices(texts):
+            yield packed(texts.slice(a, b - a))
+
+
 def unpacked(column: pa.Array, sizes: pa.Array) -> pa.Array:
     """The texts of a ``packed`` column as bytes; the rows of empty ones are empty."""
     return pa.array([pa.decompress(x.as_buffer(), n, codec="zstd", asbytes=True) if x.is_valid else b"" for x, n in zip(column, sizes.to_pylist())], pa.large_binary())
@@ -66,7 +73,7 @@ def keyed_documents(documents: DataFrame) -> DataFrame:
         "document",
         F.coalesce(F.col("document.doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"),
         F.hash(text).alias("text_key"),
-        F.arrow_udf(packed, "binary")(F.col("document.text")).alias("packed"),
+        F.arrow_udf(packed_in_slices, "binary")(F.col("document.text")).alias("packed"),
         F.coalesce(F.octet_length("document.text"), F.lit(0)).alias("n_bytes"),
     )
 

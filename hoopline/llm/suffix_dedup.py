@@ -29,8 +29,10 @@ from hoopline.llm.repeats import (
 
 _GRAM = 20
 _PIECE = 1 << 16
-#: Suffixes sorted at once: a position and two ranks fit in 64 bits.
+#: Most suffixes that can be ranked at once: a position and two ranks fit in 64 bits.
 _BITS = 20
+#: Bytes of context compared at once, in whole groups; a suffix takes over 100 bytes meanwhile.
+_AT_ONCE = 1 << 18
 
 
 def remove_repeated_bytes(documents: DataFrame, length: int = 100, whole_characters: bool = False) -> DataFrame:
@@ -159,15 +161,20 @@ def _after_first(rank: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _previous_factors_of_many(text: np.ndarray, room: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
     """:func:`previous_factors` for text too large to rank at once: suffixes
     are sorted class by class, equal ones being in the same class."""
-    out, classes = np.zeros(len(text), bool), -(-len(text) // (1 << _BITS))
+    out, classes = np.zeros(len(text), bool), -(-len(text) // _AT_ONCE)
     views = np.lib.stride_tricks.sliding_window_view(text, depth)
-    first = np.lib.stride_tricks.sliding_window_view(text, 8)[: len(views)] @ np.array([1, 3, 7, 31, 127, 8191, 131, 523])
+    of_class = np.zeros(len(views), np.int32)
+    for i, factor in enumerate((1, 3, 7, 31, 127, 8191, 131, 523)):
+        of_class += text[i : i + len(views)] * np.int32(factor)
+    of_class %= classes
+    of_class[room[: len(views)] < depth] = -1
     for k in range(classes):
-        index = np.flatnonzero((room[: len(views)] >= depth) & (first % classes == k))
+        index = np.flatnonzero(of_class == k)
         strings = np.ascontiguousarray(views[index]).view(f"V{depth}").ravel()
         order = np.argsort(strings, kind="stable")
         new, rank = np.zeros(len(index), np.int64), np.empty(len(index), np.int64)
-        new[1:] = np.cumsum(strings[order][1:] != strings[order][:-1])
+        strings = strings[order]
+        new[1:] = np.cumsum(strings[1:] != strings[:-1])
         rank[order] = new
         out[index] = _after_first(rank, places[index])
     return out
@@ -183,8 +190,8 @@ def _comparer(length: int):
             text, offsets = arrays.binary_values(table["context"].filter(pa.array(waiting)), np.uint8)
             groups = np.append(np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])), len(docs)) if len(docs) else [0]
             low = 0
-            while low < len(docs):  # whole groups, as many as can be ranked at once
-                high = groups[max(np.searchsorted(offsets[groups], offsets[low] + (1 << _BITS), side="right") - 1, np.searchsorted(groups, low) + 1)]
+            while low < len(docs):
+                high = groups[max(np.searchsorted(offsets[groups], offsets[low] + _AT_ONCE, side="right") - 1, np.searchsorted(groups, low) + 1)]
                 part, sizes = slice(low, high), np.diff(offsets[low : high + 1])
                 inside = np.arange(sizes.sum()) - np.repeat(offsets[low:high] - offsets[low], sizes)
                 _, rank = np.unique(docs[part], return_inverse=True)
@@ -217,7 +224,7 @@ def cutter(whole_characters: bool):
 
     def cut(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            # Texts are unpacked a few MB at a time, however many rows come at once.
+            # Texts are unpacked 1 MB at a time, however many rows come at once.
             for a, b in arrays.slices_of(batch[1]):
                 yield _cut(*(column.slice(a, b - a) for column in batch), whole_characters)
 

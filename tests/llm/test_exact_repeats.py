@@ -6,7 +6,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from hoopline.llm.repeats import packed
+from hoopline.llm import suffix_dedup
+from hoopline.llm.repeats import context_rows, packed, packed_in_slices
 from hoopline.llm.suffix_dedup import cutter, repeated_bytes_report
 from hoopline.llm.window_dedup import repeated_windows_report
 
@@ -98,3 +99,28 @@ def test_many_texts_are_cut_a_few_at_a_time():
     pieces = list(cutter(whole_characters=False)(iter([batch])))
     assert [len(p) for p in pieces] == [1, 1, 1, 1]
     assert [r["kept"] for p in pieces for r in p.to_pylist()] == [texts[0][9:], texts[1], texts[2], texts[3][1:]]
+
+
+def test_many_texts_are_packed_a_few_at_a_time():
+    texts = pa.array(["a" * 700_000, None, "b" * 700_000, "", "c" * 700_000])
+    pieces = list(packed_in_slices(iter([texts])))
+    assert [len(p) for p in pieces] == [2, 2, 1]
+    assert [x for p in pieces for x in p.to_pylist()] == packed(texts).to_pylist()
+
+
+def test_contexts_are_compared_a_few_at_a_time(monkeypatch):
+    ranked, search = [], suffix_dedup.previous_factors
+
+    def recorded(text, *rest):
+        ranked.append(len(text))
+        return search(text, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "previous_factors", recorded)
+    # Made-up contexts: each text stands in two documents.
+    anchors = [i // 2 for i in range(8000)]
+    contexts = [random.Random(a).randbytes(150) for a in anchors]
+    docs, zeros = [i % 2 for i in range(8000)], [0] * 8000
+    batch = context_rows(anchors, docs, zeros, [200 * a for a in anchors], [200 * a + 150 for a in anchors], contexts)
+    spans = [tuple(r.values()) for b in suffix_dedup._comparer(100)(iter([batch])) for r in b.to_pylist()]
+    assert spans == [(1, 0, 200 * a, 200 * a + 150) for a in range(4000)]
+    assert sum(ranked) == 8000 * 150 and max(ranked) <= 1 << 18
