@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopline.sources.storage import checkpointed
+from hoopline.sources.storage import checkpointed, in_fewer_tasks
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,28 +16,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     between two different nodes. Each round hangs every node's larger
     neighbours, then its smaller ones, onto its smallest neighbour, until all
     components are stars around their smallest node. Rounds grow with the
-    logarithm of the longest path; all steps are joins and partial sums.
+    logarithm of the longest path. Edges are dealt by their larger end, so a
+    node that many hang on does not gather them in one task.
     """
     edges = checkpointed(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = larger.distinct()
-        least = down.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = down.join(least, "a")
-        edges = checkpointed(
-            smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
-            .where("a <> b")
-            .union(least.select("a", "least"))
-            .distinct()
-        )
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select("b", "b").distinct()
-            )
-        state = now
+    neighbours = Window.partitionBy("a")
+    moved = True
+    while moved:
+        edges = in_fewer_tasks(edges)
+        # A node that is never the larger end of an edge is its own smallest.
+        least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("least"))
+        larger = edges.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b"), F.col("least").isNotNull().alias("moved"))
+        smaller = larger.repartition("a").groupBy("a", "b").agg(F.max("moved").alias("moved")).withColumn("least", F.min("b").over(neighbours))
+        # The edge to the smallest neighbour stays; the others' far ends move there.
+        edges = checkpointed(smaller.select(F.expr("if(b = least, a, b)").alias("a"), F.col("least").alias("b"), F.expr("moved or b > least").alias("moved")))
+        moved = in_fewer_tasks(edges).agg(F.max("moved")).first()[0]
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -53,12 +53,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: float = 0.8) -> Dat
     # Equal texts are represented by the first of them.
     firsts = sketches.where("size(bands) > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
     copies = checkpointed(sketches.where("size(bands) > 0").select("doc_id", "content").join(firsts, "content").select("doc_id", "first").distinct())
-    bands = (
-        sketches.join(firsts, "content")
-        .where("doc_id = first")
-        .select("doc_id", F.explode("bands").alias("band"))
-        .distinct()
-    )
+    bands = sketches.join(firsts, "content").where("doc_id = first").select("doc_id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     groups = connected_components(bands.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
     links = _verified_links(docs, checkpointed(groups), similarity)
@@ -212,25 +207,40 @@ def spanning_links(values: np.ndarray, offsets: np.ndarray, counts: list[np.ndar
     weighted = np.array([c is not None for c in counts], bool)
     _, number = np.unique(values[offsets[0] : offsets[-1]], return_inverse=True)
     offsets = offsets - offsets[0]
+    weights = np.ones(len(number), np.int64)
+    for k in np.flatnonzero(weighted):
+        weights[offsets[k] : offsets[k + 1]] = counts[k]
+    ends = np.append(0, np.cumsum(weights))
+    totals = ends[offsets[1:]] - ends[offsets[:-1]]
+    owner = np.repeat(np.arange(count), sizes)
 
     def similar(i: int, j: int) -> bool:
-        a, b = ((number[offsets[k] : offsets[k + 1]], 1 if counts[k] is None else counts[k]) for k in (i, j))
+        a, b = ((number[offsets[k] : offsets[k + 1]], weights[offsets[k] : offsets[k + 1]]) for k in (i, j))
         return probability_jaccard(*a, *b) >= similarity
 
-    held = np.zeros(len(number), np.int32)  # 1 for the values of set i
+    held = np.zeros(len(number), np.int64)  # weights in set i
     label, links = np.arange(count), []
     for i in range(count - 1):
         if not sizes[i] or (label[i + 1 :] == label[i]).all():
             continue
-        own = number[offsets[i] : offsets[i + 1]]
-        held[own] = 1
-        sums = np.append(0, np.cumsum(held[number[offsets[i + 1] :]]))
-        held[own] = 0
+        own, rest = slice(offsets[i], offsets[i + 1]), slice(offsets[i + 1], None)
+        held[number[own]] = weights[own]
+        ours, theirs = held[number[rest]], weights[rest]
+        held[number[own]] = 0
+        sums = np.append(0, np.cumsum(np.minimum(ours, theirs)))
         common = np.diff(sums[offsets[i + 1 :] - offsets[i + 1]])
-        even = ~(weighted[i + 1 :] | weighted[i])
-        linked = common >= similarity * (sizes[i] + sizes[i + 1 :] - common)
-        for j in np.flatnonzero((common > 0) & (linked | ~even)) + i + 1:
-            if label[j] != label[i] and (even[j - i - 1] or similar(i, j)):
+        union = totals[i] + totals[i + 1 :] - common
+        # The similarity is common / union if no weight is repeated, and never less.
+        linked = common >= similarity * union
+        unsure = ~linked & (common > 0) & (weighted[i + 1 :] | weighted[i])
+        if unsure.any():
+            # An element of equal weight in both adds weight / union, others at most their smaller share.
+            at = np.flatnonzero((ours > 0) & (ours != theirs))
+            of, x, y = owner[rest][at] - i - 1, ours[at], theirs[at]
+            more = np.minimum(x / totals[i], y / totals[i + 1 :][of]) - np.minimum(x, y) / union[of]
+            unsure &= common / np.maximum(union, 1) + np.bincount(of, more, count - i - 1) >= similarity - 1e-9
+        for j in np.flatnonzero(linked & (common > 0) | unsure) + i + 1:
+            if label[j] != label[i] and (linked[j - i - 1] or similar(i, j)):
                 label[label == label[j]] = label[i]
                 links.append((i, int(j)))
     return links

@@ -5,6 +5,8 @@ from collections import Counter
 
 import numpy as np
 
+from hoopline.llm import near_dedup
+from hoopline.llm.components import connected_components
 from hoopline.llm.embedding_links import codebooks, codewords_for, filters_for, link_similar_vectors, vector_directions
 from hoopline.llm.near_dedup import near_duplicate_classes, probability_jaccard
 
@@ -59,6 +61,31 @@ def test_probability_jaccard():
         assert abs(probability_jaccard(*a, *b) - plain_probability_jaccard(x, y)) < 1e-9
 
 
+def test_few_pairs_with_repeated_shingles_are_compared_exactly(monkeypatch):
+    rng, compared = np.random.default_rng(5), []
+    monkeypatch.setattr(near_dedup, "probability_jaccard", lambda *sets: compared.append(1) or probability_jaccard(*sets))
+    sets = []
+    for _ in range(150):
+        # A common part of 100 shingles, one of them repeated, and 10 to 40 of its own.
+        own = rng.choice(np.arange(100, 100_000, dtype=np.uint32), rng.integers(10, 40), replace=False)
+        counts = np.ones(100 + len(own), np.uint32)
+        counts[3] = rng.integers(2, 4)
+        sets.append((np.append(np.arange(100, dtype=np.uint32), np.sort(own)), counts))
+    offsets = np.cumsum([0, *(len(x) for x, _ in sets)])
+    links = near_dedup.spanning_links(np.concatenate([x for x, _ in sets]), offsets, [c for _, c in sets], 0.8)
+    expected = classes(range(150), lambda a, b: probability_jaccard(*sets[a], *sets[b]) >= 0.8)
+    assert classes(range(150), lambda a, b: (a, b) in links) == expected
+    assert 1 < len({*expected.values()}) < 150
+    assert len(compared) < 500  # of 11,175 pairs
+
+
+def test_components_of_paths_and_stars(spark):
+    path, star = [(i, i + 1) for i in range(100, 160)], [(500, i) for i in range(400, 440)]
+    edges = spark.createDataFrame([*path, *star, *star, (7, 7)], "a long, b long")
+    got = sorted(tuple(r) for r in connected_components(edges).collect())
+    assert got == [*((i, 100) for i in range(100, 161)), *((i, 400) for i in [*range(400, 440), 500])]
+
+
 def test_near_duplicates_with_repeated_phrases(spark):
     rng = random.Random(6)
     texts = {}
