@@ -38,9 +38,9 @@ FILTER_BITS = 1 << 26
 #: Bits of a fingerprint that rough counts are by; fewer are shuffled faster.
 _ROUGH = np.uint64((1 << 40) - 1)
 #: Bytes of text hashed at once; the hashes take some thirty times the room.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 #: Fingerprints a task adds up before it passes them on.
-_HELD = 1_000_000
+_HELD = 500_000
 #: Frequent phrases (of 24 bytes each) sent to all executors at most.
 _BROADCAST_PHRASES = 200_000
 
@@ -237,23 +237,26 @@ class _Sums:
                 yield from self.rest()
 
     def _summed(self) -> tuple[np.ndarray, ...]:
-        first, count, *others = (np.concatenate(x) for x in zip(*self._parts))
+        # One column at a time is put together and sorted, and its parts are let go.
+        columns, self._parts = [list(x) for x in zip(*self._parts)], []
+        first = np.concatenate(columns.pop(0))
         order = np.argsort(first)
         first = first[order]
+        count = np.concatenate(columns.pop(0))[order]
         opens = np.append(True, first[1:] != first[:-1])[: len(first)]
-        if others:
-            second = others[0][order]
-            opens[1:] |= second[1:] != second[:-1]
+        if not columns:
+            at = np.flatnonzero(opens)
+            return first[at], np.add.reduceat(count, at) if len(at) else count
+        second = np.concatenate(columns.pop(0))[order]
+        opens[1:] |= second[1:] != second[:-1]
         at = np.flatnonzero(opens)
-        if not len(at):
-            return first, count, *others
-        counts = np.add.reduceat(count[order], at)
-        return (first[at], counts, second[at], np.minimum.reduceat(others[1][order], at)) if others else (first[at], counts)
+        first, second, count = first[at], second[at], np.add.reduceat(count, at) if len(at) else count
+        documents = np.concatenate(columns.pop(0))[order]
+        return first, count, second, np.minimum.reduceat(documents, at) if len(at) else documents
 
     def rest(self) -> Iterator[pa.RecordBatch]:
         if self._parts:
             columns = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in self._summed()]
-            self._parts = []
             whole = pa.RecordBatch.from_arrays(columns, names=["fingerprint", "count", "second", "document"][: len(columns)])
             yield from (whole.slice(i, 100_000) for i in range(0, len(whole), 100_000))
 

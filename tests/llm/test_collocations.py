@@ -2,8 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+
+from hoopline.llm import collocations
 from hoopline.llm.collocations import mine_collocations, phrase_sums
 
 
@@ -66,3 +70,19 @@ def test_texts_in_many_parts_give_few_sums_of_a_phrase(spark):
     docs = spark.range(1000).selectExpr("1L as lang_key", "int(id) as document", "'so it goes' as text").repartition(10 * cores)
     sums = phrase_sums(docs, []).where("second <> 0").groupBy("fingerprint").agg({"count": "sum", "*": "count"}).collect()
     assert len(sums) == 6 and all(r["sum(count)"] == 1000 and r["count(1)"] <= 2 * cores for r in sums)
+
+
+def test_adding_up_takes_little_more_memory_than_the_sums():
+    rng, sums = np.random.default_rng(2), collocations._Sums()
+    rows, total = 0, 0
+    tracemalloc.start()
+    for _ in range(30):
+        keys = rng.integers(0, 1 << 60, 100_000).astype(np.uint64)
+        for batch in sums.add(keys, np.ones(len(keys), np.int64), keys.astype(np.int32) | 1, np.zeros(len(keys), np.int32)):
+            rows, total = rows + batch.num_rows, total + sum(batch["count"].to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    for batch in sums.rest():
+        rows, total = rows + batch.num_rows, total + sum(batch["count"].to_pylist())
+    assert rows == total == 3_000_000
+    assert peak < 100_000_000
