op5_embedding_near_dedup: sort found pairs as numbers

Symptom: Comparing vectors took far longer in tasks with a large group of near copies: 1.41 s against a median of 0.07 s, over 10,256 vectors with such a group in 211 tasks. Over 51,282 vectors without one, the longest of 12 tasks took 5.4 s, the median one 3.8 s.
Evidence: A profile of one group of 1,178 vectors spent 0.53 of 0.60 s sorting its 494,354 similar pairs, as two-part records, to drop repeats.
Fix: Each pair becomes one number, which sorts many times faster. The same pairs come out in the same order.
Effect: at 0.6 GB of input CPU 372 -> 350 s, shuffle 1.61 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3525 -> 2382 s, shuffle 21.44 -> 21.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 41 -> 52 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 0.6 GB of input CPU 5042 -> 2385 s, shuffle 5.52 -> 5.52 GB, spill 7.68 -> 7.45 GB, read 0.05 -> 0.05 GB, longest task 237 -> 104 s, peak JVM execution memory of a task 1292 -> 1359 MB.

@@ -185,9 +185,12 @@ def _comparer(similarity: float):
                 found.append(np.stack([i + a, j + a]))
             i, j = np.concatenate(found, axis=1)
             same = sizes[i] == sizes[j]
-            i, j = ids[i[same]], ids[j[same]]
-            pairs = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)]), axis=1) if len(i) else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            # One number a pair, as numbers sort many times faster than pairs do.
+            nodes, place = np.unique(ids, return_inverse=True)
+            i, j = place[i[same]], place[j[same]]
+            pairs = np.sort(np.minimum(i, j) * len(nodes) + np.maximum(i, j))
+            low, high = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(nodes))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[low]), pa.array(nodes[high])], names=["a", "b"])
 
     return compare
 

@@ -4,10 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from hoopline.llm import near_dedup
 from hoopline.llm.components import connected_components
-from hoopline.llm.embedding_links import codebooks, codewords_for, filters_for, link_similar_vectors, vector_directions
+from hoopline.llm.embedding_links import _comparer, codebooks, codewords_for, filters_for, link_similar_vectors, vector_directions
 from hoopline.llm.near_dedup import near_duplicate_classes, probability_jaccard
 
 
@@ -124,6 +125,17 @@ def test_linked_vectors(spark):
     assert all(got[i].kept == (got[i].component_id == i) and got[i].component_id <= i for i in range(len(rows)))
 
 
+def test_every_pair_of_similar_vectors_is_found_once_however_often_they_meet():
+    near, far = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
+    # Ids may be negative, far apart, or stand for two vectors; lengths may differ.
+    vectors = [(2**62, near), (-5, near), (7, near), (7, [1.0, 0.1, 0.1]), (3, far), (4, near[:1])]
+    rows = [{"vec_id": i, "meeting": meeting, "embedding": v} for meeting in (1, 2, 3) for i, v in vectors[:: 1 if meeting < 3 else -1]]
+    schema = pa.schema([("vec_id", pa.int64()), ("meeting", pa.int64()), ("embedding", pa.list_(pa.float64()))])
+    found = [tuple(pair.values()) for batch in _comparer(0.95)(iter([pa.RecordBatch.from_pylist(rows, schema)])) for pair in batch.to_pylist()]
+    assert found == [(-5, 7), (-5, 2**62), (7, 7), (7, 2**62)]
+    assert not sum(batch.num_rows for batch in _comparer(0.95)(iter([pa.RecordBatch.from_pylist(rows[4:5], schema)])))
+
+
 def test_vectors_near_the_threshold_share_directions_in_large_tables():
     random_, size, codewords = np.random.default_rng(3), 64, codewords_for(10_000_000)
     codes, filters = codebooks(codewords, size, 5), filters_for(codewords**4, 0.95)
