current_table_history: pick each run's row and order runs in one shuffle

Symptom: The history of player-seasons shuffled 169 MB over 408,839 staged rows, about eight times the size of the Parquet files it read.
Evidence: The plan dealt whole rows twice: 84 MB by run and key to pick the newest row of each run, then 85 MB by key to order the runs. Few rows repeat within a run, so picking first hardly made the second shuffle smaller.
Fix: Rows are dealt once, by key, and both steps run there. One pass over the keys first finds any with very many rows; these are still cut down to a row a run before they are dealt by key, as are all keys if runs repeat most rows.
Effect: at 1 GB of input CPU 320 -> 290 s, shuffle 1.73 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 243 -> 143 MB; at 6 GB of input CPU 855 -> 807 s, shuffle 10.56 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.89 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 436 -> 109 MB; with hot keys, at 1 GB of input CPU 281 -> 306 s, shuffle 1.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 243 -> 143 MB.

@@ -3,6 +3,11 @@
 The history is rebuilt from the rows that each merge run took in. A run takes
 at most one row per key, so a key never has more rows than there were runs,
 and ordering them by run is safe however many rows a run repeats.
+
+A key's rows are dealt to one task, so that picking each run's row and ordering
+the runs share one shuffle. Keys with uncommonly many rows are first cut down to
+a row a run where they lie, and dealt after that; so are all keys where runs
+repeat most rows, as that leaves less to deal than a second shuffle adds.
 """
 
 from __future__ import annotations
@@ -16,6 +21,9 @@ from hoopline.operators.merge import KEY, STAMP, VERSION, is_accepted
 _ROW = [c for c in STAGED_COLUMNS if c != KEY]
 _CONTENT = [c for c in _ROW if c not in (VERSION, "_load_date", STAMP)]
 
+#: A key is crowded with more rows than this and a thousandth of all rows.
+CROWD = 1000
+
 
 def current_table_history(inputs: DataFrame) -> DataFrame:
     """One row per version of each ``player_id``, in the order of runs.
@@ -26,8 +34,20 @@ def current_table_history(inputs: DataFrame) -> DataFrame:
     times differs from the row held before, so a return to earlier values is a
     new version. ``replaced_by_run_id`` is null for the version still held.
     """
+    key = F.xxhash64(KEY)
+    rows, taken, common = inputs.agg(
+        F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64(KEY, "run_id")), F.call_function("approx_top_k", key, F.lit(1000), F.lit(10_000))
+    ).first()
+    if rows > 2 * taken:
+        return _versions(inputs)
+    crowded = [x["item"] for x in common if x["count"] > CROWD + rows / 1000]
+    versions = _versions(inputs.where(~key.isin(crowded)).repartition(KEY))
+    return versions.union(_versions(inputs.where(key.isin(crowded)))) if crowded else versions
+
+
+def _versions(inputs: DataFrame) -> DataFrame:
     version, row = F.unix_micros(F.col(VERSION)), F.struct(*_ROW)
-    newest = inputs.groupBy("run_id", KEY).agg(
+    newest = inputs.groupBy(KEY, "run_id").agg(
         F.max(F.struct(version.alias("v"), row.alias("r"))).alias("_hi"),
         F.min(F.struct((-version).alias("v"), row.alias("r"))).alias("_lo"),
     )

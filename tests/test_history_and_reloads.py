@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hoopline.functions.layout import STAGED_COLUMNS
-from hoopline.operators import merge, staging
+from hoopline.operators import history, merge, staging
 from hoopline.operators.history import CURRENT_TABLE_HISTORY_SQL, current_table_history
 from hoopline.plans import jobs
 from hoopline.sources.storage import read_table
@@ -24,6 +26,34 @@ def test_history_of_made_up_runs(spark):
     assert [(r.version, r.run_id, r.replaced_by_run_id, r.points) for r in found] == [(1, 1, 3, 5), (2, 3, 5, 9), (3, 5, None, 5)]
 
 
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_history_deals_each_row_once_unless_a_key_has_many(spark, data_root, monkeypatch):
+    inputs = read_table(spark, f"{data_root}/sf0.001", "merge_inputs")
+    once = current_table_history(inputs)
+    assert shuffles(once) == 1
+    # Made-up rows: one player-season taken in over and over, with and without a key.
+    key = inputs.first().player_id
+    hot = inputs.where(F.col("player_id") == key).limit(1).crossJoin(spark.range(300)).withColumn("points", F.col("id") % 7)
+    hot = hot.withColumn("run_id", F.col("id") % 200).withColumn("_load_timestamp", F.timestamp_seconds(F.col("id") % 100)).drop("id")
+    more = inputs.union(hot).union(hot.withColumn("player_id", F.lit(None).cast("string")))
+    monkeypatch.setattr(history, "CROWD", 100)
+    split = current_table_history(more)
+    assert shuffles(split) == 3
+    monkeypatch.setattr(history, "CROWD", 10_000)
+    plain = current_table_history(more)
+    assert shuffles(plain) == 1
+    repeated = more.union(more).union(more)
+    thinned = current_table_history(repeated)
+    assert shuffles(thinned) == 2
+    assert split.where("player_id is null").count() > 1 and split.where(F.col("player_id") == key).count() > 1
+    assert_same_rows(split.toPandas(), plain.toPandas())
+    assert_same_rows(thinned.toPandas(), plain.toPandas())
+    assert current_table_history(inputs.limit(0)).isEmpty()
+
+
 def test_history_matches_sql(spark, data_root):
     for scale in ("sf0.01", "odd"):
         data = f"{data_root}/{scale}"
